@@ -487,3 +487,61 @@ def env_audit_time_to_promotion(spark: SparkSession, root: str) -> DataFrame:
 
 def env_audit_stale_preprod(spark: SparkSession, root: str) -> DataFrame:
     return envaudit.stale_preprod(_lake(spark, root).env_audit, 30.0, PREPROD)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_of(spark: SparkSession, root: str, name: str) -> DataFrame:
+    from lakeaudit.streaming.jobs import read_table_stream
+    schema = _lake(spark, root).table(name).schema
+    return read_table_stream(spark, root, f"{name}.parquet", schema, files_per_trigger=1)
+
+
+def job_log_stream_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per-run outcome counts maintained as the job log streams in."""
+    from lakeaudit.streaming import jobs as st
+    work = new_work_dir(spark, "job_log_stream_run_summary")
+    st.run_to_table(st.run_summary_stream(_stream_of(spark, root, "sync_log")),
+                    f"{work}/table", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/table")
+
+
+def job_log_stream_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly outcome counts of the job log, computed as a stream."""
+    from lakeaudit.streaming import jobs as st
+    work = new_work_dir(spark, "job_log_stream_hourly")
+    st.run_to_table(st.hourly_stream(_stream_of(spark, root, "sync_log")),
+                    f"{work}/table", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/table")
+
+
+def env_audit_stream_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Each audited table's latest status, kept as audit runs stream in."""
+    from lakeaudit.streaming import jobs as st
+    work = new_work_dir(spark, "env_audit_stream_latest")
+    st.run_to_table(st.latest_status_stream(_stream_of(spark, root, "env_audit")),
+                    f"{work}/table", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/table")
+
+
+def record_diff_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """The orders record diff kept current while prod_orders streams in."""
+    from lakeaudit.streaming import jobs as st
+    work = new_work_dir(spark, "record_diff_incremental")
+    a, b_static = _orders(spark, root)
+    versions, keys, b_row = st.static_side(a, b_static, "order_key")
+    # A's version tables are written once, so each micro-batch joins a scan.
+    versions.write.parquet(f"{work}/a_versions")
+    keys.write.parquet(f"{work}/a_keys")
+    totals = st.record_diff_stream(spark.read.parquet(f"{work}/a_versions"),
+                                   spark.read.parquet(f"{work}/a_keys"),
+                                   _stream_of(spark, root, ORDERS_PAIR[1]), b_row, "order_key")
+    st.run_to_table(totals, f"{work}/table", f"{work}/checkpoint")
+    a_rows = a.agg(F.count(F.lit(1)).alias("rows_a"))
+    t = spark.read.parquet(f"{work}/table")
+    one = F.lit(1).alias("__one")
+    j = t.select("*", one).join(a_rows.select("*", one), "__one", "right")
+    return j.select(F.expr(
+        "stack(3, 'only_in_a', rows_a - coalesce(partnered_a, 0), "
+        "'only_in_b', coalesce(only_in_b, 0), 'mismatched', coalesce(mismatched, 0)) AS (diff_type, n)"))

@@ -491,3 +491,22 @@ SELECT a.dataset, a.table_name, a.column_name, a.description AS desc_preprod, b.
 FROM c a JOIN c b ON a.dataset = b.dataset AND a.table_name = b.table_name AND a.column_name = b.column_name
 WHERE a.env = 'preprod' AND b.env = 'prod'
   AND coalesce({_strip('a.description')}, '') <> coalesce({_strip('b.description')}, '')"""
+
+# ------------------------------------------------------------------ streaming (final state)
+
+JOB_LOG_STREAM_RUN_SUMMARY = JOB_LOG_RUN_SUMMARY
+
+JOB_LOG_STREAM_HOURLY = """
+SELECT to_timestamp(floor(epoch(timestamp) / 3600) * 3600) AS window_start, status, count(*) AS n
+FROM (SELECT DISTINCT * FROM sync_log) GROUP BY ALL"""
+
+ENV_AUDIT_STREAM_LATEST = """
+WITH m AS (SELECT dataset, table_name, min(run_time) AS first_run, max(run_time) AS last_run
+           FROM env_audit GROUP BY dataset, table_name)
+SELECT m.dataset, m.table_name,
+       (SELECT max(e.status) FROM env_audit e WHERE e.dataset = m.dataset AND e.table_name = m.table_name
+                                              AND e.run_time = m.last_run) AS status,
+       m.first_run, m.last_run
+FROM m"""
+
+RECORD_DIFF_INCREMENTAL = RECORD_DIFF_SUMMARY

@@ -24,6 +24,8 @@ CHECKED = [
     "description_catalog_merge", "undocumented_columns", "description_coverage",
     "dictionary_conflicts", "dictionary_orphans", "dictionary_quarantine",
     "inconsistent_descriptions", "description_drift_between_envs",
+    "job_log_stream_run_summary", "job_log_stream_hourly", "env_audit_stream_latest",
+    "record_diff_incremental",
 ]
 
 
