@@ -15,20 +15,26 @@ DICTIONARY_SCHEMA = T.StructType([
 ])
 
 
+# The CSV reader turns an unquoted empty field into this marker and a
+# quoted empty field into "". A marker of NUL characters cannot be mistaken
+# for a real description, so only unquoted empty fields become NULL.
+_UNQUOTED_EMPTY = "\u0000\u0000"
+
+
 def read_dictionary_csv(spark: SparkSession, csv_path: str) -> DataFrame:
     """Read a headed, four-column dictionary CSV exactly as written.
 
     The schema is explicit and nothing is inferred. Quoted fields keep
     their newlines, tabs and surrounding white space; doubled quotes are an
     escaped quote; a quoted empty string stays empty while an unquoted
-    empty field is NULL.
+    empty field is NULL. One header row is skipped per file.
     """
     return (spark.read.schema(DICTIONARY_SCHEMA)
             .option("header", "true")
             .option("multiLine", "true")
             .option("quote", '"')
             .option("escape", '"')
-            .option("nullValue", "\\N")
+            .option("nullValue", _UNQUOTED_EMPTY)
             .option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", "false")
             .option("ignoreTrailingWhiteSpace", "false")
