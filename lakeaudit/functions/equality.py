@@ -28,7 +28,7 @@ JSON_OPTIONS = {
 
 
 def _needs_rewrite(dt: T.DataType) -> bool:
-    if isinstance(dt, (T.MapType, T.VariantType)):
+    if isinstance(dt, (T.MapType, T.VariantType, T.DoubleType, T.FloatType)):
         return True
     if isinstance(dt, T.ArrayType):
         return _needs_rewrite(dt.elementType)
@@ -40,11 +40,18 @@ def _needs_rewrite(dt: T.DataType) -> bool:
 def comparable(col: Column, dt: T.DataType) -> Column:
     """A value of ``col`` that supports ``<=>``, grouping and join keys.
 
-    Maps become their entries sorted by key, variants their JSON text;
-    arrays and structs are rewritten only where they contain either.
+    Maps become their entries sorted by key, variants their JSON text.
+    Floating-point values become their exact shortest text, with -0.0
+    written as 0.0 (NaN has one text already): equality is unchanged, and
+    rows without floating-point fields keep the hash partitioning of an
+    aggregation when they are joined next, instead of being re-normalised
+    and shuffled again. Arrays and structs are rewritten only where they
+    contain such values.
     """
     if not _needs_rewrite(dt):
         return col
+    if isinstance(dt, (T.DoubleType, T.FloatType)):
+        return F.when(col == 0, F.lit("0.0")).otherwise(col.cast("string"))
     if isinstance(dt, T.VariantType):
         return F.to_json(col)
     if isinstance(dt, T.MapType):

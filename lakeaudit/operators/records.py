@@ -2,13 +2,23 @@
 
 Rows pair on equal keys; a NULL in any key part never matches, so such rows
 are always one-sided. A key repeated on either side pairs every A row with
-every B row. The operators work on *versions*: each side is first grouped
-by (keys, whole row) with a count, which collapses exact copies with a
-map-side partial aggregation before any shuffle. Joins then run on the much
-smaller version tables, and the per-pair output is re-expanded from counts.
-Counting operators never expand at all: the number of differing pairs of a
-key is ``n_a * n_b - sum(n_a(row) * n_b(row))``, so their cost stays linear
-in the input even when a key repeats many times.
+every B row.
+
+Plan. Each side is grouped by (key, whole row) with a count - its
+*versions* - which collapses exact copies with a map-side partial
+aggregation. The two version tables are joined once, full outer, on
+(key, row): both sides already come hash-partitioned on exactly those
+columns, so the join adds no shuffle, and a key with many distinct rows is
+spread over many tasks. One aggregation by key then yields, per key,
+``n_a``, ``n_b`` and ``equal`` (pairs of identical rows), from which:
+
+* only_in_a = ``n_a`` when B lacks the key (or the key has a NULL part),
+* only_in_b = ``n_b`` likewise,
+* mismatched = ``n_a * n_b - equal``.
+
+Every output row of a kind carries only the key, so the listing repeats
+each key by its count; counting operators never expand at all. Work is
+linear in the input rows, never in the number of pairs.
 """
 
 from __future__ import annotations
@@ -20,8 +30,8 @@ from lakeaudit.functions.equality import row_signatures
 
 DIFF_TYPES = ("only_in_a", "only_in_b", "mismatched")
 
-# Pair counts are re-expanded into rows in chunks of this size, so one
-# version with many copies never builds one huge array.
+# Counts are re-expanded into rows in chunks of this size, so one key with
+# a very large count never builds one huge array.
 _EXPAND_CHUNK = 4096
 
 
@@ -48,19 +58,6 @@ def _versions(df: DataFrame, keys: list[str], row: Column | None, side: str) ->
     return projected.groupBy(*projected.columns).agg(F.count(F.lit(1)).alias(f"__{side}n"))
 
 
-def _key_counts(versions: DataFrame, n_keys: int, side: str) -> DataFrame:
-    names = [f"__{side}{i}" for i in range(n_keys)]
-    return versions.groupBy(*names).agg(F.sum(f"__{side}n").alias(f"__{side}n"))
-
-
-def _key_match(n_keys: int) -> Column:
-    cond = None
-    for i in range(n_keys):
-        c = F.col(f"__a{i}") == F.col(f"__b{i}")
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def expand_counts(df: DataFrame, count_col: str) -> DataFrame:
     """Repeat each row ``count_col`` times (the column is dropped).
 
@@ -76,7 +73,7 @@ def expand_counts(df: DataFrame, count_col: str) -> DataFrame:
 
 
 class _Diff:
-    """Shared version tables of one comparison."""
+    """The per-key counts of one comparison."""
 
     def __init__(self, a: DataFrame, b: DataFrame, keys: list[str] | str, compare: str):
         self.keys = [keys] if isinstance(keys, str) else list(keys)
@@ -87,70 +84,64 @@ class _Diff:
         self.va = _versions(a, self.keys, sig.a, "a")
         self.vb = _versions(b, self.keys, sig.b, "b")
 
-    def _out(self, df: DataFrame, diff_type: str, side: str, count: Column) -> DataFrame:
-        cols = [F.lit(diff_type).alias("diff_type")]
-        cols += [F.col(f"__{side}{i}").cast(self.key_types[k]).alias(k) for i, k in enumerate(self.keys)]
-        return expand_counts(df.select(*cols, count.alias("__count")), "__count")
-
-    def only_in_a(self) -> DataFrame:
-        n = len(self.keys)
-        kb = _key_counts(self.vb, n, "b").select(*[f"__b{i}" for i in range(n)])
-        lonely = self.va.join(kb, _key_match(n), "left_anti")
-        return self._out(lonely, "only_in_a", "a", F.col("__an"))
-
-    def only_in_b(self) -> DataFrame:
-        n = len(self.keys)
-        ka = _key_counts(self.va, n, "a").select(*[f"__a{i}" for i in range(n)])
-        lonely = self.vb.join(ka, _key_match(n), "left_anti")
-        return self._out(lonely, "only_in_b", "b", F.col("__bn"))
-
-    def mismatched(self) -> DataFrame:
+    def per_key(self) -> DataFrame:
+        """(key columns, only_in_a, only_in_b, mismatched) for every key."""
         n = len(self.keys)
-        if self.always_differ:
-            ka, kb = _key_counts(self.va, n, "a"), _key_counts(self.vb, n, "b")
-            pairs = ka.join(kb, _key_match(n), "inner")
-        else:
-            pairs = self.va.join(self.vb, _key_match(n), "inner").where(
-                ~F.col("__arow").eqNullSafe(F.col("__brow")))
-        return self._out(pairs, "mismatched", "a", F.col("__an") * F.col("__bn"))
+        cond = None
+        for i in range(n):
+            c = F.col(f"__a{i}") == F.col(f"__b{i}")
+            cond = c if cond is None else cond & c
+        if not self.always_differ:
+            cond = cond & (F.col("__arow") == F.col("__brow"))
+        j = self.va.join(self.vb, cond, "full")
+        key_cols = [F.coalesce(F.col(f"__a{i}"), F.col(f"__b{i}")).alias(k)
+                    for i, k in enumerate(self.keys)]
+        an = F.coalesce(F.col("__an"), F.lit(0))
+        bn = F.coalesce(F.col("__bn"), F.lit(0))
+        equal = F.lit(0) if self.always_differ else an * bn
+        per_key = j.groupBy(*key_cols).agg(F.sum(an).alias("__na"), F.sum(bn).alias("__nb"),
+                                           F.sum(equal).alias("__eq"))
+        lonely = F.lit(False)
+        for k in self.keys:
+            lonely = lonely | F.col(k).isNull()
+        na, nb = F.col("__na"), F.col("__nb")
+        paired = ~lonely & (na > 0) & (nb > 0)
+        return per_key.select(
+            *self.keys,
+            F.when(~paired, na).otherwise(F.lit(0)).cast("bigint").alias("only_in_a"),
+            F.when(~paired, nb).otherwise(F.lit(0)).cast("bigint").alias("only_in_b"),
+            F.when(paired, na * nb - F.col("__eq")).otherwise(F.lit(0)).cast("bigint").alias("mismatched"))
+
+    def listing(self, kinds: tuple[str, ...] = DIFF_TYPES) -> DataFrame:
+        """One row per difference: ``diff_type`` and the key columns."""
+        pk = self.per_key()
+        entries = F.array(*[F.struct(F.lit(t).alias("diff_type"), F.col(t).alias("n")) for t in kinds])
+        rows = pk.select(*self.keys, F.explode(entries).alias("__e")).where(F.col("__e.n") > 0)
+        return expand_counts(rows.select(F.col("__e.diff_type").alias("diff_type"), *self.keys,
+                                         F.col("__e.n").alias("__n")), "__n")
 
     def counts(self) -> DataFrame:
-        n = len(self.keys)
-        ka, kb = _key_counts(self.va, n, "a"), _key_counts(self.vb, n, "b")
-        per_key = ka.join(kb, _key_match(n), "full").select(
-            F.when(F.col("__bn").isNull(), F.col("__an")).alias("only_a"),
-            F.when(F.col("__an").isNull(), F.col("__bn")).alias("only_b"),
-            (F.col("__an") * F.col("__bn")).alias("pairs"),
-            F.lit(None).cast("bigint").alias("equal_pairs"))
-        parts = per_key
-        if not self.always_differ:
-            equal = self.va.join(self.vb, _key_match(n) & F.col("__arow").eqNullSafe(F.col("__brow")),
-                                 "inner")
-            parts = parts.unionByName(equal.select(
-                F.lit(None).cast("bigint").alias("only_a"), F.lit(None).cast("bigint").alias("only_b"),
-                F.lit(None).cast("bigint").alias("pairs"),
-                (F.col("__an") * F.col("__bn")).alias("equal_pairs")))
-        totals = parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c)
-                             for c in ("only_a", "only_b", "pairs", "equal_pairs")])
+        """``(diff_type, n)`` for all three kinds."""
+        totals = self.per_key().agg(*[F.coalesce(F.sum(t), F.lit(0)).alias(t) for t in DIFF_TYPES])
         return totals.select(F.expr(
-            "stack(3, 'only_in_a', only_a, 'only_in_b', only_b, "
-            "'mismatched', pairs - equal_pairs) AS (diff_type, n)"))
+            "stack(3, 'only_in_a', only_in_a, 'only_in_b', only_in_b, "
+            "'mismatched', mismatched) AS (diff_type, n)"))
 
 
 def records_only_in_a(a: DataFrame, b: DataFrame, keys: list[str] | str) -> DataFrame:
     """Keys of A rows with no B row of equal key (NULL keys included)."""
-    return _Diff(a, b, keys, "row").only_in_a().drop("diff_type")
+    return _Diff(a, b, keys, "row").listing(("only_in_a",)).drop("diff_type")
 
 
 def records_only_in_b(a: DataFrame, b: DataFrame, keys: list[str] | str) -> DataFrame:
     """Keys of B rows with no A row of equal key, reported with B's key."""
-    return _Diff(a, b, keys, "row").only_in_b().drop("diff_type")
+    return _Diff(a, b, keys, "row").listing(("only_in_b",)).drop("diff_type")
 
 
 def records_mismatched(a: DataFrame, b: DataFrame, keys: list[str] | str,
                        compare: str = "row") -> DataFrame:
     """One key row per partnered (A row, B row) pair whose rows differ."""
-    return _Diff(a, b, keys, compare).mismatched().drop("diff_type")
+    return _Diff(a, b, keys, compare).listing(("mismatched",)).drop("diff_type")
 
 
 def record_diff(a: DataFrame, b: DataFrame, keys: list[str] | str,
@@ -161,16 +152,15 @@ def record_diff(a: DataFrame, b: DataFrame, keys: list[str] | str,
     tables match. ``compare`` is ``"row"`` (whole rows, names included) or
     ``"common"`` (shared columns of equal type).
     """
-    d = _Diff(a, b, keys, compare)
-    return d.only_in_a().unionByName(d.only_in_b()).unionByName(d.mismatched())
+    return _Diff(a, b, keys, compare).listing()
 
 
 def record_diff_counts(a: DataFrame, b: DataFrame, keys: list[str] | str,
                        compare: str = "row") -> DataFrame:
     """``(diff_type, n)`` for all three kinds, 0 when there are none.
 
-    Counts come from per-key and per-version counts, never from the pairs
-    themselves, so a key repeated many times costs no more than its rows.
+    Counts come from per-key counts, never from the pairs themselves, so a
+    key repeated many times costs no more than its rows.
     """
     return _Diff(a, b, keys, compare).counts()
 
