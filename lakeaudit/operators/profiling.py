@@ -177,34 +177,43 @@ def approx_cardinality(tables: Mapping[str, DataFrame], rsd: float = 0.01,
                        exact_below: int = 1000) -> DataFrame:
     """Estimated distinct non-NULL values of every column, with the exact row count.
 
-    One pass computes HyperLogLog++ estimates for all columns. Columns whose
-    estimate is below ``exact_below`` are then counted exactly, which is
-    cheap precisely because they have few values, so small counts are exact.
+    Each row is unpivoted into one (column, 64-bit hash of the value) cell
+    per column, and one HyperLogLog++ sketch per column is built by a
+    grouped, mergeable aggregate (one wide aggregate holding a sketch per
+    column is many times slower). Columns estimated below ``exact_below``
+    are counted exactly in a second pass, which is cheap precisely because
+    they have few values; so small counts are exact. Arrays and structs
+    count as whole values. Only the per-column numbers reach the driver.
     """
-    first = []
+    parts = []
     for side, df in tables.items():
         types = {f.name: f.dataType for f in df.schema.fields}
-        aggs = [F.count(F.lit(1)).alias("__rows")]
-        aggs += [F.approx_count_distinct(_distinct_input(F.col(c), types[c]), rsd).alias(c) for c in df.columns]
-        first.append((side, df, types, aggs))
-    parts = []
-    for side, df, types, aggs in first:
-        est = df.agg(*aggs).first()
-        rows = est["__rows"]
-        for c in df.columns:
-            if est[c] < exact_below:
-                exact = df.select(_distinct_input(F.col(c), types[c]).alias("__v")).where(
-                    F.col("__v").isNotNull()).distinct().agg(F.count(F.lit(1)).alias("approx_distinct"))
-                parts.append(exact.select(F.lit(side).alias("side"), F.lit(c).alias("column_name"),
-                                          F.lit(rows).cast("bigint").alias("rows"), "approx_distinct"))
-            else:
-                parts.append(df.sparkSession.createDataFrame(
-                    [(side, c, rows, est[c])],
-                    "side string, column_name string, rows bigint, approx_distinct bigint"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        cols = df.columns
+        values = {c: _distinct_input(F.col(c), types[c]) for c in cols}
+        cells = df.select(F.explode(F.array(*[
+            F.struct(F.lit(i).alias("i"), F.when(F.col(c).isNotNull(), F.xxhash64(values[c])).alias("h"))
+            for i, c in enumerate(cols)])).alias("e"))
+        stats = cells.groupBy(F.col("e.i").alias("i")).agg(
+            F.approx_count_distinct("e.h", rsd).alias("n"), F.count(F.lit(1)).alias("rows")).collect()
+        est = {cols[r["i"]]: r["n"] for r in stats}
+        rows = stats[0]["rows"] if stats else 0
+        small = [c for c in cols if est.get(c, 0) < exact_below]
+        exact: dict[str, int] = {}
+        if small:
+            vtypes = dict(zip(small, [f.dataType for f in df.select(*[values[c] for c in small]).schema.fields]))
+
+            def only(c: str) -> Column:
+                return F.struct(*[(values[x] if x == c else F.lit(None).cast(vtypes[x])).alias(x) for x in small])
+
+            wide = df.select(F.explode(F.array(*[
+                F.struct(F.lit(i).alias("i"), F.when(F.col(c).isNotNull(), only(c)).alias("v"))
+                for i, c in enumerate(small)])).alias("e")).where(F.col("e.v").isNotNull())
+            counted = wide.select("e.i", "e.v").distinct().groupBy("i").agg(F.count(F.lit(1)).alias("n"))
+            exact = {small[r["i"]]: r["n"] for r in counted.collect()}
+        for c in cols:
+            parts.append((side, c, rows, exact.get(c, 0) if c in small else est[c]))
+    spark = next(iter(tables.values())).sparkSession
+    return spark.createDataFrame(parts, "side string, column_name string, rows bigint, approx_distinct bigint")
 
 
 def amount_quantiles(tables: Mapping[str, DataFrame], group: str = "currency",

@@ -545,3 +545,87 @@ def record_diff_incremental(spark: SparkSession, root: str) -> DataFrame:
     return j.select(F.expr(
         "stack(3, 'only_in_a', rows_a - coalesce(partnered_a, 0), "
         "'only_in_b', coalesce(only_in_b, 0), 'mismatched', coalesce(mismatched, 0)) AS (diff_type, n)"))
+
+
+# ---------------------------------------------------------------- open-ended jobs
+
+
+def description_suggestion(spark: SparkSession, root: str) -> DataFrame:
+    """Suggested texts for prod columns that stay undocumented after the sync.
+
+    The sync's outcome is computed without writing anything; evidence is
+    every documented catalog column and the dictionary's texts (typed by
+    the prod column they name, when it exists).
+    """
+    from lakeaudit.functions.text import blank_to_empty
+    from lakeaudit.operators.suggestions import suggest_descriptions
+    lake = _lake(spark, root)
+    dic, tables, columns = _sync_inputs(spark, root)
+    outcomes = d.mark_write_failures(d.plan_distinct(d.dictionary_entries(dic), tables, columns))
+    after = d.merge_descriptions(columns, outcomes)
+    targets = after.where(blank_to_empty("description") == "").select(
+        "dataset", "table_name", "column_name", "data_type")
+    types = columns.select("dataset", "table_name", F.lower("column_name").alias("__lc"),
+                           "data_type").dropDuplicates(["dataset", "table_name", "__lc"])
+    texts = (d.dictionary_entries(dic).withColumn("__lc", F.lower("column_name"))
+             .join(types, ["dataset", "table_name", "__lc"], "left")
+             .select("column_name", "data_type", F.col("description").alias("text")))
+    return suggest_descriptions(targets, cat.column_catalog(lake.lake_columns), texts, target_env=PROD)
+
+
+def lake_wide_record_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Record differences of every table present in both environments.
+
+    Tables listed in both environments are paired with their default key
+    from the column listing; those whose rows are stored in the lake root
+    (as ``preprod_<name>`` and ``prod_<name>``) are compared, each on its
+    key, in one job. Listed tables without stored rows are reported as
+    ``no_data``. The root is listed by Spark; only table names reach the
+    driver.
+    """
+    from lakeaudit.plans.lake_compare import TablePair, compare_pairs, listed_pairs
+    lake = _lake(spark, root)
+    listed = listed_pairs(_tables(lake, PREPROD), _tables(lake, PROD),
+                          _columns(lake, PREPROD), _columns(lake, PROD))
+    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(root)
+             .select(F.regexp_extract("path", r"/(preprod|prod)_([^/]+)\.parquet$", 2).alias("name"),
+                     F.regexp_extract("path", r"/(preprod|prod)_([^/]+)\.parquet$", 1).alias("env"))
+             .where(F.col("name") != ""))
+    stored = files.groupBy("name").agg(F.count_distinct("env").alias("n")).where(F.col("n") == 2)
+    names = sorted(r["name"] for r in stored.collect())
+    pairs = [TablePair(None, n, lake.table(f"{PREPROD}_{n}"), lake.table(f"{PROD}_{n}")) for n in names]
+    compared = compare_pairs(spark, pairs)
+    no_data = listed.join(F.broadcast(stored.select(F.col("name").alias("table_name"))), "table_name",
+                          "left_anti").select(
+        "dataset", "table_name", "key_column", F.lit("no_data").alias("status"),
+        *[F.lit(None).cast("bigint").alias(c) for c in
+          ("rows_a", "rows_b", "only_in_a", "only_in_b", "mismatched")])
+    return compared.unionByName(no_data)
+
+
+def env_comparison_schedule(spark: SparkSession, root: str) -> DataFrame:
+    """The daily 03:00 UTC run (description sync, then environment
+    comparison) for the slot after the latest catalog listing, under the
+    320-second deadline; one report row per job and metric."""
+    from lakeaudit.plans.schedule import next_slot, run_daily
+    lake = _lake(spark, root)
+    listed_at = lake.lake_tables.agg(F.max("listed_at").alias("t")).first()["t"]
+    slot = next_slot(listed_at or RUN_TIME)
+    work = new_work_dir(spark, "env_comparison_schedule")
+
+    def sync_job(run_time: datetime) -> DataFrame:
+        dic, tables, columns = _sync_inputs(spark, root)
+        log = AppendOnlyTable(spark, f"{work}/sync_log", sync.JOB_LOG_SCHEMA)
+        run = sync.sync_descriptions(spark, dic, tables, columns,
+                                     sync.CatalogSnapshotWriter(f"{work}/catalog"), f"{work}/sync",
+                                     run_time, log)
+        return run.totals().select(F.expr(
+            "stack(5, 'updated', updated, 'skipped', skipped, 'unmatched', unmatched, "
+            "'error', error, 'total_columns', total_columns) AS (metric, value)"))
+
+    def environment_job(run_time: datetime) -> DataFrame:
+        audit = AppendOnlyTable(spark, f"{work}/env_audit", environments.AUDIT_SCHEMA)
+        snapshot = environments.compare_environments(lake.lake_tables, audit, f"{work}/report", run_time, LABELS)
+        return snapshot.groupBy(F.col("status").alias("metric")).agg(F.count(F.lit(1)).alias("value"))
+
+    return run_daily(spark, {"description_sync": sync_job, "environment_comparison": environment_job}, slot)

@@ -1,0 +1,77 @@
+"""The daily governance run: description sync and environment comparison.
+
+An external trigger (cron or a workflow tool) calls :func:`run_daily` once a
+day. The run is stamped with its scheduled slot (03:00 UTC), every Spark job
+it starts belongs to one job group, and a timer cancels that group when the
+deadline passes, so a run never overlaps the next one. The report says, per
+job, whether it met the deadline and what it did.
+"""
+
+from __future__ import annotations
+
+import threading
+import time
+import uuid
+from collections.abc import Callable
+from datetime import datetime, timedelta, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakeaudit.functions.runs import run_id_for
+
+# Daily slot of the scheduled run, in UTC, and its deadline.
+DAILY_HOUR_UTC = 3
+DEADLINE_SECONDS = 320
+
+REPORT_SCHEMA = ("job string, scheduled_for timestamp, run_id string, deadline_seconds int, "
+                 "elapsed_seconds double, status string, metric string, value bigint")
+
+
+def next_slot(after: datetime, hour: int = DAILY_HOUR_UTC) -> datetime:
+    """The first daily slot at ``hour``:00 UTC at or after ``after``."""
+    after = after.astimezone(timezone.utc) if after.tzinfo else after.replace(tzinfo=timezone.utc)
+    slot = after.replace(hour=hour, minute=0, second=0, microsecond=0)
+    return slot if slot >= after else slot + timedelta(days=1)
+
+
+def run_daily(spark: SparkSession, jobs: dict[str, Callable[[datetime], DataFrame]],
+              slot: datetime, deadline_seconds: int = DEADLINE_SECONDS) -> DataFrame:
+    """Run ``jobs`` in order for ``slot`` under one deadline.
+
+    Each job takes the run time and returns ``(metric, value)`` rows; they
+    are small summaries and are collected into the report.
+    """
+    sc = spark.sparkContext
+    group = f"lakeaudit-daily-{uuid.uuid4().hex}"
+    sc.setJobGroup(group, f"daily governance run for {slot.isoformat()}", interruptOnCancel=True)
+    expired = threading.Event()
+
+    def cancel() -> None:
+        expired.set()
+        sc.cancelJobGroup(group)
+
+    timer = threading.Timer(deadline_seconds, cancel)
+    timer.start()
+    started = time.perf_counter()
+    rows = []
+    try:
+        for name, job in jobs.items():
+            job_start = time.perf_counter()
+            try:
+                metrics = [(r["metric"], r["value"]) for r in job(slot).collect()]
+                status = "ok"
+            except Exception:  # a cancelled or failed job is reported, not raised
+                metrics, status = [], ("deadline_exceeded" if expired.is_set() else "failed")
+            elapsed = time.perf_counter() - job_start
+            for metric, value in metrics or [(None, None)]:
+                rows.append((name, slot, run_id_for(slot), deadline_seconds, elapsed, status, metric, value))
+            if expired.is_set():
+                break
+    finally:
+        timer.cancel()
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    total = time.perf_counter() - started
+    rows.append(("total", slot, run_id_for(slot), deadline_seconds, total,
+                 "ok" if total <= deadline_seconds and not expired.is_set() else "deadline_exceeded",
+                 None, None))
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
