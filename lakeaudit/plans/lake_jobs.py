@@ -16,7 +16,7 @@ state) do so in a fresh folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -355,7 +355,7 @@ def description_sync_restart(spark: SparkSession, root: str) -> DataFrame:
                                    f"{work}/first", RUN_TIME, log)
     second = sync.sync_descriptions(spark, dic, tables, first.catalog,
                                     sync.CatalogSnapshotWriter(f"{work}/second/catalog"),
-                                    f"{work}/second", RUN_TIME, log)
+                                    f"{work}/second", RUN_TIME + timedelta(hours=1), log)
     return second.outcomes.select(*sync.OUTCOME_COLUMNS)
 
 

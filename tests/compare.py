@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import decimal
 import math
 import os
@@ -70,3 +72,11 @@ def assert_same_rows(actual: tuple[list[str], list[tuple]], expected: tuple[list
         missing = [r for r in e if r not in a][:5]
         raise AssertionError(
             f"{len(a)} rows vs {len(e)} expected; unexpected {extra}; missing {missing}")
+
+
+def physical_plan(df) -> str:
+    """The text that ``df.explain()`` prints."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()

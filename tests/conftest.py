@@ -21,6 +21,7 @@ def spark():
         "spark.default.parallelism": "8",
         "spark.driver.memory": "8g",
         "spark.checkpoint.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp"),
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp"),
     })
     if not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(s.conf.get("spark.checkpoint.dir"))
