@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeaudit.functions.equality import row_signatures
+from lakeaudit.functions.equality import JSON_OPTIONS, row_signatures
 from lakeaudit.operators.joblog import LOG_COLUMNS, STATUSES
 
 ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
@@ -58,9 +58,20 @@ def run_to_table(result: DataFrame, table_path: str, checkpoint: str,
     return q
 
 
+def distinct_rows(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """Exact repeats dropped, whenever they arrive.
+
+    The deduplication state is keyed by a SHA-256 digest of the row's JSON
+    text (NULL fields and microseconds kept), so it holds 32 bytes per
+    distinct row instead of the row itself.
+    """
+    digest = F.sha2(F.to_json(F.struct(*columns), JSON_OPTIONS), 256)
+    return rows.select(*columns).withColumn("__digest", digest).dropDuplicates(["__digest"]).drop("__digest")
+
+
 def run_summary_stream(log: DataFrame) -> DataFrame:
     """Per-run outcome counts over distinct log rows, however late they come."""
-    rows = log.select(*LOG_COLUMNS).dropDuplicates()
+    rows = distinct_rows(log, LOG_COLUMNS)
     return rows.groupBy("job_run_id").agg(
         *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in STATUSES],
         F.count(F.lit(1)).alias("total"),
@@ -69,7 +80,7 @@ def run_summary_stream(log: DataFrame) -> DataFrame:
 
 def hourly_stream(log: DataFrame) -> DataFrame:
     """Distinct log rows counted per UTC hour of their timestamp and status."""
-    rows = log.select(*LOG_COLUMNS).dropDuplicates()
+    rows = distinct_rows(log, LOG_COLUMNS)
     hourly = rows.groupBy(F.window("timestamp", "1 hour").alias("w"), "status").agg(
         F.count(F.lit(1)).alias("n"))
     return hourly.select(F.col("w.start").alias("window_start"), "status", "n")
