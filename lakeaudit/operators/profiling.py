@@ -50,70 +50,72 @@ def duplicate_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def key_profile(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
-    """How unique ``key`` is on each side and how many pairs it would make."""
-    def per_key(df: DataFrame, side: str) -> DataFrame:
-        return df.groupBy(F.col(key).alias("__k")).agg(F.count(F.lit(1)).alias(f"__n{side}"))
-
-    ka, kb = per_key(a, "a"), per_key(b, "b")
-
-    def side_stats(k: DataFrame, side: str) -> DataFrame:
-        n = F.col(f"__n{side}")
-        nonnull = F.col("__k").isNotNull()
-        return k.agg(
-            F.coalesce(F.sum(n), F.lit(0)).alias(f"rows_{side}"),
-            F.coalesce(F.sum(F.when(~nonnull, n)), F.lit(0)).alias(f"nulls_{side}"),
-            F.count_if(nonnull).alias(f"distinct_{side}"),
-            F.count_if(nonnull & (n >= 2)).alias(f"repeated_{side}"),
-            F.max(F.when(nonnull, n)).alias(f"__max_{side}"))
-
-    pairs = (ka.where(F.col("__k").isNotNull()).join(kb, "__k")
-             .agg(F.coalesce(F.sum(F.col("__na") * F.col("__nb")), F.lit(0)).alias("pairs")))
-    sa, sb = side_stats(ka, "a"), side_stats(kb, "b")
-    # Three one-row aggregates, combined by a join on a constant key.
-    one = F.lit(1).alias("__one")
-    out = sa.select("*", one).join(sb.select("*", one), "__one").join(pairs.select("*", one), "__one")
-    return out.select(
-        F.lit(key).alias("key_column"), "rows_a", "rows_b", "nulls_a", "nulls_b",
-        "distinct_a", "distinct_b", "repeated_a", "repeated_b",
-        F.coalesce(F.greatest("__max_a", "__max_b"), F.lit(0)).cast("bigint").alias("max_per_key"),
-        F.col("pairs").cast("bigint").alias("pairs"))
+    """How unique ``key`` is on each side and how many pairs it would make.
+
+    Both sides are counted per key (partial aggregation absorbs a hot key),
+    the two count tables meet in one full outer join on the key, and one
+    global aggregation derives every figure. NULL keys never match, so they
+    stay one-sided and count only as NULLs.
+    """
+    ka = a.groupBy(F.col(key).alias("__ka")).agg(F.count(F.lit(1)).alias("__na"))
+    kb = b.groupBy(F.col(key).alias("__kb")).agg(F.count(F.lit(1)).alias("__nb"))
+    j = ka.join(kb, F.col("__ka") == F.col("__kb"), "full")
+    na, nb = F.col("__na"), F.col("__nb")
+    has_a, has_b = F.col("__ka").isNotNull(), F.col("__kb").isNotNull()
+    null_a = na.isNotNull() & F.col("__ka").isNull()
+    null_b = nb.isNotNull() & F.col("__kb").isNull()
+
+    def total(c):
+        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+    return j.agg(
+        total(na).alias("rows_a"), total(nb).alias("rows_b"),
+        total(F.when(null_a, na)).alias("nulls_a"), total(F.when(null_b, nb)).alias("nulls_b"),
+        F.count_if(has_a).alias("distinct_a"), F.count_if(has_b).alias("distinct_b"),
+        F.count_if(has_a & (na >= 2)).alias("repeated_a"), F.count_if(has_b & (nb >= 2)).alias("repeated_b"),
+        F.coalesce(F.max(F.greatest(F.when(has_a, na), F.when(has_b, nb))), F.lit(0)).cast("bigint")
+        .alias("max_per_key"),
+        total(na * nb).alias("pairs"),
+    ).select(F.lit(key).alias("key_column"), "*")
 
 
 def mismatch_by_column(a: DataFrame, b: DataFrame, key: str,
                        columns: list[str] | None = None) -> DataFrame:
     """Per column, how many partnered pairs differ in it.
 
-    For a column c, differing pairs = all pairs - pairs with equal c, and
-    pairs with equal c is ``sum n_a(k, v) * n_b(k, v)`` over keys and
-    values. Each row is unpivoted into one (key, column, value) row per
-    column, holding the value in that column's own field of a wide struct
-    so that types never mix; one aggregation and one join then give every
-    column's count. The work is linear in the rows, never in the pairs.
+    Each row with a non-NULL key is unpivoted into one (key, column, value)
+    cell per column; the value sits in that column's own field of a wide
+    struct, so types never mix. The cells of both sides are counted, joined
+    once (full outer) on (key, column, value), and summed per (key, column):
+    differing pairs = ``n_a * n_b - sum over values of n_a(v) * n_b(v)``.
+    The work is linear in the rows, never in the pairs, and a key with many
+    distinct values is spread over many tasks.
     """
     columns = columns or [c for c in a.columns if c != key]
     types = {f.name: f.dataType for f in a.schema.fields}
+    values = {c: comparable(F.col(c), types[c]) for c in columns}
+    vtypes = dict(zip(columns, [f.dataType for f in a.select(*values.values()).schema.fields]))
 
     def cells(df: DataFrame, side: str) -> DataFrame:
         entries = []
         for i, c in enumerate(columns):
-            fields = [(comparable(F.col(x), types[x]) if x == c else F.lit(None).cast(types[x])).alias(x)
-                      for x in columns]
+            fields = [(values[x] if x == c else F.lit(None).cast(vtypes[x])).alias(x) for x in columns]
             entries.append(F.struct(F.lit(i).alias("i"), F.struct(*fields).alias("v")))
         exploded = df.where(F.col(key).isNotNull()).select(
-            F.col(key).alias("__k"), F.explode(F.array(*entries)).alias("__e"))
-        return (exploded.groupBy("__k", F.col("__e.i").alias("__i"), F.col("__e.v").alias("__v"))
+            F.col(key).alias(f"__k{side}"), F.explode(F.array(*entries)).alias("__e"))
+        return (exploded.groupBy(f"__k{side}", F.col("__e.i").alias(f"__i{side}"),
+                                 F.col("__e.v").alias(f"__v{side}"))
                 .agg(F.count(F.lit(1)).alias(f"__n{side}")))
 
-    equal = cells(a, "a").join(cells(b, "b"), ["__k", "__i", "__v"]).groupBy("__i").agg(
-        F.sum(F.col("__na") * F.col("__nb")).alias("__equal"))
-    ka = a.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__k")).agg(F.count(F.lit(1)).alias("__na"))
-    kb = b.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("__k")).agg(F.count(F.lit(1)).alias("__nb"))
-    total = ka.join(kb, "__k").agg(F.sum(F.col("__na") * F.col("__nb")).alias("__pairs"))
+    j = cells(a, "a").join(cells(b, "b"), (F.col("__ka") == F.col("__kb")) & (F.col("__ia") == F.col("__ib"))
+                           & (F.col("__va") == F.col("__vb")), "full")
+    na, nb = F.coalesce(F.col("__na"), F.lit(0)), F.coalesce(F.col("__nb"), F.lit(0))
+    per_key = j.groupBy(F.coalesce("__ka", "__kb").alias("__k"), F.coalesce("__ia", "__ib").alias("__i")).agg(
+        (F.sum(na) * F.sum(nb) - F.sum(na * nb)).alias("__differ"))
+    per_col = per_key.groupBy("__i").agg(F.sum("__differ").alias("__n"))
     names = a.sparkSession.createDataFrame(list(enumerate(columns)), "__i int, column_name string")
-    per_col = names.join(equal, "__i", "left").withColumn("__one", F.lit(1))
-    out = per_col.join(total.withColumn("__one", F.lit(1)), "__one", "left")
-    return out.select("column_name", (F.coalesce("__pairs", F.lit(0)) - F.coalesce("__equal", F.lit(0)))
-                      .cast("bigint").alias("n_pairs"))
+    return names.join(per_col, "__i", "left").select(
+        "column_name", F.coalesce("__n", F.lit(0)).cast("bigint").alias("n_pairs"))
 
 
 def _zero_decimal(dt: T.DataType) -> Column:

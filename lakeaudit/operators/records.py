@@ -85,7 +85,8 @@ class _Diff:
         self.vb = _versions(b, self.keys, sig.b, "b")
 
     def per_key(self) -> DataFrame:
-        """(key columns, only_in_a, only_in_b, mismatched) for every key."""
+        """(key columns, only_in_a, only_in_b, mismatched, and the paired
+        rows of each side as ``__pa``/``__pb``) for every key."""
         n = len(self.keys)
         cond = None
         for i in range(n):
@@ -110,19 +111,28 @@ class _Diff:
             *self.keys,
             F.when(~paired, na).otherwise(F.lit(0)).cast("bigint").alias("only_in_a"),
             F.when(~paired, nb).otherwise(F.lit(0)).cast("bigint").alias("only_in_b"),
-            F.when(paired, na * nb - F.col("__eq")).otherwise(F.lit(0)).cast("bigint").alias("mismatched"))
+            F.when(paired, na * nb - F.col("__eq")).otherwise(F.lit(0)).cast("bigint").alias("mismatched"),
+            F.when(paired, na).otherwise(F.lit(0)).cast("bigint").alias("__pa"),
+            F.when(paired, nb).otherwise(F.lit(0)).cast("bigint").alias("__pb"))
 
     def listing(self, kinds: tuple[str, ...] = DIFF_TYPES) -> DataFrame:
         """One row per difference: ``diff_type`` and the key columns."""
-        pk = self.per_key()
+        pk = self.per_key().drop("__pa", "__pb")
         entries = F.array(*[F.struct(F.lit(t).alias("diff_type"), F.col(t).alias("n")) for t in kinds])
         rows = pk.select(*self.keys, F.explode(entries).alias("__e")).where(F.col("__e.n") > 0)
         return expand_counts(rows.select(F.col("__e.diff_type").alias("diff_type"), *self.keys,
                                          F.col("__e.n").alias("__n")), "__n")
 
+    def totals(self) -> DataFrame:
+        """One row: ``rows_a``, ``rows_b`` and the three difference counts."""
+        pk = self.per_key()
+        return pk.agg(*[F.coalesce(F.sum(t), F.lit(0)).alias(t) for t in DIFF_TYPES],
+                      F.coalesce(F.sum(F.col("only_in_a") + F.col("__pa")), F.lit(0)).alias("rows_a"),
+                      F.coalesce(F.sum(F.col("only_in_b") + F.col("__pb")), F.lit(0)).alias("rows_b"))
+
     def counts(self) -> DataFrame:
         """``(diff_type, n)`` for all three kinds."""
-        totals = self.per_key().agg(*[F.coalesce(F.sum(t), F.lit(0)).alias(t) for t in DIFF_TYPES])
+        totals = self.per_key().drop("__pa", "__pb").agg(*[F.coalesce(F.sum(t), F.lit(0)).alias(t) for t in DIFF_TYPES])
         return totals.select(F.expr(
             "stack(3, 'only_in_a', only_in_a, 'only_in_b', only_in_b, "
             "'mismatched', mismatched) AS (diff_type, n)"))
@@ -175,3 +185,13 @@ def sample_record_diff(diff: DataFrame, keys: list[str] | str, limit: int = 5) -
     w = Window.partitionBy("diff_type").orderBy(*[F.col(k).asc_nulls_first() for k in keys])
     return (diff.withColumn("__rn", F.row_number().over(w))
             .where(F.col("__rn") <= limit).drop("__rn"))
+
+
+def record_diff_totals(a: DataFrame, b: DataFrame, keys: list[str] | str,
+                       compare: str = "row") -> DataFrame:
+    """One row of ``only_in_a, only_in_b, mismatched, rows_a, rows_b``.
+
+    The row counts come out of the same aggregation, so each side is read
+    once for the whole comparison report.
+    """
+    return _Diff(a, b, keys, compare).totals()

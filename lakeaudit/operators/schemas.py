@@ -17,10 +17,6 @@ def _dedup(columns: DataFrame, pair: tuple[str, ...]) -> DataFrame:
     return columns.dropDuplicates([*pair, "column_name"])
 
 
-def _paired_tables(a: DataFrame, b: DataFrame, pair: tuple[str, ...]) -> DataFrame:
-    return a.select(*pair).distinct().join(b.select(*pair).distinct(), list(pair), "inner")
-
-
 def schema_diff(columns_a: DataFrame, columns_b: DataFrame,
                 pair: tuple[str, ...] = PAIR) -> DataFrame:
     """Column differences of every table present in both catalogs.
@@ -29,22 +25,26 @@ def schema_diff(columns_a: DataFrame, columns_b: DataFrame,
     ``different_definitions`` (same name, other ``data_type`` or
     ``mode``). Position and description are ignored; equal columns give
     no row, and tables with columns on one side only give nothing.
+
+    The deduplicated catalogs meet in one full outer join on (table,
+    column); whether a table has columns on both sides is read from a
+    window partitioned by table, which holds one table's columns.
     """
     pair = tuple(pair)
-    a = _dedup(columns_a, pair).select(*pair, "column_name",
-                                        F.col("data_type").alias("type_a"), F.col("mode").alias("mode_a"))
-    b = _dedup(columns_b, pair).select(*pair, "column_name",
-                                        F.col("data_type").alias("type_b"), F.col("mode").alias("mode_b"))
-    both = _paired_tables(a, b, pair)
-    a = a.join(both, list(pair), "left_semi")
-    b = b.join(both, list(pair), "left_semi")
-    joined = a.withColumn("__in_a", F.lit(True)).join(
-        b.withColumn("__in_b", F.lit(True)), [*pair, "column_name"], "full")
+    a = _dedup(columns_a, pair).select(*pair, "column_name", F.col("data_type").alias("type_a"),
+                                        F.col("mode").alias("mode_a"), F.lit(True).alias("__in_a"))
+    b = _dedup(columns_b, pair).select(*pair, "column_name", F.col("data_type").alias("type_b"),
+                                        F.col("mode").alias("mode_b"), F.lit(True).alias("__in_b"))
+    joined = a.join(b, [*pair, "column_name"], "full")
+    table = Window.partitionBy(*pair)
+    both = (F.max(F.col("__in_a").isNotNull()).over(table)
+            & F.max(F.col("__in_b").isNotNull()).over(table))
     change = (F.when(F.col("__in_b").isNull(), "only_in_a")
               .when(F.col("__in_a").isNull(), "only_in_b")
               .when(~F.col("type_a").eqNullSafe(F.col("type_b"))
                     | ~F.col("mode_a").eqNullSafe(F.col("mode_b")), "different_definitions"))
-    return (joined.withColumn("change", change).where(F.col("change").isNotNull())
+    return (joined.withColumn("__both", both).where(F.col("__both"))
+            .withColumn("change", change).where(F.col("change").isNotNull())
             .select(*pair, "column_name", "change", "type_a", "mode_a", "type_b", "mode_b"))
 
 

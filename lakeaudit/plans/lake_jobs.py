@@ -45,7 +45,7 @@ def _lake(spark: SparkSession, root: str) -> Lake:
 
 
 def _columns(lake: Lake, env: str) -> DataFrame:
-    return cat.environment(cat.column_catalog(lake.lake_columns), env)
+    return cat.environment_columns(lake.lake_columns, env)
 
 
 def _tables(lake: Lake, env: str) -> DataFrame:
@@ -96,7 +96,7 @@ def data_table_schema_diff(spark: SparkSession, root: str) -> DataFrame:
     lake = _lake(spark, root)
     parts = []
     for pair, (a, b) in (("customers", CUSTOMERS_PAIR), ("orders", ORDERS_PAIR)):
-        diff = compare.stored_schema_diff(spark, lake.table(a), lake.table(b), pair)
+        diff = compare.stored_schema_diff(spark, lake.table(a), lake.table(b))
         parts.append(diff.select(F.lit(pair).alias("pair"), "column_name", "change", "type_a", "type_b"))
     return parts[0].unionByName(parts[1])
 

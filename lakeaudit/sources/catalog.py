@@ -85,6 +85,14 @@ def column_catalog(lake_columns: DataFrame) -> DataFrame:
                     "data_type", "mode", "description"))
 
 
+def environment_columns(lake_columns: DataFrame, env: str) -> DataFrame:
+    """One environment's column catalog, deduplicated on the key the
+    operators pair on, so their own deduplication adds no shuffle."""
+    rows = lake_columns.where(F.col("env") == env)
+    return (rows.dropDuplicates(["dataset", "table_name", "column_name"])
+            .select("dataset", "table_name", "ordinal", "column_name", "data_type", "mode", "description"))
+
+
 def environment(catalog: DataFrame, env: str) -> DataFrame:
     """Rows of one environment, without the ``env`` column."""
     return catalog.where(F.col("env") == env).drop("env")
