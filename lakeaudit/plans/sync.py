@@ -3,8 +3,9 @@
 Steps: read the dictionary, resolve entries against one environment's
 catalog, detect changes, write the changed descriptions, log every entry
 and summarise. The plan is materialised once (written to the run's work
-folder) before anything is applied, so the catalog write, the job log and
-the summary all read the same outcomes.
+folder) before anything is applied; the outcomes are the plan with failed
+writes marked, so the catalog write, the job log and the summary all read
+the same rows.
 
 Descriptions are written in one of two ways:
 
@@ -134,9 +135,7 @@ def sync_descriptions(spark: SparkSession, dictionary: DataFrame, tables: DataFr
     plan_path = f"{work_dir}/plan"
     plan_n.write.mode("overwrite").parquet(plan_path)
     outcomes_n, new_catalog = writer.apply(spark.read.parquet(plan_path), catalog)
-    out_path = f"{work_dir}/outcomes"
-    outcomes_n.write.mode("overwrite").parquet(out_path)
-    run = SyncRun(run_id, run_time, spark.read.parquet(out_path), new_catalog)
+    run = SyncRun(run_id, run_time, outcomes_n, new_catalog)
     if job_log is not None:
         job_log.append(run.job_log_rows(), run_id)
     return run
