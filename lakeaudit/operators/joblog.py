@@ -98,3 +98,24 @@ def applied_description_check(log: DataFrame, columns: DataFrame) -> DataFrame:
     return j.where(blank_to_empty(cat.current_description) != latest.column_metadata).select(
         cat.dataset, cat.table_name, cat.column_name,
         latest.column_metadata.alias("logged_text"), cat.current_description, latest.last_ts)
+
+
+def run_gaps(log: DataFrame) -> DataFrame:
+    """UTC days between the first and the last logged run on which no run
+    started, with the run before the gap.
+
+    The calendar is generated from one row (the first and last day), so its
+    size is the number of days covered, not the size of the log.
+    """
+    runs = log.select("job_run_id").distinct().withColumn(
+        "day", F.to_date(run_start_from_id("job_run_id"))).where(F.col("day").isNotNull())
+    span = runs.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    days = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    missing = days.join(runs.select("day").distinct(), "day", "left_anti")
+    before = runs.groupBy("day").agg(F.max("job_run_id").alias("last_run_id"))
+    w = Window.orderBy("day")
+    marks = (missing.select("day", F.lit(None).cast("string").alias("last_run_id"))
+             .unionByName(before))
+    filled = marks.withColumn("previous_run_id", F.last("last_run_id", ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, -1)))
+    return filled.join(missing, "day", "left_semi").select("day", "previous_run_id")

@@ -74,3 +74,40 @@ def type_drift_summary(diff: DataFrame, pair: tuple[str, ...] = PAIR) -> DataFra
     return changed.groupBy("type_a", "mode_a", "type_b", "mode_b").agg(
         F.count(F.lit(1)).alias("n_columns"),
         F.count_distinct(F.struct(*pair)).alias("n_tables"))
+
+
+def type_conflicts(columns: DataFrame) -> DataFrame:
+    """Column names (case ignored) stored under more than one data type.
+
+    ``types`` lists the distinct types in order; its size is bounded by the
+    number of distinct types in the lake, not by the number of columns.
+    """
+    keyed = columns.select(F.lower("column_name").alias("column_key"), "data_type", *PAIR)
+    agg = keyed.groupBy("column_key").agg(
+        F.count_distinct("data_type").alias("n_types"),
+        F.count_distinct(*PAIR).alias("n_tables"),
+        F.array_sort(F.collect_set("data_type")).alias("types"))
+    return agg.where(F.col("n_types") >= 2)
+
+
+def drift_scorecard(columns_a: DataFrame, columns_b: DataFrame) -> DataFrame:
+    """Per table with columns in both catalogs: column counts and how many
+    columns are only in A, only in B, defined differently, or described
+    differently (stripped text, NULL as empty)."""
+    from lakeaudit.functions.text import blank_to_empty
+    a = _dedup(columns_a, PAIR).select(*PAIR, "column_name", F.col("data_type").alias("ta"),
+                                        F.col("mode").alias("ma"), F.col("description").alias("da"),
+                                        F.lit(1).alias("in_a"))
+    b = _dedup(columns_b, PAIR).select(*PAIR, "column_name", F.col("data_type").alias("tb"),
+                                        F.col("mode").alias("mb"), F.col("description").alias("db"),
+                                        F.lit(1).alias("in_b"))
+    j = a.join(b, [*PAIR, "column_name"], "full")
+    both = F.col("in_a").isNotNull() & F.col("in_b").isNotNull()
+    per_table = j.groupBy(*PAIR).agg(
+        F.count(F.col("in_a")).alias("columns_a"), F.count(F.col("in_b")).alias("columns_b"),
+        F.count_if(F.col("in_b").isNull()).alias("only_in_a"),
+        F.count_if(F.col("in_a").isNull()).alias("only_in_b"),
+        F.count_if(both & ((F.col("ta") != F.col("tb")) | (F.col("ma") != F.col("mb")))).alias(
+            "different_definitions"),
+        F.count_if(both & (blank_to_empty("da") != blank_to_empty("db"))).alias("description_drifts"))
+    return per_table.where((F.col("columns_a") > 0) & (F.col("columns_b") > 0))

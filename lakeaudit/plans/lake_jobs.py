@@ -629,3 +629,19 @@ def env_comparison_schedule(spark: SparkSession, root: str) -> DataFrame:
         return snapshot.groupBy(F.col("status").alias("metric")).agg(F.count(F.lit(1)).alias("value"))
 
     return run_daily(spark, {"description_sync": sync_job, "environment_comparison": environment_job}, slot)
+
+
+def column_type_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Prod column names stored under more than one data type."""
+    return schemas.type_conflicts(_columns(_lake(spark, root), PROD))
+
+
+def table_drift_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per table in both environments: how far preprod and prod have drifted."""
+    lake = _lake(spark, root)
+    return schemas.drift_scorecard(_columns(lake, PREPROD), _columns(lake, PROD))
+
+
+def sync_run_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which the daily description sync left no run in the job log."""
+    return joblog.run_gaps(_lake(spark, root).sync_log)

@@ -510,3 +510,37 @@ SELECT m.dataset, m.table_name,
 FROM m"""
 
 RECORD_DIFF_INCREMENTAL = RECORD_DIFF_SUMMARY
+
+# ------------------------------------------------------------------ further governance reports
+
+COLUMN_TYPE_CONFLICTS = """
+WITH c AS (SELECT DISTINCT dataset, table_name, column_name, data_type FROM lake_columns WHERE env = 'prod')
+SELECT lower(column_name) AS column_key, count(DISTINCT data_type) AS n_types,
+       count(DISTINCT (dataset, table_name)) AS n_tables, list_sort(list(DISTINCT data_type)) AS types
+FROM c GROUP BY lower(column_name) HAVING count(DISTINCT data_type) >= 2"""
+
+TABLE_DRIFT_SCORECARD = f"""
+WITH c AS (SELECT DISTINCT env, dataset, table_name, column_name, data_type, mode, description FROM lake_columns),
+a AS (SELECT * FROM c WHERE env = 'preprod'), b AS (SELECT * FROM c WHERE env = 'prod'),
+j AS (SELECT coalesce(a.dataset, b.dataset) AS dataset, coalesce(a.table_name, b.table_name) AS table_name,
+             a.column_name AS ca, b.column_name AS cb, a.data_type AS ta, b.data_type AS tb,
+             a.mode AS ma, b.mode AS mb, a.description AS da, b.description AS db
+      FROM a FULL JOIN b ON a.dataset = b.dataset AND a.table_name = b.table_name AND a.column_name = b.column_name)
+SELECT dataset, table_name, count(ca) AS columns_a, count(cb) AS columns_b,
+       count(*) FILTER (WHERE cb IS NULL) AS only_in_a, count(*) FILTER (WHERE ca IS NULL) AS only_in_b,
+       count(*) FILTER (WHERE ca IS NOT NULL AND cb IS NOT NULL AND (ta <> tb OR ma <> mb)) AS different_definitions,
+       count(*) FILTER (WHERE ca IS NOT NULL AND cb IS NOT NULL
+                        AND coalesce({_strip('da')}, '') <> coalesce({_strip('db')}, '')) AS description_drifts
+FROM j GROUP BY dataset, table_name HAVING count(ca) > 0 AND count(cb) > 0"""
+
+SYNC_RUN_GAPS = r"""
+WITH runs AS (
+  SELECT job_run_id,
+         CAST(CAST(regexp_replace(job_run_id,
+              '^job_(\d{4}-\d{2}-\d{2})T(\d{2})-(\d{2})-(\d{2})(\.\d+)?([+-]\d{2})-(\d{2})$',
+              '\1 \2:\3:\4\5\6:\7') AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS DATE) AS day
+  FROM (SELECT DISTINCT job_run_id FROM sync_log)),
+cal AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day FROM runs)
+SELECT cal.day, (SELECT max(job_run_id) FROM runs r WHERE r.day = (SELECT max(day) FROM runs r2 WHERE r2.day < cal.day))
+       AS previous_run_id
+FROM cal WHERE cal.day NOT IN (SELECT day FROM runs)"""
