@@ -407,7 +407,7 @@ def dictionary_quarantine(spark: SparkSession, root: str) -> DataFrame:
     written to a side table and read back."""
     work = new_work_dir(spark, "dictionary_quarantine")
     checked = d.dictionary_problems(_lake(spark, root).column_dictionary)
-    checked.where(F.col("problem").isNotNull()).write.mode("overwrite").parquet(f"{work}/quarantine")
+    checked.where(F.col("problem").isNotNull()).write.parquet(f"{work}/quarantine")
     return spark.read.parquet(f"{work}/quarantine")
 
 
@@ -504,7 +504,7 @@ def job_log_stream_run_summary(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "job_log_stream_run_summary")
     st.run_to_table(st.run_summary_stream(_stream_of(spark, root, "sync_log")),
                     f"{work}/table", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/table")
+    return st.read_latest(spark, f"{work}/table", ["job_run_id"])
 
 
 def job_log_stream_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -513,7 +513,7 @@ def job_log_stream_hourly(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "job_log_stream_hourly")
     st.run_to_table(st.hourly_stream(_stream_of(spark, root, "sync_log")),
                     f"{work}/table", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/table")
+    return st.read_latest(spark, f"{work}/table", ["window_start", "status"])
 
 
 def env_audit_stream_latest(spark: SparkSession, root: str) -> DataFrame:
@@ -522,7 +522,7 @@ def env_audit_stream_latest(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "env_audit_stream_latest")
     st.run_to_table(st.latest_status_stream(_stream_of(spark, root, "env_audit")),
                     f"{work}/table", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/table")
+    return st.read_latest(spark, f"{work}/table", ["dataset", "table_name"])
 
 
 def record_diff_incremental(spark: SparkSession, root: str) -> DataFrame:
@@ -539,7 +539,7 @@ def record_diff_incremental(spark: SparkSession, root: str) -> DataFrame:
                                    _stream_of(spark, root, ORDERS_PAIR[1]), b_row, "order_key")
     st.run_to_table(totals, f"{work}/table", f"{work}/checkpoint")
     a_rows = a.agg(F.count(F.lit(1)).alias("rows_a"))
-    t = spark.read.parquet(f"{work}/table")
+    t = st.read_latest(spark, f"{work}/table", [])
     one = F.lit(1).alias("__one")
     j = t.select("*", one).join(a_rows.select("*", one), "__one", "right")
     return j.select(F.expr(

@@ -49,7 +49,8 @@ CATALOG_COLUMNS = ["dataset", "table_name", "ordinal", "column_name", "data_type
 
 
 class CatalogSnapshotWriter:
-    """Writes descriptions by producing a new snapshot of a column catalog."""
+    """Writes descriptions by producing a new snapshot of a column catalog
+    at a new location (the previous snapshot is left as it is)."""
 
     def __init__(self, path: str):
         self.path = path
@@ -57,7 +58,7 @@ class CatalogSnapshotWriter:
     def apply(self, plan_n: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
         outcomes = d.mark_write_failures(plan_n)
         merged = d.merge_descriptions(catalog, outcomes)
-        merged.write.mode("overwrite").parquet(self.path)
+        merged.write.parquet(self.path)
         return outcomes, catalog.sparkSession.read.parquet(self.path)
 
 
@@ -133,7 +134,7 @@ def sync_descriptions(spark: SparkSession, dictionary: DataFrame, tables: DataFr
     run_id = run_id_for(run_time)
     plan_n = d.plan_distinct(d.dictionary_entries(dictionary), tables, catalog)
     plan_path = f"{work_dir}/plan"
-    plan_n.write.mode("overwrite").parquet(plan_path)
+    plan_n.write.parquet(plan_path)
     outcomes_n, new_catalog = writer.apply(spark.read.parquet(plan_path), catalog)
     run = SyncRun(run_id, run_time, outcomes_n, new_catalog)
     if job_log is not None:

@@ -3,8 +3,10 @@
 An :class:`AppendOnlyTable` is a folder of Parquet batches, one sub-folder
 per write (``batch=<id>`` is not used, so no partition column appears).
 Each batch is written by one Spark job whose files only become visible when
-the job commits, so a run that stops early adds nothing; writing the same
-batch id again replaces that batch, so a rerun adds its rows exactly once.
+the job commits, so a run that stops early adds nothing; a batch id that
+is already committed is not written again, so a rerun adds its rows exactly
+once. Nothing is ever deleted or overwritten: writers of new outputs use
+Spark's default mode and fail if the target exists.
 """
 
 from __future__ import annotations
@@ -38,20 +40,41 @@ class AppendOnlyTable:
         except AnalysisException:
             return False
 
+    def committed(self, batch_id: str) -> bool:
+        """Whether batch ``batch_id`` was written by a job that committed.
+
+        A committed batch has at least one data file (an empty batch has an
+        empty one); an interrupted write leaves only temporary files, which
+        readers ignore.
+        """
+        try:
+            self.spark.read.parquet(self.batch_path(batch_id)).schema
+            return True
+        except AnalysisException:
+            return False
+
     def create_if_absent(self) -> None:
         """Create the table with no rows when it does not exist yet."""
         if not self.exists():
-            self.spark.createDataFrame([], self.schema).write.mode("overwrite").parquet(
-                self.batch_path("created"))
+            self._write(self.spark.createDataFrame([], self.schema), "created")
 
-    def append(self, rows: DataFrame, batch_id: str) -> None:
-        """Write ``rows`` as batch ``batch_id`` in one job (idempotent per id).
+    def append(self, rows: DataFrame, batch_id: str) -> bool:
+        """Write ``rows`` as batch ``batch_id`` in one job, unless that batch is
+        already committed. Returns whether rows were written.
 
         Columns are matched by name and cast to the table's schema.
         """
         self.create_if_absent()
+        if self.committed(batch_id):
+            return False
         out = rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])
-        out.write.mode("overwrite").parquet(self.batch_path(batch_id))
+        self._write(out, batch_id)
+        return True
+
+    def _write(self, rows: DataFrame, batch_id: str) -> None:
+        # "append" adds files next to whatever an interrupted attempt left
+        # behind in its temporary folder; the committed files are the batch.
+        rows.write.mode("append").parquet(self.batch_path(batch_id))
 
     def read(self) -> DataFrame:
         return (self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
@@ -74,5 +97,4 @@ def write_text_report(lines: DataFrame, path: str, order_col: str = "line_no",
     ordered stream of lines passes through the single writing task that a
     one-file report needs.
     """
-    (lines.orderBy(order_col).select(text_col).coalesce(1)
-     .write.mode("overwrite").text(path))
+    lines.orderBy(order_col).select(text_col).coalesce(1).write.text(path)

@@ -1,11 +1,13 @@
 """Continuous jobs over append-only tables.
 
-Each job reads a table as a file stream, keeps its state in Spark's state
-store (checkpointed under the job's checkpoint folder) and rewrites a
-result table after every micro-batch. A stopped job restarts from its
-checkpoint: batches that were committed are not read again and a batch
-that was interrupted is replayed, so rows are neither lost nor counted
-twice. No watermark is set, because late rows must still count; the state
+Each job reads a table as a file stream and keeps its state in Spark's
+state store (checkpointed under the job's checkpoint folder). After every
+micro-batch the rows whose result changed are appended to a result table,
+tagged with the batch id, as one idempotent batch; the current result is
+the latest row of every key (:func:`read_latest`). A stopped job restarts
+from its checkpoint: committed batches are not read again, and a replayed
+batch whose rows were already appended is not appended twice, so rows are
+neither lost nor counted twice. No watermark is set, because late rows must still count; the state
 therefore keeps every key, and the RocksDB state store is used so that it
 can grow past memory.
 """
@@ -19,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeaudit.functions.equality import JSON_OPTIONS, row_signatures
 from lakeaudit.operators.joblog import LOG_COLUMNS, STATUSES
+from lakeaudit.sources.sinks import AppendOnlyTable
 
 ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
                     "RocksDBStateStoreProvider")
@@ -40,16 +43,21 @@ def _use_rocksdb(spark: SparkSession) -> None:
 
 def run_to_table(result: DataFrame, table_path: str, checkpoint: str,
                  name: str | None = None) -> StreamingQuery:
-    """Process everything available, rewriting ``table_path`` after each batch.
+    """Process everything available, appending each batch's changed rows.
 
-    The aggregate runs in complete mode, so each batch's output is the
-    whole current result; it replaces the table in one write job.
+    The aggregate runs in update mode, so a batch emits only the keys it
+    changed; they are appended to the table at ``table_path`` with a
+    ``batch_id`` column.
     """
+    spark = result.sparkSession
+    schema = T.StructType(result.schema.fields + [T.StructField("batch_id", T.LongType())])
+    table = AppendOnlyTable(spark, table_path, schema)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table_path)
+        table.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"batch-{batch_id:012d}")
 
-    _use_rocksdb(result.sparkSession)
-    writer = (result.writeStream.outputMode("complete").foreachBatch(write)
+    _use_rocksdb(spark)
+    writer = (result.writeStream.outputMode("update").foreachBatch(write)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
     if name:
         writer = writer.queryName(name)
@@ -58,6 +66,19 @@ def run_to_table(result: DataFrame, table_path: str, checkpoint: str,
     return q
 
 
+def read_latest(spark: SparkSession, table_path: str, keys: list[str]) -> DataFrame:
+    """The current result: for every key, the row of the latest batch.
+
+    With no keys (a global aggregate) the result is the single latest row.
+    The reduction is a max-by aggregation, so no key's history is gathered
+    in one place.
+    """
+    rows = spark.read.option("recursiveFileLookup", "true").parquet(table_path)
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"))
+    return latest.select(*keys, *[F.col("__v")[c].alias(c) for c in values])
+
+
 def distinct_rows(rows: DataFrame, columns: list[str]) -> DataFrame:
     """Exact repeats dropped, whenever they arrive.
 

@@ -38,7 +38,8 @@ def test_two_environments_two_runs(spark, work_dir):
     assert Counter(r.status for r in snap.collect()) == Counter(
         {"in both": 3, "only in preprod": 2, "only in prod": 1})
     environments.compare_environments(_listing(spark), audit, f"{work_dir}/report2", t2)
-    environments.compare_environments(_listing(spark), audit, f"{work_dir}/report2", t2)
+    # a retried run: its audit batch is already committed and is not added again
+    environments.compare_environments(_listing(spark), audit, f"{work_dir}/report3", t2)
     rows = audit.read().collect()
     assert len(rows) == 12 and len({r.run_time for r in rows}) == 2
     text = "".join(open(f, encoding="utf-8").read() for f in sorted(glob.glob(f"{work_dir}/report1/part-*")))

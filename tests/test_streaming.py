@@ -43,7 +43,7 @@ def _stage(paths: list[str], staged: str, name: str, upto: int) -> None:
                 shutil.copyfile(f, target)
 
 
-def _run_twice(spark, df, work_dir, name, build):
+def _run_twice(spark, df, work_dir, name, build, keys):
     parts = _split(spark, df, os.path.join(work_dir, "parts"), name, 4)
     staged = os.path.join(work_dir, "staged")
     os.makedirs(staged)
@@ -52,19 +52,19 @@ def _run_twice(spark, df, work_dir, name, build):
         _stage(parts, staged, name, upto)
         stream = st.read_table_stream(spark, staged, f"*-{name}.parquet", df.schema, files_per_trigger=1)
         st.run_to_table(build(stream), table, ckpt)
-    return spark.read.parquet(table)
+    return st.read_latest(spark, table, keys)
 
 
 def test_run_summary_stream_survives_restart(spark, lake_odd, work_dir):
     log = spark.read.parquet(os.path.join(lake_odd, "sync_log.parquet"))
-    got = _run_twice(spark, log, work_dir, "sync_log", st.run_summary_stream)
+    got = _run_twice(spark, log, work_dir, "sync_log", st.run_summary_stream, ["job_run_id"])
     assert_same_rows(rows_of_spark(got.select(*joblog.run_summary(log).columns)),
                      rows_of_spark(joblog.run_summary(log)))
 
 
 def test_hourly_stream_counts_late_rows_in_their_hour(spark, lake_odd, work_dir):
     log = spark.read.parquet(os.path.join(lake_odd, "sync_log.parquet"))
-    got = _run_twice(spark, log, work_dir, "sync_log", st.hourly_stream)
+    got = _run_twice(spark, log, work_dir, "sync_log", st.hourly_stream, ["window_start", "status"])
     hour = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / 3600) * 3600)
     expected = joblog.dedup_log(log).groupBy(hour.alias("window_start"), "status").agg(
         F.count(F.lit(1)).alias("n"))
@@ -74,7 +74,7 @@ def test_hourly_stream_counts_late_rows_in_their_hour(spark, lake_odd, work_dir)
 def test_latest_status_stream_ignores_order_and_repeats(spark, lake_odd, work_dir):
     audit = spark.read.parquet(os.path.join(lake_odd, "env_audit.parquet"))
     shuffled = audit.unionByName(audit).orderBy(F.rand(7))
-    got = _run_twice(spark, shuffled, work_dir, "env_audit", st.latest_status_stream)
+    got = _run_twice(spark, shuffled, work_dir, "env_audit", st.latest_status_stream, ["dataset", "table_name"])
     last = audit.groupBy("dataset", "table_name").agg(
         F.min("run_time").alias("first_run"), F.max("run_time").alias("last_run"))
     status = audit.join(last.select("dataset", "table_name", F.col("last_run").alias("run_time")),
@@ -96,7 +96,7 @@ def test_incremental_record_diff_equals_batch(spark, request, lake, work_dir):
     def build(stream):
         return st.record_diff_stream(versions, keys, stream, b_row, "order_key")
 
-    got = _run_twice(spark, b, work_dir, "prod_orders", build).first()
+    got = _run_twice(spark, b, work_dir, "prod_orders", build, []).first()
     n_a = a.count()
     expected = {r.diff_type: r.n for r in records.record_diff_counts(a, b, ["order_key"]).collect()}
     assert n_a - got.partnered_a == expected["only_in_a"]
