@@ -82,7 +82,12 @@ class _Diff:
         sig = row_signatures(a, b, compare)
         self.always_differ = sig.always_differ
         self.va = _versions(a, self.keys, sig.a, "a")
-        self.vb = _versions(b, self.keys, sig.b, "b")
+        if a is b:
+            # Comparing a table with itself: B's versions are A's, renamed, so
+            # Spark computes and shuffles them once and reuses the exchange.
+            self.vb = self.va.select(*[F.col(c).alias("__b" + c[3:]) for c in self.va.columns])
+        else:
+            self.vb = _versions(b, self.keys, sig.b, "b")
 
     def per_key(self) -> DataFrame:
         """(key columns, only_in_a, only_in_b, mismatched, and the paired

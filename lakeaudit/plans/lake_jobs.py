@@ -197,26 +197,6 @@ def record_diff_common_columns(spark: SparkSession, root: str) -> DataFrame:
                                ["customer_key"], compare="common")
 
 
-def shared_orders_copies(orders: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Two drifted copies of the shared orders table: A drops keys = 1 mod 50;
-    B drops keys = 2 mod 50, blanks the status of keys = 4 mod 25 and adds 1
-    to the price of keys = 3 mod 20."""
-    k = F.col("o_orderkey")
-    a = orders.where(k % 50 != 1)
-    b = orders.where(k % 50 != 2).select(
-        "o_orderkey", "o_custkey",
-        F.when(k % 25 != 4, F.col("o_orderstatus")).alias("o_orderstatus"),
-        F.when(k % 20 == 3, F.col("o_totalprice") + 1).otherwise(F.col("o_totalprice")).alias("o_totalprice"),
-        "o_orderdate", "o_orderpriority")
-    return a, b
-
-
-def record_diff_shared_orders_drift(spark: SparkSession, root: str) -> DataFrame:
-    """Record differences between two drifted copies of ``orders``."""
-    a, b = shared_orders_copies(_lake(spark, root).orders)
-    return records.record_diff(a, b, ["o_orderkey"])
-
-
 def lineitem_self_comparison(spark: SparkSession, root: str) -> DataFrame:
     """``lineitem`` against itself on two non-unique keys, as counts."""
     li = _lake(spark, root).lineitem

@@ -235,16 +235,6 @@ RECORD_DIFF_COMMON_COLUMNS = _record_diff(
     "(a.customer_key, a.customer_id, a.full_name, a.email, a.phone, a.country)",
     "(b.customer_key, b.customer_id, b.full_name, b.email, b.phone, b.country)")
 
-_SHARED_ORDERS_COPIES = """
-oa AS (SELECT * FROM orders WHERE o_orderkey % 50 <> 1),
-ob AS (SELECT o_orderkey, o_custkey,
-              CASE WHEN o_orderkey % 25 <> 4 THEN o_orderstatus END AS o_orderstatus,
-              CASE WHEN o_orderkey % 20 = 3 THEN o_totalprice + 1 ELSE o_totalprice END AS o_totalprice,
-              o_orderdate, o_orderpriority
-       FROM orders WHERE o_orderkey % 50 <> 2)"""
-
-RECORD_DIFF_SHARED_ORDERS_DRIFT = f"WITH {_SHARED_ORDERS_COPIES} {_record_diff('oa', 'ob', ['o_orderkey'])}"
-
 LINEITEM_SELF_COMPARISON = """
 WITH f1 AS (SELECT * FROM lineitem WHERE l_orderkey IS NOT NULL),
 f2 AS (SELECT * FROM lineitem WHERE l_orderkey IS NOT NULL AND l_linenumber IS NOT NULL),

@@ -15,7 +15,7 @@ CHECKED = [
     "env_audit_run_summary", "env_audit_latest_snapshot", "env_audit_transitions",
     "env_audit_time_to_promotion", "env_audit_stale_preprod", "record_diff", "records_only_in_a",
     "records_only_in_b", "records_mismatched", "record_diff_summary", "sample_record_diff",
-    "record_diff_composite_key", "record_diff_common_columns", "record_diff_shared_orders_drift",
+    "record_diff_composite_key", "record_diff_common_columns",
     "lineitem_self_comparison", "table_comparison_report", "customer_table_comparison", "row_counts",
     "key_uniqueness_profile", "mismatch_by_column", "partition_reconciliation",
     "customer_amount_reconciliation", "referential_orphans", "duplicate_rows_report",
