@@ -575,7 +575,7 @@ def lake_wide_record_diff(spark: SparkSession, root: str) -> DataFrame:
     names = sorted(r["name"] for r in stored.collect())
     pairs = [TablePair(None, n, lake.table(f"{PREPROD}_{n}"), lake.table(f"{PROD}_{n}")) for n in names]
     compared = compare_pairs(spark, pairs)
-    no_data = listed.join(F.broadcast(stored.select(F.col("name").alias("table_name"))), "table_name",
+    no_data = listed.join(stored.select(F.col("name").alias("table_name")), "table_name",
                           "left_anti").select(
         "dataset", "table_name", "key_column", F.lit("no_data").alias("status"),
         *[F.lit(None).cast("bigint").alias(c) for c in
