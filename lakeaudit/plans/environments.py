@@ -36,6 +36,15 @@ def append_environment_audit(audit: AppendOnlyTable, diff: DataFrame, run_time:
     audit.append(stamp(diff, run_time), run_id_for(run_time))
 
 
+def export_inventory_diff(diff: DataFrame, path: str,
+                          labels: tuple[str, str] = ("preprod", "prod")) -> DataFrame:
+    """Write the three-section text report of an inventory diff to ``path``
+    (a new location) and return its numbered lines."""
+    lines = inventory_report_lines(diff, labels)
+    write_text_report(lines, path)
+    return lines
+
+
 def compare_environments(lake_tables: DataFrame, audit: AppendOnlyTable, report_path: str,
                          run_time: datetime, labels: tuple[str, str] = ("preprod", "prod")) -> DataFrame:
     """List both inventories, append the snapshot, write the text report.
@@ -45,5 +54,5 @@ def compare_environments(lake_tables: DataFrame, audit: AppendOnlyTable, report_
     diff = environment_diff(lake_tables, labels)
     append_environment_audit(audit, diff, run_time)
     written = audit.spark.read.schema(AUDIT_SCHEMA).parquet(audit.batch_path(run_id_for(run_time)))
-    write_text_report(inventory_report_lines(written, labels), report_path)
+    export_inventory_diff(written, report_path, labels)
     return written

@@ -21,7 +21,6 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeaudit.functions.runs import run_id_for
 from lakeaudit.operators import descriptions as d
 from lakeaudit.operators import envaudit, inventory, joblog, profiling, records, schemas
 from lakeaudit.plans import compare, environments, sync
@@ -137,11 +136,8 @@ def environment_comparison(spark: SparkSession, root: str) -> DataFrame:
 def inventory_diff_export(spark: SparkSession, root: str) -> DataFrame:
     """The environment report written as one text file, read back as
     numbered lines."""
-    from lakeaudit.sources.sinks import write_text_report
     work = new_work_dir(spark, "inventory_diff_export")
-    lines = inventory.inventory_report_lines(inventory_diff(spark, root), LABELS)
-    write_text_report(lines, f"{work}/report")
-    return lines
+    return environments.export_inventory_diff(inventory_diff(spark, root), f"{work}/report", LABELS)
 
 
 # ---------------------------------------------------------------- records

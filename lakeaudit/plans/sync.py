@@ -138,7 +138,7 @@ def sync_descriptions(spark: SparkSession, dictionary: DataFrame, tables: DataFr
     outcomes_n, new_catalog = writer.apply(spark.read.parquet(plan_path), catalog)
     run = SyncRun(run_id, run_time, outcomes_n, new_catalog)
     if job_log is not None:
-        job_log.append(run.job_log_rows(), run_id)
+        append_job_log(job_log, run.outcomes, run_time)
     return run
 
 
@@ -159,3 +159,22 @@ def sync_until_stable(spark: SparkSession, dictionary: DataFrame, tables: DataFr
             break
         current = run.catalog
     return runs
+
+
+def apply_descriptions(plan_n: DataFrame, catalog: DataFrame, writer) -> tuple[DataFrame, DataFrame]:
+    """Write a materialised plan's changed descriptions with ``writer``.
+
+    Returns the outcomes (failed writes marked ``error/write_failed``) and
+    the catalog as it then stands.
+    """
+    return writer.apply(plan_n, catalog)
+
+
+def append_job_log(log: AppendOnlyTable, outcomes: DataFrame, run_time: datetime) -> bool:
+    """Append one job-log row per outcome as the run's single batch.
+
+    The batch is named by the run id, so retrying the same run adds nothing
+    twice. Returns whether rows were written.
+    """
+    run_id = run_id_for(run_time)
+    return log.append(job_log_rows(outcomes, run_id, run_time), run_id)
