@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import glob
-import os
 from collections import Counter
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
 
 from lakeaudit.operators import envaudit
 from lakeaudit.plans import environments

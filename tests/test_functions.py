@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import functions as F
 
 from lakeaudit.functions.runs import run_id_for, run_start_from_id
 from lakeaudit.functions.text import STRIP_CHARACTERS, blank_to_empty, strip_ws
@@ -35,4 +34,3 @@ def test_run_ids_round_trip(spark):
     assert got[:2] == [t.replace(tzinfo=None) for t in times]
     assert got[2:] == [None, None]
     assert run_id_for(datetime(2025, 1, 1, 4, 0)) == "job_2025-01-01T04-00-00+00-00"
-    assert F is not None
