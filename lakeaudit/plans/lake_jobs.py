@@ -21,13 +21,18 @@ from datetime import datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeaudit.functions.text import blank_to_empty
 from lakeaudit.operators import descriptions as d
 from lakeaudit.operators import envaudit, inventory, joblog, profiling, records, schemas
+from lakeaudit.operators.suggestions import suggest_descriptions
 from lakeaudit.plans import compare, environments, sync
+from lakeaudit.plans.lake_compare import TablePair, compare_pairs, listed_pairs
+from lakeaudit.plans.schedule import next_slot, run_daily
 from lakeaudit.session import new_work_dir
 from lakeaudit.sources import catalog as cat
 from lakeaudit.sources.lake import Lake, read_table as _read_table
 from lakeaudit.sources.sinks import AppendOnlyTable
+from lakeaudit.streaming import jobs as st
 
 PREPROD, PROD = "preprod", "prod"
 LABELS = (PREPROD, PROD)
@@ -155,16 +160,19 @@ def record_diff(spark: SparkSession, root: str) -> DataFrame:
 
 
 def records_only_in_a(spark: SparkSession, root: str) -> DataFrame:
+    """Keys of preprod orders with no prod order of the same key."""
     a, b = _orders(spark, root)
     return records.records_only_in_a(a, b, ["order_key"])
 
 
 def records_only_in_b(spark: SparkSession, root: str) -> DataFrame:
+    """Keys of prod orders with no preprod order of the same key."""
     a, b = _orders(spark, root)
     return records.records_only_in_b(a, b, ["order_key"])
 
 
 def records_mismatched(spark: SparkSession, root: str) -> DataFrame:
+    """Keys of partnered preprod/prod order pairs whose rows differ."""
     a, b = _orders(spark, root)
     return records.records_mismatched(a, b, ["order_key"])
 
@@ -418,26 +426,32 @@ def description_drift_between_envs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def job_log_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """The job log without exact repeats."""
     return joblog.dedup_log(_lake(spark, root).sync_log)
 
 
 def job_log_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per sync run: outcome counts and the span of action times."""
     return joblog.run_summary(_lake(spark, root).sync_log)
 
 
 def job_log_latest_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per logged column: its latest logged outcome and text."""
     return joblog.latest_status(_lake(spark, root).sync_log)
 
 
 def job_log_flapping_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Columns rewritten in several runs with different texts."""
     return joblog.flapping_columns(_lake(spark, root).sync_log)
 
 
 def job_log_late_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Log rows stamped at or after the start of the next run."""
     return joblog.late_rows(_lake(spark, root).sync_log)
 
 
 def applied_description_check(spark: SparkSession, root: str) -> DataFrame:
+    """Prod columns edited outside the sync since it last wrote them."""
     lake = _lake(spark, root)
     return joblog.applied_description_check(lake.sync_log, _columns(lake, PROD))
 
@@ -446,22 +460,27 @@ def applied_description_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def env_audit_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per audit run: tables by status, and whether it was written twice."""
     return envaudit.run_summary(_lake(spark, root).env_audit, LABELS)
 
 
 def env_audit_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The environment comparison as the latest audit run left it."""
     return envaudit.latest_snapshot(_lake(spark, root).env_audit)
 
 
 def env_audit_transitions(spark: SparkSession, root: str) -> DataFrame:
+    """Every change of a table's environment status between runs."""
     return envaudit.transitions(_lake(spark, root).env_audit)
 
 
 def env_audit_time_to_promotion(spark: SparkSession, root: str) -> DataFrame:
+    """Days each table waited in preprod before it reached prod."""
     return envaudit.time_to_promotion(_lake(spark, root).env_audit, PREPROD)
 
 
 def env_audit_stale_preprod(spark: SparkSession, root: str) -> DataFrame:
+    """Tables shown only in preprod for 30 days or more, up to the latest run."""
     return envaudit.stale_preprod(_lake(spark, root).env_audit, 30.0, PREPROD)
 
 
@@ -469,14 +488,12 @@ def env_audit_stale_preprod(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _stream_of(spark: SparkSession, root: str, name: str) -> DataFrame:
-    from lakeaudit.streaming.jobs import read_table_stream
     schema = _lake(spark, root).table(name).schema
-    return read_table_stream(spark, root, f"{name}.parquet", schema, files_per_trigger=1)
+    return st.read_table_stream(spark, root, f"{name}.parquet", schema, files_per_trigger=1)
 
 
 def job_log_stream_run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per-run outcome counts maintained as the job log streams in."""
-    from lakeaudit.streaming import jobs as st
     work = new_work_dir(spark, "job_log_stream_run_summary")
     st.run_to_table(st.run_summary_stream(_stream_of(spark, root, "sync_log")),
                     f"{work}/table", f"{work}/checkpoint")
@@ -485,7 +502,6 @@ def job_log_stream_run_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def job_log_stream_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Hourly outcome counts of the job log, computed as a stream."""
-    from lakeaudit.streaming import jobs as st
     work = new_work_dir(spark, "job_log_stream_hourly")
     st.run_to_table(st.hourly_stream(_stream_of(spark, root, "sync_log")),
                     f"{work}/table", f"{work}/checkpoint")
@@ -494,7 +510,6 @@ def job_log_stream_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 def env_audit_stream_latest(spark: SparkSession, root: str) -> DataFrame:
     """Each audited table's latest status, kept as audit runs stream in."""
-    from lakeaudit.streaming import jobs as st
     work = new_work_dir(spark, "env_audit_stream_latest")
     st.run_to_table(st.latest_status_stream(_stream_of(spark, root, "env_audit")),
                     f"{work}/table", f"{work}/checkpoint")
@@ -503,7 +518,6 @@ def env_audit_stream_latest(spark: SparkSession, root: str) -> DataFrame:
 
 def record_diff_incremental(spark: SparkSession, root: str) -> DataFrame:
     """The orders record diff kept current while prod_orders streams in."""
-    from lakeaudit.streaming import jobs as st
     work = new_work_dir(spark, "record_diff_incremental")
     a, b_static = _orders(spark, root)
     versions, keys, b_row = st.static_side(a, b_static, "order_key")
@@ -533,8 +547,6 @@ def description_suggestion(spark: SparkSession, root: str) -> DataFrame:
     every documented catalog column and the dictionary's texts (typed by
     the prod column they name, when it exists).
     """
-    from lakeaudit.functions.text import blank_to_empty
-    from lakeaudit.operators.suggestions import suggest_descriptions
     lake = _lake(spark, root)
     dic, tables, columns = _sync_inputs(spark, root)
     outcomes = d.mark_write_failures(d.plan_distinct(d.dictionary_entries(dic), tables, columns))
@@ -559,7 +571,6 @@ def lake_wide_record_diff(spark: SparkSession, root: str) -> DataFrame:
     ``no_data``. The root is listed by Spark; only table names reach the
     driver.
     """
-    from lakeaudit.plans.lake_compare import TablePair, compare_pairs, listed_pairs
     lake = _lake(spark, root)
     listed = listed_pairs(_tables(lake, PREPROD), _tables(lake, PROD),
                           _columns(lake, PREPROD), _columns(lake, PROD))
@@ -583,7 +594,6 @@ def env_comparison_schedule(spark: SparkSession, root: str) -> DataFrame:
     """The daily 03:00 UTC run (description sync, then environment
     comparison) for the slot after the latest catalog listing, under the
     320-second deadline; one report row per job and metric."""
-    from lakeaudit.plans.schedule import next_slot, run_daily
     lake = _lake(spark, root)
     listed_at = lake.lake_tables.agg(F.max("listed_at").alias("t")).first()["t"]
     slot = next_slot(listed_at or RUN_TIME)
