@@ -119,3 +119,19 @@ def run_gaps(log: DataFrame) -> DataFrame:
     filled = marks.withColumn("previous_run_id", F.last("last_run_id", ignorenulls=True).over(
         w.rowsBetween(Window.unboundedPreceding, -1)))
     return filled.join(missing, "day", "left_semi").select("day", "previous_run_id")
+
+
+def description_history(log: DataFrame) -> DataFrame:
+    """Every distinct text update of every column, in order, with the text it
+    replaced (per the log), so flapping can be reviewed before the
+    dictionary is changed.
+
+    Columns group by (dataset, table, lower-cased name). The ordering window
+    is partitioned by column, so a group holds one column's updates.
+    """
+    updates = (_keyed(log).where(F.col("status") == "updated")
+               .select(*COLUMN_GROUP, "job_run_id", "timestamp", "column_metadata").distinct())
+    w = Window.partitionBy(*COLUMN_GROUP).orderBy("timestamp", "job_run_id", "column_metadata")
+    return updates.select(
+        *COLUMN_GROUP, F.row_number().over(w).alias("change_no"), "job_run_id", "timestamp",
+        F.col("column_metadata").alias("text"), F.lag("column_metadata").over(w).alias("previous_text"))

@@ -631,3 +631,8 @@ def table_drift_scorecard(spark: SparkSession, root: str) -> DataFrame:
 def sync_run_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Days on which the daily description sync left no run in the job log."""
     return joblog.run_gaps(_lake(spark, root).sync_log)
+
+
+def description_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged description update of every column, with the text it replaced."""
+    return joblog.description_history(_lake(spark, root).sync_log)

@@ -534,3 +534,13 @@ cal AS (SELECT CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY))
 SELECT cal.day, (SELECT max(job_run_id) FROM runs r WHERE r.day = (SELECT max(day) FROM runs r2 WHERE r2.day < cal.day))
        AS previous_run_id
 FROM cal WHERE cal.day NOT IN (SELECT day FROM runs)"""
+
+DESCRIPTION_HISTORY = """
+WITH u AS (SELECT DISTINCT target_dataset, table_name, lower(column_name) AS column_key, job_run_id, timestamp,
+                           column_metadata
+           FROM sync_log WHERE status = 'updated')
+SELECT target_dataset, table_name, column_key,
+       row_number() OVER w AS change_no, job_run_id, timestamp, column_metadata AS text,
+       lag(column_metadata) OVER w AS previous_text
+FROM u WINDOW w AS (PARTITION BY target_dataset, table_name, column_key
+                    ORDER BY timestamp, job_run_id, column_metadata)"""

@@ -26,6 +26,7 @@ CHECKED = [
     "inconsistent_descriptions", "description_drift_between_envs",
     "job_log_stream_run_summary", "job_log_stream_hourly", "env_audit_stream_latest",
     "record_diff_incremental", "column_type_conflicts", "table_drift_scorecard", "sync_run_gaps",
+    "description_history",
 ]
 
 
