@@ -132,3 +132,13 @@ def test_key_types_must_match(spark):
     except ValueError:
         return
     raise AssertionError("expected a ValueError")
+
+
+def test_row_mode_compares_retyped_columns_as_text(spark):
+    a = spark.createDataFrame([(1, 5), (2, 6), (3, None)], "id bigint, n int")
+    b = spark.createDataFrame([(1, 5), (2, 7), (3, None)], "id bigint, n bigint")
+    got = Counter(tuple(r) for r in records.record_diff(a, b, ["id"]).collect())
+    assert got == Counter({("mismatched", 2): 1})
+    ts = spark.createDataFrame([(1,)], "id bigint").selectExpr("id", "timestamp'2024-01-01 00:00:00' AS t")
+    dt = spark.createDataFrame([(1,)], "id bigint").selectExpr("id", "date'2024-01-01' AS t")
+    assert Counter(tuple(r) for r in records.record_diff(ts, dt, ["id"]).collect()) == Counter({("mismatched", 1): 1})
