@@ -128,6 +128,23 @@ class _Diff:
         return expand_counts(rows.select(F.col("__e.diff_type").alias("diff_type"), *self.keys,
                                          F.col("__e.n").alias("__n")), "__n")
 
+    def sample(self, limit: int) -> DataFrame:
+        """At most ``limit`` rows per kind, smallest keys first (NULL first).
+
+        Works on per-key counts: each key contributes at most ``limit`` rows
+        and only the first ``limit`` keys of each kind are kept (a window
+        group limit) before anything is expanded, so a key with a huge
+        count is never expanded in full.
+        """
+        pk = self.per_key().drop("__pa", "__pb")
+        entries = F.array(*[F.struct(F.lit(t).alias("diff_type"), F.col(t).alias("n")) for t in DIFF_TYPES])
+        rows = (pk.select(*self.keys, F.explode(entries).alias("__e")).where(F.col("__e.n") > 0)
+                .select(F.col("__e.diff_type").alias("diff_type"), *self.keys,
+                        F.least(F.col("__e.n"), F.lit(limit)).alias("__n")))
+        order = Window.partitionBy("diff_type").orderBy(*[F.col(k).asc_nulls_first() for k in self.keys])
+        first_keys = rows.withColumn("__rk", F.row_number().over(order)).where(F.col("__rk") <= limit).drop("__rk")
+        return sample_record_diff(expand_counts(first_keys, "__n"), self.keys, limit)
+
     def totals(self) -> DataFrame:
         """One row: ``rows_a``, ``rows_b`` and the three difference counts."""
         pk = self.per_key()
@@ -180,6 +197,16 @@ def record_diff_counts(a: DataFrame, b: DataFrame, keys: list[str] | str,
     return _Diff(a, b, keys, compare).counts()
 
 
+def sample_differences(a: DataFrame, b: DataFrame, keys: list[str] | str, limit: int = 5,
+                       compare: str = "row") -> DataFrame:
+    """At most ``limit`` example keys per kind of difference, smallest first.
+
+    Same result as :func:`sample_record_diff` over :func:`record_diff`,
+    computed from per-key counts without expanding the whole diff.
+    """
+    return _Diff(a, b, keys, compare).sample(limit)
+
+
 def sample_record_diff(diff: DataFrame, keys: list[str] | str, limit: int = 5) -> DataFrame:
     """At most ``limit`` rows per ``diff_type``, smallest keys first, NULL first.
 

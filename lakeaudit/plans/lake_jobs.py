@@ -185,7 +185,8 @@ def record_diff_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_record_diff(spark: SparkSession, root: str) -> DataFrame:
     """Up to five smallest keys per kind of record difference."""
-    return records.sample_record_diff(record_diff(spark, root), ["order_key"], 5)
+    a, b = _orders(spark, root)
+    return records.sample_differences(a, b, ["order_key"], 5)
 
 
 def record_diff_composite_key(spark: SparkSession, root: str) -> DataFrame:

@@ -68,6 +68,9 @@ def test_sample_keeps_smallest_keys_per_kind(spark):
     diff = records.record_diff(spark.createDataFrame(a, SCHEMA), spark.createDataFrame(b, SCHEMA), ["id"])
     got = sorted((r.diff_type, r.id if r.id is not None else -1)
                  for r in records.sample_record_diff(diff, ["id"], 5).collect())
+    direct = sorted((r.diff_type, r.id if r.id is not None else -1) for r in records.sample_differences(
+        spark.createDataFrame(a, SCHEMA), spark.createDataFrame(b, SCHEMA), ["id"], 5).collect())
+    assert direct == got
     assert got == sorted([("only_in_a", -1)] + [("only_in_a", i) for i in range(4)]
                          + [("only_in_b", i) for i in range(20, 25)]
                          + [("mismatched", i) for i in (11, 13, 15, 17, 19)])

@@ -50,3 +50,12 @@ def test_hot_key_counts_without_enumerating_pairs(spark):
         sum(r["count"] for r in hot_a if r.v == "y") * sum(r["count"] for r in hot_b if r.v == "y")
     cold_v = a.where(F.col("k") != HOT).join(b.where(F.col("k") != HOT), "k").where(a.v != b.v).count()
     assert by_col["v"] == n_a * n_b - hot_v_equal + cold_v
+
+
+def test_sample_of_a_hot_key_is_bounded(spark):
+    a, b = _side(spark, 0), _side(spark, 1)
+    start = time.perf_counter()
+    rows = records.sample_differences(a, b, ["k"], 5).collect()
+    assert time.perf_counter() - start < 120
+    assert [r.k for r in rows if r.diff_type == "mismatched"] == [HOT] * 5
+    assert len(rows) == 5
