@@ -42,12 +42,14 @@ def _use_rocksdb(spark: SparkSession) -> None:
 
 
 def run_to_table(result: DataFrame, table_path: str, checkpoint: str,
-                 name: str | None = None) -> StreamingQuery:
-    """Process everything available, appending each batch's changed rows.
+                 name: str | None = None, every: str | None = None) -> StreamingQuery:
+    """Run the aggregate, appending each batch's changed rows.
 
     The aggregate runs in update mode, so a batch emits only the keys it
     changed; they are appended to the table at ``table_path`` with a
-    ``batch_id`` column.
+    ``batch_id`` column. By default everything available is processed and
+    the call returns when done; with ``every`` (such as ``"5 minutes"``)
+    the query keeps running on that interval and is returned running.
     """
     spark = result.sparkSession
     schema = T.StructType(result.schema.fields + [T.StructField("batch_id", T.LongType())])
@@ -57,12 +59,13 @@ def run_to_table(result: DataFrame, table_path: str, checkpoint: str,
         table.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"batch-{batch_id:012d}")
 
     _use_rocksdb(spark)
-    writer = (result.writeStream.outputMode("update").foreachBatch(write)
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    writer = result.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
     q = writer.start()
-    q.awaitTermination()
+    if not every:
+        q.awaitTermination()
     return q
 
 
