@@ -3,8 +3,8 @@
 Commands:
 
 * ``compare A B [--key K ...] [--sample N]`` - compare two tables, given as
-  catalog names or Parquet paths: the metric report, then up to N example
-  keys per kind of record difference.
+  catalog names or Parquet paths: the metric report, the differing columns,
+  then up to N example keys per kind of record difference.
 * ``environments LISTING --audit PATH --report PATH [--left L --right R]`` -
   compare the two environments of a table listing, append the snapshot to
   the audit table and write the text report.
@@ -43,10 +43,11 @@ def _show(df: DataFrame, title: str) -> None:
 
 def _compare(spark: SparkSession, args) -> None:
     from lakeaudit.operators.records import sample_differences
-    from lakeaudit.plans.compare import compare_tables, default_key
+    from lakeaudit.plans.compare import compare_tables, default_key, stored_schema_diff
     a, b = _table(spark, args.table_a), _table(spark, args.table_b)
     keys = args.key or [k for k in [default_key(a, b)] if k]
     _show(compare_tables(spark, a, b, keys or None), f"{args.table_a} (A) against {args.table_b} (B)")
+    _show(stored_schema_diff(spark, a, b), "Schema differences")
     if keys and args.sample:
         _show(sample_differences(a, b, keys, args.sample).orderBy("diff_type"), "Example keys")
     elif not keys:

@@ -9,10 +9,11 @@ from lakeaudit.__main__ import main
 
 
 def test_compare_and_environments_commands(spark, lake_tiny, work_dir, capsys):
-    main(["compare", os.path.join(lake_tiny, "preprod_orders.parquet"),
-          os.path.join(lake_tiny, "prod_orders.parquet"), "--sample", "1"])
+    main(["compare", os.path.join(lake_tiny, "preprod_customers.parquet"),
+          os.path.join(lake_tiny, "prod_customers.parquet"), "--sample", "1"])
     out = capsys.readouterr().out
-    assert "records_mismatched" in out and "order_key" in out and "Example keys" in out
+    assert "records_mismatched" in out and "customer_key" in out and "Example keys" in out
+    assert "loyalty_tier" in out and "different_definitions" in out
     main(["environments", os.path.join(lake_tiny, "lake_tables.parquet"),
           "--audit", f"{work_dir}/audit", "--report", f"{work_dir}/report"])
     text = open(glob.glob(f"{work_dir}/report/part-*")[0], encoding="utf-8").read()
