@@ -11,6 +11,7 @@ handful of stored schemas into rows.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -129,3 +130,21 @@ def session_column_listing(spark: SparkSession, tables: list[tuple[str, str]],
                         + STORED_CATALOG_SCHEMA.fields)
     fail_schema = "env string, dataset string, table_name string, message string"
     return spark.createDataFrame(rows, cols), spark.createDataFrame(failures, fail_schema)
+
+
+def directory_table_listing(spark: SparkSession, root: str, env: str) -> DataFrame:
+    """Table listing of a lake root laid out as ``root/dataset/table/...``.
+
+    Spark lists the files (their contents are not read) and every distinct
+    ``(dataset, table)`` directory pair that holds data files is a table.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", "*.parquet").load(root).select("path"))
+    base = root.rstrip("/").split("://")[-1]
+    rel = F.regexp_extract("path", r"^(?:[a-z]+:)?/*" + re.escape(base.lstrip("/")) + r"/(.*)$", 1)
+    parts = F.split(rel, "/")
+    return (files.where(F.size(parts) >= 3)
+            .select(F.lit(env).alias("env"), parts[0].alias("dataset"), parts[1].alias("table_name"))
+            .distinct()
+            .select("env", "dataset", "table_name", F.lit("EXTERNAL").alias("table_type"),
+                    F.lit(None).cast("string").alias("fetch_error")))

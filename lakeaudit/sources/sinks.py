@@ -98,3 +98,16 @@ def write_text_report(lines: DataFrame, path: str, order_col: str = "line_no",
     one-file report needs.
     """
     lines.orderBy(order_col).select(text_col).coalesce(1).write.text(path)
+
+
+def with_descriptions(df: DataFrame, descriptions: dict[str, str]) -> DataFrame:
+    """``df`` with column descriptions set, ready to be written.
+
+    A field's other metadata is kept: the comment is merged into it, since
+    ``withMetadata`` replaces a field's metadata as a whole.
+    """
+    out = df
+    for field in df.schema.fields:
+        if field.name in descriptions:
+            out = out.withMetadata(field.name, {**field.metadata, "comment": descriptions[field.name]})
+    return out
