@@ -58,15 +58,20 @@ def _versions(df: DataFrame, keys: list[str], row: Column | None, side: str) ->
     return projected.groupBy(*projected.columns).agg(F.count(F.lit(1)).alias(f"__{side}n"))
 
 
-def expand_counts(df: DataFrame, count_col: str) -> DataFrame:
+def expand_counts(df: DataFrame, count_col: str, spread_by: list[str] | None = None) -> DataFrame:
     """Repeat each row ``count_col`` times (the column is dropped).
 
     The expansion runs in two steps of bounded arrays, so a count in the
     millions streams out of the generator instead of being built at once.
+    With ``spread_by``, the chunks are hash-partitioned on those columns and
+    the chunk number before the second step, so the rows of one very large
+    count are produced by many tasks; only the narrow chunk rows move.
     """
     n = F.col(count_col)
     chunked = df.withColumn(
         "__chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / _EXPAND_CHUNK))))
+    if spread_by:
+        chunked = chunked.repartition(*[F.col(c) for c in spread_by], F.col("__chunk"))
     sized = chunked.withColumn("__m", F.least(F.lit(_EXPAND_CHUNK), n - F.col("__chunk") * _EXPAND_CHUNK))
     return (sized.withColumn("__i", F.explode(F.sequence(F.lit(1), F.col("__m"))))
             .drop("__chunk", "__m", "__i", count_col))
@@ -126,7 +131,7 @@ class _Diff:
         entries = F.array(*[F.struct(F.lit(t).alias("diff_type"), F.col(t).alias("n")) for t in kinds])
         rows = pk.select(*self.keys, F.explode(entries).alias("__e")).where(F.col("__e.n") > 0)
         return expand_counts(rows.select(F.col("__e.diff_type").alias("diff_type"), *self.keys,
-                                         F.col("__e.n").alias("__n")), "__n")
+                                         F.col("__e.n").alias("__n")), "__n", ["diff_type", *self.keys])
 
     def sample(self, limit: int) -> DataFrame:
         """At most ``limit`` rows per kind, smallest keys first (NULL first).
