@@ -65,13 +65,16 @@ def expand_counts(df: DataFrame, count_col: str, spread_by: list[str] | None = N
     millions streams out of the generator instead of being built at once.
     With ``spread_by``, the chunks are hash-partitioned on those columns and
     the chunk number before the second step, so the rows of one very large
-    count are produced by many tasks; only the narrow chunk rows move.
+    count are produced by many tasks; only the narrow chunk rows move. The
+    partition count is fixed to the cluster's parallelism: the chunk rows
+    are tiny, and a size-based coalescing would put them back in one task.
     """
     n = F.col(count_col)
     chunked = df.withColumn(
         "__chunk", F.explode(F.sequence(F.lit(0), F.floor((n - 1) / _EXPAND_CHUNK))))
     if spread_by:
-        chunked = chunked.repartition(*[F.col(c) for c in spread_by], F.col("__chunk"))
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        chunked = chunked.repartition(parallelism, *[F.col(c) for c in spread_by], F.col("__chunk"))
     sized = chunked.withColumn("__m", F.least(F.lit(_EXPAND_CHUNK), n - F.col("__chunk") * _EXPAND_CHUNK))
     return (sized.withColumn("__i", F.explode(F.sequence(F.lit(1), F.col("__m"))))
             .drop("__chunk", "__m", "__i", count_col))

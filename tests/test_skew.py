@@ -59,3 +59,13 @@ def test_sample_of_a_hot_key_is_bounded(spark):
     assert time.perf_counter() - start < 120
     assert [r.k for r in rows if r.diff_type == "mismatched"] == [HOT] * 5
     assert len(rows) == 5
+
+
+def test_hot_one_sided_key_is_listed_by_many_tasks(spark):
+    a = spark.range(60_000).select(F.when(F.col("id") % 2 == 0, F.lit(-1)).otherwise(F.col("id")).alias("k"),
+                                   F.lit("x").alias("v"))
+    b = spark.range(60_000).where(F.col("id") % 2 == 1).select(F.col("id").alias("k"), F.lit("x").alias("v"))
+    listing = records.record_diff(a, b, ["k"])
+    per_task = listing.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    assert sum(r["count"] for r in per_task) == 30_000
+    assert len([r for r in per_task if r["count"] > 0]) > 1
