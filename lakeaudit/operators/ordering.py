@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeaudit.session import checkpoint_root
+
 
 def number_rows(df: DataFrame, order_by: list[Column | str], name: str = "row_no") -> DataFrame:
     """Add ``name`` = 1, 2, ... following ``order_by`` across the whole frame.
@@ -15,6 +17,7 @@ def number_rows(df: DataFrame, order_by: list[Column | str], name: str = "row_no
     partition, so it is small and broadcast. No task ever sees more than
     its own partition.
     """
+    checkpoint_root(df.sparkSession)
     ordered = df.orderBy(*order_by).checkpoint(eager=True)
     tagged = (ordered.withColumn("__pid", F.spark_partition_id())
               .withColumn("__mid", F.monotonically_increasing_id()))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,15 +54,20 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write their tables, reports and streaming checkpoints below it so
-    that every executor sees them and a lost executor can be replaced.
+    that every executor sees them and a lost executor can be replaced. Only
+    a local session, whose executors share the machine, gets a temporary
+    folder where none is set; on a cluster that is an error.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; point it at a folder that all "
-            "executors share before running jobs that write tables")
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; point it at a folder that all "
+                "executors share before running jobs that write tables")
+        root = tempfile.mkdtemp(prefix="run-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -67,9 +67,13 @@ def read_table(spark: SparkSession, name: str, env: str | None = None,
 
 
 class Lake:
-    """The tables of one lake root, read lazily by name."""
+    """The tables of one lake root, read lazily by name.
+
+    A lake's timestamps are UTC, so the session's time zone is set to it.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.root = root.rstrip("/")
 
