@@ -18,7 +18,7 @@ WORD = r"[\x21-\x7E¡-⹿]{1,40}|[^\s\x00-\x20 -⹿]"
 
 
 def with_fingerprint(df: DataFrame, text: str, name: str, gram: int = 5, window: int = 16) -> DataFrame:
-    """Add column ``name``: the fingerprint of ``text`` as an array of (position, hash).
+    """Add column ``name``: the fingerprint of ``text``, a struct of the arrays positions and hashes.
 
     Every run of ``gram`` words gets a hash; in every window of ``window``
     successive hashes the smallest is selected, the rightmost of equal ones.
@@ -52,11 +52,11 @@ def with_fingerprint(df: DataFrame, text: str, name: str, gram: int = 5, window:
         CASE WHEN size(__grams) = 0 THEN array()
              WHEN size(__grams) < {window} THEN array(array_min(__least))
              ELSE array_distinct(__least) END"""))
-    return df.withColumn(name, F.expr(f"""
-        transform(__least, m -> named_struct(
-            'position', {LAST_POSITION} - (m & {LAST_POSITION}),
-            'hash', __grams[cast({LAST_POSITION} - (m & {LAST_POSITION}) AS int)]))
-        """)).drop("__grams", "__least")
+    positions = F.transform("__least", lambda m: (LAST_POSITION - m.bitwiseAND(LAST_POSITION)).cast("int"))
+    df = df.withColumn("__positions", positions)
+    hashes = F.transform("__positions", lambda p: F.get("__grams", p))
+    return df.withColumn(name, F.struct(F.col("__positions").alias("positions"), hashes.alias("hashes"))).drop(
+        "__grams", "__least", "__positions")
 
 
 def likeness(a: str, b: str) -> Column:
@@ -65,11 +65,12 @@ def likeness(a: str, b: str) -> Column:
     Twice the common hashes over all hashes of both. Two empty fingerprints
     are alike (1); an empty and another one are not (0).
     """
-    a, b = (F.array_distinct(F.col(f"{x}.hash")) for x in (a, b))
+    a, b = (F.array_distinct(F.col(f"{x}.hashes")) for x in (a, b))
     total = F.size(a) + F.size(b)
     return F.when(total == 0, 1.0).otherwise(2.0 * F.size(F.array_intersect(a, b)) / total)
 
 
 def as_text(fingerprint: str) -> Column:
     """A fingerprint as text: ``position:hash`` in hexadecimal, space-separated."""
-    return F.array_join(F.transform(fingerprint, lambda x: F.concat_ws(":", x["position"], F.hex(x["hash"]))), " ")
+    return F.array_join(F.zip_with(f"{fingerprint}.positions", f"{fingerprint}.hashes",
+                                   lambda p, h: F.concat_ws(":", p, F.hex(h))), " ")
