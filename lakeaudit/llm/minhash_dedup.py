@@ -73,11 +73,12 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
                 bands = (bands ^ (bands >> np.uint64(29))) * WEIGHTS[:, 0]
                 rows.append((key, len(shingles), hashlib.md5(shingles.tobytes()).digest(), bands.view(np.int64),
                              (least >> np.uint64(48)).astype(np.uint8).tobytes()))
-            frame = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "content", "bands", "signature"])
-            yield frame.astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "content", "bands", "signature"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInPandas(
-        sign, "doc_id bigint, n_shingles bigint, content binary, bands array<bigint>, signature binary")
+    # pandas would turn whole numbers with a null among them into floats.
+    signed = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
+        sign, "doc_id string, n_shingles bigint, content binary, bands array<bigint>, signature binary")
+    return signed.withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
 def least_matches(similarity: float, missed: float) -> list[int]:

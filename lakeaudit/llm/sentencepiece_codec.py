@@ -9,9 +9,8 @@ from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer, models, normalizers
 
@@ -89,48 +88,31 @@ def _loaded(model: bytes) -> tuple[Codec, SentencePieceProcessor]:
     return Codec(model), SentencePieceProcessor(model_proto=model)
 
 
-def _portions(texts: list[str], characters: int = 1_000_000) -> Iterator[list[str]]:
-    """``texts`` in portions of about so many characters, to bound what is in work at once."""
-    portion, size = [], 0
-    for text in texts:
-        portion.append(text)
-        size += len(text)
-        if size >= characters:
-            yield portion
-            portion, size = [], 0
-    if portion:
-        yield portion
+def encode_documents(docs: DataFrame, model: bytes, checked: int = 2, rows: int = 256) -> DataFrame:
+    """``(doc_id, ids, n_tokens, exact)`` for every row of ``docs`` (doc_id, text).
 
+    ``ids`` are the model's piece ids for the whole text, and ``exact`` tells
+    whether decoding them gives the very same text. A null text has null in
+    all three, an empty one no ids. Repeated rows are encoded each.
 
-def encoded(text: str, model: bytes, checked: int = 2) -> Column:
-    """``struct<ids array<int>, decoded string>`` for the whole of each text.
-
-    ``ids`` are the model's piece ids, and ``decoded`` is the text made from
-    them again. A null text gives null, an empty one no ids. The first
-    ``checked`` texts of every batch are also encoded by SentencePiece itself,
-    and the task fails if an id differs.
+    Texts are encoded and handed back ``rows`` at a time, which bounds the
+    memory in use. The first ``checked`` texts of every batch are also encoded
+    by SentencePiece itself, and the task fails if an id differs.
     """
-    @F.pandas_udf("ids array<int>, decoded string")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, original = _loaded(model)
         for batch in batches:
-            texts = batch.dropna()
-            ids = list(chain.from_iterable(map(codec.encode, _portions(texts.tolist()))))
-            for text, own in zip(texts.head(checked), ids):
-                if original.encode(text) != own.tolist():
+            for text in batch.column("text").slice(0, checked).drop_null().to_pylist():
+                if original.encode(text) != codec.encode([text])[0].tolist():
                     raise ValueError(f"the rebuilt tokenizer differs from SentencePiece on {text[:80]!r}")
-            yield pd.DataFrame({"ids": pd.Series(ids, texts.index, dtype=object),
-                                "decoded": pd.Series(map(codec.decode, ids), texts.index, dtype=object)}).reindex(batch.index)
-
-    return F.when(F.col(text).isNotNull(), encode(text))
-
-
-def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
-    """``(doc_id, ids, n_tokens, exact)`` for every row of ``docs``.
-
-    ``exact`` tells whether decoding the ids gives the very same text. A null
-    text has null in all three; repeated rows are encoded each.
-    """
-    rows = docs.select("doc_id", "text", encoded("text", model).alias("e"))
-    return rows.select("doc_id", F.col("e.ids").alias("ids"), F.when(F.col("text").isNotNull(), F.size("e.ids")).alias("n_tokens"),
-                       (F.col("e.decoded") == F.col("text")).alias("exact"))
+            for part in (batch.slice(start, rows) for start in range(0, len(batch), rows)):
+                texts = part.column("text").to_pylist()
+                found = codec.encode([t or "" for t in texts])
+                known = [None if t is None else (ids, len(ids), codec.decode(ids) == t) for t, ids in zip(texts, found)]
+                ids, sizes, exact = zip(*[k or (None, None, None) for k in known])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(sizes, pa.int32()),
+                     pa.array(exact, pa.bool_())], names=["doc_id", "ids", "n_tokens", "exact"])
+
+    kind = dict(docs.dtypes)["doc_id"]
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>, n_tokens int, exact boolean")
