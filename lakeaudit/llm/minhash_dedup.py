@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from lakeaudit.llm.components import components
 from lakeaudit.llm.tables import saved
 
-# 32 bands of 6 hashes find a pair of similarity 0.8 with all but 6 in 100,000
-# chances, one of 0.85 with all but 3 in 10,000,000.
-BANDS, BAND_ROWS = 32, 6
+# A pair of similarity 0.8 shares none of 40 bands of 8 hashes in 6 of 10,000
+# cases, one of 0.85 in 3 of 1,000,000.
+BANDS, BAND_ROWS = 40, 8
 HASHES = BANDS * BAND_ROWS
 BATCH = 32
+# One bit of each of the first hashes, compared before anything else.
+SKETCH_BITS = 256
 
 _RANDOM = np.random.default_rng(0)
 FACTORS = _RANDOM.integers(1, 1 << 63, HASHES, dtype=np.uint64) | np.uint64(1)
@@ -54,11 +56,11 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """``(doc_id, n_shingles, content, bands, signature)`` for every document.
+    """``(doc_id, n_shingles, content, bands, sketch, signature)`` for every document.
 
     ``content`` is a digest of the whole shingle set, null for an empty one;
     ``bands`` are the keys under which candidates meet; ``signature`` has one
-    byte of each minimum.
+    byte of each minimum, ``sketch`` one bit of the first ones.
     """
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -66,42 +68,40 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
             for key, text in zip(batch["doc_id"], batch["text"]):
                 shingles = shingle_set(text, words)
                 if not len(shingles):
-                    rows.append((key, 0, None, [], b""))
+                    rows.append((key, 0, None, [], [], b""))
                     continue
                 least = _minima(shingles)
                 bands = (least.reshape(BANDS, BAND_ROWS) * WEIGHTS).sum(1)
                 bands = (bands ^ (bands >> np.uint64(29))) * WEIGHTS[:, 0]
-                rows.append((key, len(shingles), hashlib.md5(shingles.tobytes()).digest(), bands.view(np.int64),
+                sketch = np.packbits((least[:SKETCH_BITS] >> np.uint64(40)).astype(np.uint8) & 1).view(np.int64)
+                rows.append((key, len(shingles), hashlib.md5(shingles.tobytes()).digest(), bands.view(np.int64), sketch,
                              (least >> np.uint64(48)).astype(np.uint8).tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "content", "bands", "signature"])
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "content", "bands", "sketch", "signature"])
 
     # pandas would turn whole numbers with a null among them into floats.
     signed = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
-        sign, "doc_id string, n_shingles bigint, content binary, bands array<bigint>, signature binary")
+        sign, "doc_id string, n_shingles bigint, content binary, bands array<bigint>, sketch array<bigint>, signature binary")
     return signed.withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
-def least_matches(similarity: float, missed: float) -> list[int]:
-    """Per signature batch, the matches a pair needs so far to stay in play.
+def least_matches(agree: float, seen: int, missed: float) -> int:
+    """The matches that a pair needs among ``seen`` hash values to stay in play.
 
-    With a uniform prior, the chance that two signature bytes agree has a
-    beta posterior after each batch. A pair is given up when that posterior
-    leaves less than ``missed`` for ``similarity`` or more. A byte also
-    agrees by accident once in 256 times.
+    ``agree`` is the chance of a match for a pair just similar enough. With a
+    uniform prior, the pair's own chance has a beta posterior. The pair is
+    given up when that leaves less than ``missed`` for ``agree`` or more.
     """
-    agree = similarity + (1 - similarity) / 256
-    needed = []
-    for seen in range(BATCH, HASHES + 1, BATCH):
-        total, matches = 0.0, -1
-        while total < missed:
-            matches += 1
-            total += math.comb(seen + 1, matches) * agree ** matches * (1 - agree) ** (seen + 1 - matches)
-        needed.append(matches)
-    return needed
+    total, matches = 0.0, -1
+    while total < missed:
+        matches += 1
+        total += math.comb(seen + 1, matches) * agree ** matches * (1 - agree) ** (seen + 1 - matches)
+    return matches
 
 
 def _plausible(a: str, b: str, similarity: float, missed: float) -> Column:
-    needed = least_matches(similarity, missed)
+    # Bytes also agree by accident, once in 256 times.
+    agree = similarity + (1 - similarity) / 256
+    needed = [least_matches(agree, seen, missed) for seen in range(BATCH, HASHES + 1, BATCH)]
 
     @F.pandas_udf("boolean")
     def plausible(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -166,7 +166,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, missed:
     classes = signed.where("content IS NOT NULL AND doc_id IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("id"))
     classes = saved(classes, "classes")
     heads = signed.withColumnRenamed("doc_id", "id").join(classes, ["content", "id"]).select(
-        "id", "n_shingles", "bands", "signature").dropDuplicates(["id"])
+        "id", "bands", "sketch", "signature").dropDuplicates(["id"])
     heads = saved(heads, "heads")
 
     banded = heads.select("id", F.explode("bands").alias("band"))
@@ -185,15 +185,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, missed:
 
     pairs = members.where("id <> first").select(F.greatest("id", "first").alias("a"), F.least("id", "first").alias("b"))
     links = _links(pairs, heads, sets, percent, missed)
-    joined = members.join(components(links), "id", "left").select(
-        "band", "id", F.coalesce("component", "id").alias("part"))
-    joined = saved(joined, "joined")
+    joined = saved(members.join(components(links), "id", "left").join(heads.select("id", "sketch"), "id").select(
+        "band", "id", F.coalesce("component", "id").alias("part"), "sketch"), "joined")
     parts = joined.groupBy("band", "part").count().groupBy("band").agg(
         F.max(F.struct("count", "part"))["part"].alias("largest"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
     split = joined.join(parts.select("band", "largest"), "band")
-    few = split.where("part <> largest").select("band", F.col("id").alias("x"), F.col("part").alias("x_part"))
-    pairs = few.join(split, "band").where("x_part <> part AND (part = largest OR x < id)").select(
-        F.greatest("id", "x").alias("a"), F.least("id", "x").alias("b"))
+    few = split.where("part <> largest").select("band", *[F.col(c).alias(f"x_{c}") for c in ("id", "part", "sketch")])
+    # Pairs whose sketches differ too much never leave the join.
+    differ = " + ".join(f"bit_count(sketch[{i}] ^ x_sketch[{i}])" for i in range(SKETCH_BITS // 64))
+    most = SKETCH_BITS - least_matches((1 + percent / 100) / 2, SKETCH_BITS, missed)
+    pairs = few.join(split, "band").where(f"x_part <> part AND (part = largest OR x_id < id) AND {differ} <= {most}").select(
+        F.greatest("id", "x_id").alias("a"), F.least("id", "x_id").alias("b"))
     links = links.union(_links(pairs, heads, sets, percent, missed))
 
     low = components(links).withColumnRenamed("id", "head")
