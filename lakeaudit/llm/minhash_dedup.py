@@ -207,5 +207,5 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, missed:
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` but for those that another document stands for."""
-    found = near_duplicates(docs, words, percent).where("NOT kept").select(F.col("doc_id").alias("__id")).distinct()
-    return docs.join(found, F.col("doc_id") == F.col("__id"), "left_anti")
+    found = near_duplicates(docs, words, percent).where("NOT kept").select("doc_id").distinct()
+    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)

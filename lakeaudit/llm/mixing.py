@@ -145,9 +145,9 @@ def mix_sources(docs: DataFrame, weights: list[int], share: float, most: int = 2
 def mixed_documents(docs: DataFrame, weights: list[int], share: float, most: int = 2, seed: int = 0) -> DataFrame:
     """The rows of ``docs`` that :func:`mix_sources` takes, repeated by their copies."""
     plan = mix_sources(docs, weights, share, most, seed).where("copies > 0").distinct().select(
-        F.col("doc_id").alias("__id"), F.col("source").alias("__source"), F.col("size").alias("__size"),
-        F.sequence(F.lit(1), "copies").alias("__copies"))
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")
-    rows = docs.join(plan, F.col("doc_id").eqNullSafe(F.col("__id")) & F.col("source").eqNullSafe(F.col("__source"))
-                     & (size == F.col("__size")))
-    return rows.withColumn("__copy", F.explode("__copies")).select(*docs.columns)
+        "doc_id", "source", "size", F.sequence(F.lit(1), "copies").alias("copies"))
+    size = F.coalesce(F.regexp_count(docs["text"], F.lit(WORD)), F.lit(0)).cast("bigint")
+    rows = docs.join(plan, docs["doc_id"].eqNullSafe(plan["doc_id"]) & docs["source"].eqNullSafe(plan["source"])
+                     & (size == plan["size"]))
+    copy = F.explode(plan["copies"]).alias("__copy_number")
+    return rows.select(*[docs[c] for c in docs.columns], copy).drop("__copy_number")

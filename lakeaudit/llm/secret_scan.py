@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,7 +58,7 @@ def train_randomness(strings: DataFrame) -> list[float]:
 
     ``strings`` has ``string`` and ``random`` (true for keys, false for
     ordinary identifiers and words). Each class has a first-order Markov
-    model with one added count for each pair. Entry ``a * SYMBOLS + b`` is
+    model. Rare characters lean on how often the next one occurs overall. Entry ``a * SYMBOLS + b`` is
     the log of how much likelier ``b`` follows ``a`` in a random string.
     """
     symbols = strings.where("random IS NOT NULL AND char_length(string) > 1").select(
@@ -67,10 +66,13 @@ def train_randomness(strings: DataFrame) -> list[float]:
     pairs = symbols.select("random", F.explode(F.expr(
         f"transform(sequence(0, size(s) - 2), i -> s[i] * {SYMBOLS} + s[i + 1])")).alias("pair"))
     counts = {(r["random"], r["pair"]): r["count"] for r in pairs.groupBy("random", "pair").count().collect()}
-    after = {(kind, a): sum(counts.get((kind, a * SYMBOLS + b), 0) + 1 for b in range(SYMBOLS))
-             for kind in (True, False) for a in range(SYMBOLS)}
-    return [math.log((counts.get((True, p), 0) + 1) / after[True, p // SYMBOLS])
-            - math.log((counts.get((False, p), 0) + 1) / after[False, p // SYMBOLS]) for p in range(SYMBOLS ** 2)]
+
+    def model(random: bool) -> np.ndarray:
+        seen = np.array([counts.get((random, p), 0) for p in range(SYMBOLS ** 2)], float).reshape(SYMBOLS, SYMBOLS)
+        overall = (seen.sum(0) + 1) / (seen.sum() + SYMBOLS)
+        return (seen + 10 * overall) / (seen.sum(1, keepdims=True) + 10)
+
+    return np.log(model(True) / model(False)).ravel().tolist()
 
 
 def labelled_strings(docs: DataFrame, sample: int = 2000) -> DataFrame:
