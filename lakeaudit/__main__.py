@@ -37,8 +37,8 @@ def _table(spark: SparkSession, name: str) -> DataFrame:
 
 
 def _show(df: DataFrame, title: str) -> None:
-    print(f"\n{title}")
-    df.show(n=1000, truncate=False)
+    print(f"\n{title} (a preview of 50 rows at most)")
+    df.show(n=50, truncate=False)
 
 
 def _compare(spark: SparkSession, args) -> None:

@@ -81,12 +81,16 @@ def transitions(audit: DataFrame) -> DataFrame:
 
 
 def time_to_promotion(audit: DataFrame, label: str = "preprod") -> DataFrame:
-    """First preprod-only sighting and the first ``in both`` after it, per table."""
+    """First preprod-only sighting and the first ``in both`` after it, per table.
+
+    Tables seen in both before that sighting never waited and are left out.
+    """
     first = audit.where(F.col("status") == only_in(label)).groupBy(*TABLE).agg(
         F.min("run_time").alias("first_preprod"))
     both = audit.where(F.col("status") == IN_BOTH).select(*TABLE, F.col("run_time").alias("__t"))
-    j = both.join(first, TABLE).where(F.col("__t") > F.col("first_preprod"))
-    promo = j.groupBy(*TABLE, "first_preprod").agg(F.min("__t").alias("promoted"))
+    # Only a table whose first sighting in both comes later has waited.
+    promo = both.groupBy(*TABLE).agg(F.min("__t").alias("promoted")).join(first, TABLE).where(
+        F.col("promoted") > F.col("first_preprod"))
     days = (F.unix_micros("promoted") - F.unix_micros("first_preprod")) / 86_400_000_000
     return promo.select(*TABLE, "first_preprod", "promoted", days.alias("days"))
 

@@ -9,6 +9,7 @@ whole in one task.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -162,10 +163,18 @@ def group_reconciliation(a: DataFrame, b: DataFrame, key: str = "customer_key",
     return out.where((F.col("orders_a") != F.col("orders_b")) | (F.col("amount_a") != F.col("amount_b")))
 
 
-def orphans(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Fact rows whose non-NULL ``key`` matches no dimension row (repeats kept)."""
+def orphans(facts: DataFrame, dimension: DataFrame, key: str, salt_by: list[str], salts: int = 32) -> DataFrame:
+    """Fact rows whose non-NULL ``key`` matches no dimension row (repeats kept).
+
+    The missing keys are found on distinct keys. Only then are rows looked
+    up, on the key and a salt taken from the row, so that the rows of one
+    frequent key are spread over ``salts`` places.
+    """
     keys = dimension.select(key).where(F.col(key).isNotNull()).distinct()
-    return facts.where(F.col(key).isNotNull()).join(keys, key, "left_anti")
+    missing = facts.select(key).where(F.col(key).isNotNull()).distinct().join(keys, key, "left_anti")
+    salted = missing.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    rows = facts.withColumn("__salt", F.pmod(F.xxhash64(*salt_by), F.lit(salts)).cast("int"))
+    return rows.join(salted, [key, "__salt"], "left_semi").drop("__salt").select(*facts.columns)
 
 
 def _distinct_input(col: Column, dt: T.DataType) -> Column:
@@ -175,47 +184,28 @@ def _distinct_input(col: Column, dt: T.DataType) -> Column:
     return comparable(col, dt)
 
 
-def approx_cardinality(tables: Mapping[str, DataFrame], rsd: float = 0.01,
-                       exact_below: int = 1000) -> DataFrame:
+def approx_cardinality(tables: Mapping[str, DataFrame], log_entries: int = 14) -> DataFrame:
     """Estimated distinct non-NULL values of every column, with the exact row count.
 
-    Each row is unpivoted into one (column, 64-bit hash of the value) cell
-    per column, and one HyperLogLog++ sketch per column is built by a
-    grouped, mergeable aggregate (one wide aggregate holding a sketch per
-    column is many times slower). Columns estimated below ``exact_below``
-    are counted exactly in a second pass, which is cheap precisely because
-    they have few values; so small counts are exact. Arrays and structs
-    count as whole values. Only the per-column numbers reach the driver.
+    Each row becomes one (column, 64-bit hash of the value) cell per column,
+    and a grouped, mergeable aggregate builds one theta sketch per column. A
+    sketch keeps up to 2 ** ``log_entries`` hashes: fewer distinct values are
+    counted exactly, more within about one percent. Arrays and structs count
+    as whole values.
     """
     parts = []
     for side, df in tables.items():
-        types = {f.name: f.dataType for f in df.schema.fields}
-        cols = df.columns
-        values = {c: _distinct_input(F.col(c), types[c]) for c in cols}
+        values = [_distinct_input(F.col(f.name), f.dataType) for f in df.schema.fields]
         cells = df.select(F.explode(F.array(*[
-            F.struct(F.lit(i).alias("i"), F.when(F.col(c).isNotNull(), F.xxhash64(values[c])).alias("h"))
-            for i, c in enumerate(cols)])).alias("e"))
-        stats = cells.groupBy(F.col("e.i").alias("i")).agg(
-            F.approx_count_distinct("e.h", rsd).alias("n"), F.count(F.lit(1)).alias("rows")).collect()
-        est = {cols[r["i"]]: r["n"] for r in stats}
-        rows = stats[0]["rows"] if stats else 0
-        small = [c for c in cols if est.get(c, 0) < exact_below]
-        exact: dict[str, int] = {}
-        if small:
-            vtypes = dict(zip(small, [f.dataType for f in df.select(*[values[c] for c in small]).schema.fields]))
-
-            def only(c: str) -> Column:
-                return F.struct(*[(values[x] if x == c else F.lit(None).cast(vtypes[x])).alias(x) for x in small])
-
-            wide = df.select(F.explode(F.array(*[
-                F.struct(F.lit(i).alias("i"), F.when(F.col(c).isNotNull(), only(c)).alias("v"))
-                for i, c in enumerate(small)])).alias("e")).where(F.col("e.v").isNotNull())
-            counted = wide.select("e.i", "e.v").distinct().groupBy("i").agg(F.count(F.lit(1)).alias("n"))
-            exact = {small[r["i"]]: r["n"] for r in counted.collect()}
-        for c in cols:
-            parts.append((side, c, rows, exact.get(c, 0) if c in small else est[c]))
-    spark = next(iter(tables.values())).sparkSession
-    return spark.createDataFrame(parts, "side string, column_name string, rows bigint, approx_distinct bigint")
+            F.struct(F.lit(c).alias("column_name"), F.when(F.col(c).isNotNull(), F.xxhash64(v)).alias("h"))
+            for c, v in zip(df.columns, values)])).alias("e"))
+        counts = cells.groupBy("e.column_name").agg(
+            F.count(F.lit(1)).alias("rows"), F.theta_sketch_estimate(F.theta_sketch_agg("e.h", log_entries)).alias("n"))
+        names = df.sparkSession.createDataFrame([(c,) for c in df.columns], "column_name string")
+        parts.append(names.join(counts, "column_name", "left").select(
+            F.lit(side).alias("side"), "column_name", F.coalesce("rows", F.lit(0)).alias("rows"),
+            F.coalesce("n", F.lit(0)).cast("bigint").alias("approx_distinct")))
+    return reduce(DataFrame.union, parts)
 
 
 def amount_quantiles(tables: Mapping[str, DataFrame], group: str = "currency",

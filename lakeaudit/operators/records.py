@@ -83,19 +83,21 @@ def expand_counts(df: DataFrame, count_col: str, spread_by: list[str] | None = N
 class _Diff:
     """The per-key counts of one comparison."""
 
-    def __init__(self, a: DataFrame, b: DataFrame, keys: list[str] | str, compare: str):
+    def __init__(self, a: DataFrame, b: DataFrame, keys: list[str] | str, compare: str | None):
         self.keys = [keys] if isinstance(keys, str) else list(keys)
         _check_keys(a, b, self.keys)
         self.key_types = {f.name: f.dataType for f in a.schema.fields}
-        sig = row_signatures(a, b, compare)
-        self.always_differ = sig.always_differ
-        self.va = _versions(a, self.keys, sig.a, "a")
+        # Without a comparison only the keys are read, and every pair counts as differing.
+        sig = row_signatures(a, b, compare) if compare else None
+        self.always_differ = sig is None or sig.always_differ
+        row_a, row_b = (sig.a, sig.b) if sig else (None, None)
+        self.va = _versions(a, self.keys, row_a, "a")
         if a is b:
             # Comparing a table with itself: B's versions are A's, renamed, so
             # Spark computes and shuffles them once and reuses the exchange.
             self.vb = self.va.select(*[F.col(c).alias("__b" + c[3:]) for c in self.va.columns])
         else:
-            self.vb = _versions(b, self.keys, sig.b, "b")
+            self.vb = _versions(b, self.keys, row_b, "b")
 
     def per_key(self) -> DataFrame:
         """(key columns, only_in_a, only_in_b, mismatched, and the paired
@@ -170,12 +172,12 @@ class _Diff:
 
 def records_only_in_a(a: DataFrame, b: DataFrame, keys: list[str] | str) -> DataFrame:
     """Keys of A rows with no B row of equal key (NULL keys included)."""
-    return _Diff(a, b, keys, "row").listing(("only_in_a",)).drop("diff_type")
+    return _Diff(a, b, keys, None).listing(("only_in_a",)).drop("diff_type")
 
 
 def records_only_in_b(a: DataFrame, b: DataFrame, keys: list[str] | str) -> DataFrame:
     """Keys of B rows with no A row of equal key, reported with B's key."""
-    return _Diff(a, b, keys, "row").listing(("only_in_b",)).drop("diff_type")
+    return _Diff(a, b, keys, None).listing(("only_in_b",)).drop("diff_type")
 
 
 def records_mismatched(a: DataFrame, b: DataFrame, keys: list[str] | str,

@@ -53,6 +53,6 @@ def compare_environments(lake_tables: DataFrame, audit: AppendOnlyTable, report_
     """
     diff = environment_diff(lake_tables, labels)
     append_environment_audit(audit, diff, run_time)
-    written = audit.spark.read.schema(AUDIT_SCHEMA).parquet(audit.batch_path(run_id_for(run_time)))
+    written = audit.read(run_id_for(run_time))
     export_inventory_diff(written, report_path, labels)
     return written

@@ -2,29 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeaudit.operators import records, schemas
 from lakeaudit.operators.inventory import IN_BOTH, inventory_diff
-from lakeaudit.plans.compare import default_key
-
-REPORT_SCHEMA = ("dataset string, table_name string, key_column string, status string, rows_a bigint, "
-                 "rows_b bigint, only_in_a bigint, only_in_b bigint, mismatched bigint")
-
-
-@dataclass
-class TablePair:
-    """One table present in both environments, with its data when readable."""
-
-    dataset: str | None
-    table_name: str
-    a: DataFrame | None
-    b: DataFrame | None
-    key: str | None = None
 
+TABLE = ["dataset", "table_name"]
 
 def listed_pairs(tables_a: DataFrame, tables_b: DataFrame, columns_a: DataFrame,
                  columns_b: DataFrame) -> DataFrame:
@@ -35,31 +19,30 @@ def listed_pairs(tables_a: DataFrame, tables_b: DataFrame, columns_a: DataFrame,
                      ["dataset", "table_name"], "left")
 
 
-def compare_pairs(spark: SparkSession, pairs: list[TablePair]) -> DataFrame:
-    """Row counts and record-difference counts of every pair, in one plan.
+def compare_stored_rows(rows: DataFrame, pairs: DataFrame, env_a: str, env_b: str) -> DataFrame:
+    """Row counts and record-difference counts of every table pair, in one aggregation.
 
-    Each pair is compared on its key (given, or detected from the stored
-    schemas); the per-pair aggregates are unioned, so a single action runs
-    every comparison, each with its own shuffles.
+    ``rows`` has the stored rows of all tables as JSON objects (env, dataset,
+    table_name, record), ``pairs`` the tables to compare with their key
+    column. Equal records are counted together first, so neither a large
+    table nor a frequent key is gathered in one task. A row without a key
+    value is only on its own side. Without a key column only the rows are
+    counted.
     """
-    parts = []
-    for p in pairs:
-        key = p.key or default_key(p.a, p.b)
-        label = [F.lit(p.dataset).cast("string").alias("dataset"), F.lit(p.table_name).alias("table_name"),
-                 F.lit(key).cast("string").alias("key_column")]
-        rows = (p.a.agg(F.count(F.lit(1)).alias("rows_a")).withColumn("__one", F.lit(1))
-                .join(p.b.agg(F.count(F.lit(1)).alias("rows_b")).withColumn("__one", F.lit(1)), "__one"))
-        if key is None:
-            parts.append(rows.select(*label, F.lit("no_key").alias("status"), "rows_a", "rows_b",
-                                     *[F.lit(None).cast("bigint").alias(t) for t in records.DIFF_TYPES]))
-            continue
-        counts = records.record_diff_counts(p.a, p.b, [key]).groupBy().pivot(
-            "diff_type", list(records.DIFF_TYPES)).agg(F.sum("n")).withColumn("__one", F.lit(1))
-        parts.append(rows.join(counts, "__one").select(*label, F.lit("compared").alias("status"), "rows_a",
-                                                       "rows_b", *records.DIFF_TYPES))
-    if not parts:
-        return spark.createDataFrame([], REPORT_SCHEMA)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select(*[F.col(c.split()[0]) for c in REPORT_SCHEMA.split(", ")])
+    path = F.concat(F.lit("$['"), "key_column", F.lit("']"))
+    keyed = rows.where(F.col("env").isin(env_a, env_b)).join(pairs, TABLE).withColumn(
+        "key", F.call_function("get_json_object", "record", path))
+    versions = keyed.groupBy(*TABLE, "key", "record").agg(
+        F.count_if(F.col("env") == env_a).alias("a"), F.count_if(F.col("env") == env_b).alias("b"))
+    keys = versions.groupBy(*TABLE, "key").agg(
+        F.sum("a").alias("a"), F.sum("b").alias("b"), F.sum(F.col("a") * F.col("b")).alias("equal"))
+    paired = F.col("key").isNotNull() & (F.col("a") > 0) & (F.col("b") > 0)
+    counts = keys.groupBy(*TABLE).agg(
+        F.sum("a").alias("rows_a"), F.sum("b").alias("rows_b"),
+        F.sum(F.when(~paired, F.col("a"))).alias("only_in_a"), F.sum(F.when(~paired, F.col("b"))).alias("only_in_b"),
+        F.sum(F.when(paired, F.col("a") * F.col("b") - F.col("equal"))).alias("mismatched"))
+    has_key = F.col("key_column").isNotNull()
+    return pairs.join(counts, TABLE, "left").select(
+        *TABLE, "key_column", F.when(has_key, "compared").otherwise("no_key").alias("status"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in ("rows_a", "rows_b")],
+        *[F.when(has_key, F.coalesce(c, F.lit(0))).alias(c) for c in records.DIFF_TYPES])

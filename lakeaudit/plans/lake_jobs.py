@@ -26,8 +26,7 @@ from lakeaudit.operators import descriptions as d
 from lakeaudit.operators import envaudit, inventory, joblog, profiling, records, schemas
 from lakeaudit.operators.suggestions import suggest_descriptions
 from lakeaudit.plans import compare, environments, sync
-from lakeaudit.plans.lake_compare import TablePair, compare_pairs, listed_pairs
-from lakeaudit.plans.schedule import next_slot, run_daily
+from lakeaudit.plans.lake_compare import compare_stored_rows, listed_pairs
 from lakeaudit.session import new_work_dir
 from lakeaudit.sources import catalog as cat
 from lakeaudit.sources.lake import Lake, read_table as _read_table
@@ -263,7 +262,7 @@ def referential_orphans(spark: SparkSession, root: str) -> DataFrame:
     lake = _lake(spark, root)
     parts = []
     for env in LABELS:
-        o = profiling.orphans(lake.table(f"{env}_orders"), lake.table(f"{env}_customers"), "customer_key")
+        o = profiling.orphans(lake.table(f"{env}_orders"), lake.table(f"{env}_customers"), "customer_key", ["order_key"])
         parts.append(o.select(F.lit(env).alias("env"), "order_key", "customer_key"))
     return parts[0].unionByName(parts[1])
 
@@ -323,11 +322,23 @@ def _run_sync(spark: SparkSession, root: str, job: str,
                                   sync.CatalogSnapshotWriter(f"{work}/catalog"), work, RUN_TIME, job_log)
 
 
+def _planned_sync(spark: SparkSession, root: str) -> sync.SyncRun:
+    """What the sync would do and leave behind, without writing a catalog."""
+    dic, tables, columns = _sync_inputs(spark, root)
+    outcomes = d.mark_write_failures(d.plan_distinct(d.dictionary_entries(dic), tables, columns))
+    return sync.SyncRun(sync.run_id_for(RUN_TIME), RUN_TIME, outcomes, d.merge_descriptions(columns, outcomes))
+
+
 def description_sync(spark: SparkSession, root: str) -> DataFrame:
-    """The whole prod sync: resolve, detect, write, log; one row per entry."""
+    """The whole prod sync: resolve, detect, write, log; one row per entry.
+
+    The run's totals are stored beside its job log.
+    """
     work = new_work_dir(spark, "description_sync_log")
     log = AppendOnlyTable(spark, f"{work}/sync_log", sync.JOB_LOG_SCHEMA)
-    return _run_sync(spark, root, "description_sync", log).outcomes.select(*sync.OUTCOME_COLUMNS)
+    run = _run_sync(spark, root, "description_sync", log)
+    run.totals().write.parquet(f"{work}/totals")
+    return run.outcomes.select(*sync.OUTCOME_COLUMNS)
 
 
 def description_sync_restart(spark: SparkSession, root: str) -> DataFrame:
@@ -365,12 +376,12 @@ def description_sync_convergence(spark: SparkSession, root: str) -> DataFrame:
 
 def sync_summary(spark: SparkSession, root: str) -> DataFrame:
     """Status counts per dictionary table of the current sync."""
-    return _run_sync(spark, root, "sync_summary").summary()
+    return _planned_sync(spark, root).summary()
 
 
 def sync_totals(spark: SparkSession, root: str) -> DataFrame:
     """Run totals of the current sync."""
-    return _run_sync(spark, root, "sync_totals").totals()
+    return _planned_sync(spark, root).totals()
 
 
 def dictionary_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -388,10 +399,14 @@ def dictionary_orphans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dictionary_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Dictionary rows that cannot drive a sync, with the rule each breaks;
-    written to a side table and read back."""
+    """Dictionary rows that cannot drive a sync, with the rule each breaks.
+
+    They are written to a side table and read back; valid rows are written
+    unchanged beside it.
+    """
     work = new_work_dir(spark, "dictionary_quarantine")
     checked = d.dictionary_problems(_lake(spark, root).column_dictionary)
+    checked.where(F.col("problem").isNull()).drop("problem").write.parquet(f"{work}/valid")
     checked.where(F.col("problem").isNotNull()).write.parquet(f"{work}/quarantine")
     return spark.read.parquet(f"{work}/quarantine")
 
@@ -399,14 +414,14 @@ def dictionary_quarantine(spark: SparkSession, root: str) -> DataFrame:
 def undocumented_columns(spark: SparkSession, root: str) -> DataFrame:
     """Prod columns still blank after the sync."""
     dic = _lake(spark, root).column_dictionary
-    run = _run_sync(spark, root, "undocumented_columns")
+    run = _planned_sync(spark, root)
     return d.undocumented_columns(run.catalog, dic)
 
 
 def description_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Per dataset, documented columns before and after the sync."""
     dic, tables, columns = _sync_inputs(spark, root)
-    run = _run_sync(spark, root, "description_coverage")
+    run = _planned_sync(spark, root)
     return d.description_coverage(columns, run.catalog)
 
 
@@ -490,7 +505,7 @@ def env_audit_stale_preprod(spark: SparkSession, root: str) -> DataFrame:
 
 def _stream_of(spark: SparkSession, root: str, name: str) -> DataFrame:
     schema = _lake(spark, root).table(name).schema
-    return st.read_table_stream(spark, root, f"{name}.parquet", schema, files_per_trigger=1)
+    return st.read_table_stream(spark, root, name, schema, files_per_trigger=1)
 
 
 def job_log_stream_run_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -563,59 +578,11 @@ def description_suggestion(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lake_wide_record_diff(spark: SparkSession, root: str) -> DataFrame:
-    """Record differences of every table present in both environments.
-
-    Tables listed in both environments are paired with their default key
-    from the column listing; those whose rows are stored in the lake root
-    (as ``preprod_<name>`` and ``prod_<name>``) are compared, each on its
-    key, in one job. Listed tables without stored rows are reported as
-    ``no_data``. The root is listed by Spark; only table names reach the
-    driver.
-    """
+    """Record differences of every table listed in both environments, each on its default key."""
     lake = _lake(spark, root)
     listed = listed_pairs(_tables(lake, PREPROD), _tables(lake, PROD),
                           _columns(lake, PREPROD), _columns(lake, PROD))
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(root)
-             .select(F.regexp_extract("path", r"/(preprod|prod)_([^/]+)\.parquet$", 2).alias("name"),
-                     F.regexp_extract("path", r"/(preprod|prod)_([^/]+)\.parquet$", 1).alias("env"))
-             .where(F.col("name") != ""))
-    stored = files.groupBy("name").agg(F.count_distinct("env").alias("n")).where(F.col("n") == 2)
-    names = sorted(r["name"] for r in stored.collect())
-    pairs = [TablePair(None, n, lake.table(f"{PREPROD}_{n}"), lake.table(f"{PROD}_{n}")) for n in names]
-    compared = compare_pairs(spark, pairs)
-    no_data = listed.join(stored.select(F.col("name").alias("table_name")), "table_name",
-                          "left_anti").select(
-        "dataset", "table_name", "key_column", F.lit("no_data").alias("status"),
-        *[F.lit(None).cast("bigint").alias(c) for c in
-          ("rows_a", "rows_b", "only_in_a", "only_in_b", "mismatched")])
-    return compared.unionByName(no_data)
-
-
-def env_comparison_schedule(spark: SparkSession, root: str) -> DataFrame:
-    """The daily 03:00 UTC run (description sync, then environment
-    comparison) for the slot after the latest catalog listing, under the
-    320-second deadline; one report row per job and metric."""
-    lake = _lake(spark, root)
-    listed_at = lake.lake_tables.agg(F.max("listed_at").alias("t")).first()["t"]
-    slot = next_slot(listed_at or RUN_TIME)
-    work = new_work_dir(spark, "env_comparison_schedule")
-
-    def sync_job(run_time: datetime) -> DataFrame:
-        dic, tables, columns = _sync_inputs(spark, root)
-        log = AppendOnlyTable(spark, f"{work}/sync_log", sync.JOB_LOG_SCHEMA)
-        run = sync.sync_descriptions(spark, dic, tables, columns,
-                                     sync.CatalogSnapshotWriter(f"{work}/catalog"), f"{work}/sync",
-                                     run_time, log)
-        return run.totals().select(F.expr(
-            "stack(5, 'updated', updated, 'skipped', skipped, 'unmatched', unmatched, "
-            "'error', error, 'total_columns', total_columns) AS (metric, value)"))
-
-    def environment_job(run_time: datetime) -> DataFrame:
-        audit = AppendOnlyTable(spark, f"{work}/env_audit", environments.AUDIT_SCHEMA)
-        snapshot = environments.compare_environments(lake.lake_tables, audit, f"{work}/report", run_time, LABELS)
-        return snapshot.groupBy(F.col("status").alias("metric")).agg(F.count(F.lit(1)).alias("value"))
-
-    return run_daily(spark, {"description_sync": sync_job, "environment_comparison": environment_job}, slot)
+    return compare_stored_rows(lake.lake_rows, listed, PREPROD, PROD)
 
 
 def column_type_conflicts(spark: SparkSession, root: str) -> DataFrame:

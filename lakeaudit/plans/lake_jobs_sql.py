@@ -176,7 +176,7 @@ WITH f AS (SELECT dataset, table_name, min(run_time) AS first_preprod FROM env_a
            WHERE status = 'only in preprod' GROUP BY ALL),
 p AS (SELECT f.dataset, f.table_name, f.first_preprod, min(e.run_time) AS promoted
       FROM f JOIN env_audit e ON e.dataset = f.dataset AND e.table_name = f.table_name
-      WHERE e.status = 'in both' AND e.run_time > f.first_preprod GROUP BY ALL)
+      WHERE e.status = 'in both' GROUP BY ALL HAVING min(e.run_time) > f.first_preprod)
 SELECT dataset, table_name, first_preprod, promoted,
        (epoch_us(promoted) - epoch_us(first_preprod)) / 86400000000.0 AS days FROM p"""
 

@@ -20,6 +20,7 @@ Descriptions are written in one of two ways:
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -143,22 +144,20 @@ def sync_descriptions(spark: SparkSession, dictionary: DataFrame, tables: DataFr
 
 
 def sync_until_stable(spark: SparkSession, dictionary: DataFrame, tables: DataFrame,
-                      catalog: DataFrame, work_dir: str, run_time: datetime,
-                      max_rounds: int = 10) -> list[SyncRun]:
+                      catalog: DataFrame, work_dir: str, run_time: datetime) -> list[SyncRun]:
     """Repeat the sync, each round on the catalog the last one left, until a
     round updates nothing. The round counts are read back as one small row."""
     runs = []
     current = catalog
-    for i in range(1, max_rounds + 1):
+    for i in itertools.count(1):
         run = sync_descriptions(spark, dictionary, tables, current,
                                 CatalogSnapshotWriter(f"{work_dir}/round-{i}/catalog"),
                                 f"{work_dir}/round-{i}", run_time)
         runs.append(run)
         updated = run.outcomes_n.where(F.col("status") == "updated").limit(1).count()
         if updated == 0:
-            break
+            return runs
         current = run.catalog
-    return runs
 
 
 def apply_descriptions(plan_n: DataFrame, catalog: DataFrame, writer) -> tuple[DataFrame, DataFrame]:

@@ -1,19 +1,18 @@
 """Append-only tables, catalog tables and text reports.
 
-An :class:`AppendOnlyTable` is a folder of Parquet batches, one sub-folder
-per write (``batch=<id>`` is not used, so no partition column appears).
-Each batch is written by one Spark job whose files only become visible when
-the job commits, so a run that stops early adds nothing; a batch id that
-is already committed is not written again, so a rerun adds its rows exactly
-once. Nothing is ever deleted or overwritten: writers of new outputs use
-Spark's default mode and fail if the target exists.
+An :class:`AppendOnlyTable` is a folder with a sub-folder for each batch,
+and in that one for each attempt to write it. Spark adds the file
+``_SUCCESS`` to an attempt last, once all its data files are in place. Only
+attempts with that file are ever read, so a batch appears as a whole or not
+at all, and a batch that has one is not written again. Nothing is deleted or
+overwritten: writers of new outputs fail if the target exists.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -25,33 +24,29 @@ def _safe_batch_id(batch_id: str) -> str:
 class AppendOnlyTable:
     """A Parquet table that only ever receives whole batches."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def batch_path(self, batch_id: str) -> str:
-        return f"{self.path}/{_safe_batch_id(batch_id)}"
+    def _published(self, batch: str = "*") -> list[str]:
+        """The complete attempt of each batch, the first one if there are several."""
+        jvm = self.spark._jvm
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{batch}/*/_SUCCESS")
+        system = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        attempts: dict[str, str] = {}
+        for status in system.globStatus(pattern) or []:
+            attempt = status.getPath().getParent()
+            name, path = attempt.getParent().getName(), attempt.toString()
+            attempts[name] = min(path, attempts.get(name, path))
+        return sorted(attempts.values())
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.schema(self.schema).parquet(self.path).schema
-            return True
-        except AnalysisException:
-            return False
+        return bool(self._published())
 
     def committed(self, batch_id: str) -> bool:
-        """Whether batch ``batch_id`` was written by a job that committed.
-
-        A committed batch has at least one data file (an empty batch has an
-        empty one); an interrupted write leaves only temporary files, which
-        readers ignore.
-        """
-        try:
-            self.spark.read.parquet(self.batch_path(batch_id)).schema
-            return True
-        except AnalysisException:
-            return False
+        """Whether a complete attempt to write batch ``batch_id`` exists."""
+        return bool(self._published(_safe_batch_id(batch_id)))
 
     def create_if_absent(self) -> None:
         """Create the table with no rows when it does not exist yet."""
@@ -59,10 +54,11 @@ class AppendOnlyTable:
             self._write(self.spark.createDataFrame([], self.schema), "created")
 
     def append(self, rows: DataFrame, batch_id: str) -> bool:
-        """Write ``rows`` as batch ``batch_id`` in one job, unless that batch is
-        already committed. Returns whether rows were written.
+        """Write ``rows`` as batch ``batch_id``, unless that batch is complete.
 
-        Columns are matched by name and cast to the table's schema.
+        Returns whether rows were written. Columns are matched by name and
+        cast to the table's schema. What an interrupted attempt left behind
+        stays unread, and this one gets a folder of its own.
         """
         self.create_if_absent()
         if self.committed(batch_id):
@@ -72,13 +68,16 @@ class AppendOnlyTable:
         return True
 
     def _write(self, rows: DataFrame, batch_id: str) -> None:
-        # "append" adds files next to whatever an interrupted attempt left
-        # behind in its temporary folder; the committed files are the batch.
-        rows.write.mode("append").parquet(self.batch_path(batch_id))
+        attempt = f"{self.path}/{_safe_batch_id(batch_id)}/attempt-{uuid.uuid4().hex}"
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(attempt)
 
-    def read(self) -> DataFrame:
-        return (self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-                .parquet(self.path))
+    def read(self, batch_id: str | None = None) -> DataFrame:
+        """The rows of all complete batches, or of one of them."""
+        paths = self._published(_safe_batch_id(batch_id) if batch_id else "*")
+        if not paths:
+            return self.spark.createDataFrame([], self.schema)
+        reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
+        return reader.parquet(*paths)
 
 
 def append_to_catalog_table(rows: DataFrame, table: str) -> None:
@@ -93,11 +92,9 @@ def write_text_report(lines: DataFrame, path: str, order_col: str = "line_no",
                       text_col: str = "line") -> None:
     """Write the lines, in order, as one text file.
 
-    The sort runs in parallel as a range sort; only the final, already
-    ordered stream of lines passes through the single writing task that a
-    one-file report needs.
+    One file needs one writing task, which also sorts the lines it gets.
     """
-    lines.orderBy(order_col).select(text_col).coalesce(1).write.text(path)
+    lines.repartition(1).sortWithinPartitions(order_col).select(text_col).write.text(path)
 
 
 def with_descriptions(df: DataFrame, descriptions: dict[str, str]) -> DataFrame:

@@ -27,14 +27,17 @@ ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
                     "RocksDBStateStoreProvider")
 
 
-def read_table_stream(spark: SparkSession, folder: str, file_glob: str, schema: T.StructType,
+def read_table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
                       files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``file_glob``,
-    oldest first, so rows arrive in file order."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """Stream table ``name`` of a lake root, oldest files first.
+
+    The table is one Parquet file or a folder of them. Streams need a folder
+    or a pattern, so the path is written as a pattern that only fits it.
+    """
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -76,7 +79,7 @@ def read_latest(spark: SparkSession, table_path: str, keys: list[str]) -> DataFr
     The reduction is a max-by aggregation, so no key's history is gathered
     in one place.
     """
-    rows = spark.read.option("recursiveFileLookup", "true").parquet(table_path)
+    rows = AppendOnlyTable(spark, table_path).read()
     values = [c for c in rows.columns if c not in keys and c != "batch_id"]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"))
     return latest.select(*keys, *[F.col("__v")[c].alias(c) for c in values])

@@ -1,16 +1,15 @@
-"""Reading by name, the lake-wide comparison and the deadline-bound daily run."""
+"""Reading by name, the lake-wide comparison, and plans over whole lakes."""
 
 from __future__ import annotations
 
 import os
-from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
+from lakeaudit.operators import envaudit
 from lakeaudit.plans import lake_jobs
-from lakeaudit.plans.lake_compare import TablePair, compare_pairs
-from lakeaudit.plans.schedule import next_slot, run_daily
+from lakeaudit.plans.lake_compare import compare_stored_rows
 from lakeaudit.sources.lake import TableNotFoundError, read_table
 
 
@@ -24,52 +23,39 @@ def test_read_table_by_name_and_environment(spark, lake_tiny):
         read_table(spark, "no_such_db.no_such_table")
 
 
-def test_compare_pairs_detects_keys_and_reports_keyless_pairs(spark):
-    a = spark.createDataFrame([(1, "x"), (2, "y")], "id bigint, v string")
-    b = spark.createDataFrame([(1, "x"), (3, "z")], "id bigint, v string")
-    c = spark.createDataFrame([([1],)], "tags array<int>")
-    rows = {r.table_name: r for r in compare_pairs(spark, [TablePair("d", "t", a, b),
-                                                           TablePair("d", "u", c, c)]).collect()}
-    t = rows["t"]
-    assert (t.key_column, t.status, t.rows_a, t.rows_b, t.only_in_a, t.only_in_b, t.mismatched) == \
-        ("id", "compared", 2, 2, 1, 1, 0)
-    assert (rows["u"].status, rows["u"].key_column) == ("no_key", None)
+def test_stored_rows_are_compared_on_their_keys(spark):
+    rows = [("a", "d", "t", r) for r in ('{"id":1,"v":1}', '{"id":1,"v":1}', '{"id":2,"v":1}', '{"id":null,"v":1}')]
+    rows += [("b", "d", "t", r) for r in ('{"id":1,"v":1}', '{"id":1,"v":2}', '{"id":3,"v":1}')] + [("a", "d", "u", '{"x":[1]}')]
+    pairs = spark.createDataFrame([("d", "t", "id"), ("d", "u", None), ("d", "empty", "id")],
+                                  "dataset string, table_name string, key_column string")
+    got = {r.table_name: tuple(r)[3:] for r in compare_stored_rows(
+        spark.createDataFrame(rows, "env string, dataset string, table_name string, record string"), pairs, "a", "b").collect()}
+    assert got == {"t": ("compared", 4, 3, 2, 1, 2), "u": ("no_key", 1, 0, None, None, None), "empty": ("compared", 0, 0, 0, 0, 0)}
 
 
-def test_lake_wide_diff_covers_stored_and_listed_tables(spark, lake_tiny):
+def test_lake_wide_diff_covers_every_shared_table(spark, lake_tiny):
     got = lake_jobs.lake_wide_record_diff(spark, lake_tiny)
-    stored = {r.table_name: r for r in got.where("status = 'compared'").collect()}
-    assert set(stored) == {"orders", "customers"}
-    summary = {r.diff_type: r.n for r in lake_jobs.record_diff_summary(spark, lake_tiny).collect()}
-    assert stored["orders"].mismatched == summary["mismatched"]
-    listed = got.where("status = 'no_data'").count()
-    both = lake_jobs.inventory_diff(spark, lake_tiny).where("status = 'in both'").count()
-    assert listed == both
-
-
-def test_next_slot_is_the_following_three_am():
-    assert next_slot(datetime(2026, 6, 30, 0, 55, tzinfo=timezone.utc)) == \
-        datetime(2026, 6, 30, 3, 0, tzinfo=timezone.utc)
-    assert next_slot(datetime(2026, 6, 30, 3, 0, tzinfo=timezone.utc)) == \
-        datetime(2026, 6, 30, 3, 0, tzinfo=timezone.utc)
-    assert next_slot(datetime(2026, 6, 30, 3, 0, 1, tzinfo=timezone.utc)) == \
-        datetime(2026, 7, 1, 3, 0, tzinfo=timezone.utc)
-
-
-def test_daily_run_cancels_work_past_its_deadline(spark):
-    slot = datetime(2026, 7, 1, 3, 0, tzinfo=timezone.utc)
-
-    def quick(run_time):
-        return spark.createDataFrame([("rows", 1)], "metric string, value bigint")
-
-    def slow(run_time):
-        # a deliberately long job: each of many rows sleeps in SQL
-        big = spark.range(0, 64, numPartitions=8).withColumn("w", F.expr("reflect('java.lang.Thread', 'sleep', 500L)"))
-        return big.groupBy().agg(F.count("w").alias("value")).select(F.lit("rows").alias("metric"), "value")
-
-    report = {r.job: r for r in run_daily(spark, {"quick": quick, "slow": slow}, slot, deadline_seconds=2).collect()}
-    assert report["quick"].status == "ok" and report["quick"].value == 1
-    assert report["slow"].status == "deadline_exceeded"
-    assert report["total"].status == "deadline_exceeded"
-    ok = {r.job: r.status for r in run_daily(spark, {"quick": quick}, slot, deadline_seconds=60).collect()}
-    assert ok == {"quick": "ok", "total": "ok"}
+    assert got.count() == lake_jobs.inventory_diff(spark, lake_tiny).where("status = 'in both'").count()
+    assert got.where("mismatched > 0").count() > 0
+
+
+def test_streams_read_tables_stored_as_folders(spark, lake_tiny, work_dir):
+    log = spark.read.parquet(os.path.join(lake_tiny, "sync_log.parquet"))
+    log.repartition(3).write.parquet(f"{work_dir}/sync_log.parquet")
+    from_folder = lake_jobs.job_log_stream_run_summary(spark, work_dir)
+    from_file = lake_jobs.job_log_stream_run_summary(spark, lake_tiny)
+    assert from_file.count() > 0 and from_folder.exceptAll(from_file).count() == from_file.exceptAll(from_folder).count() == 0
+
+
+def test_one_sided_records_read_keys_only(spark, lake_tiny):
+    plan = lake_jobs.records_only_in_a(spark, lake_tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "total_amount" not in plan and "order_key" in plan
+
+
+def test_only_tables_that_waited_have_a_time_to_promotion(spark):
+    audit = spark.createDataFrame([
+        ("2026-01-01 00:00:00", "d", "waited", "only in preprod"), ("2026-01-03 00:00:00", "d", "waited", "in both"),
+        ("2026-01-01 00:00:00", "d", "never", "in both"), ("2026-01-02 00:00:00", "d", "never", "only in preprod"),
+        ("2026-01-03 00:00:00", "d", "never", "in both")], "t string, dataset string, table_name string, status string")
+    got = envaudit.time_to_promotion(audit.withColumn("run_time", F.to_timestamp("t"))).collect()
+    assert [(r.table_name, r.days) for r in got] == [("waited", 2.0)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from lakeaudit.sources.sinks import AppendOnlyTable
 from lakeaudit.sources.catalog import directory_table_listing, stored_column_catalog
 from lakeaudit.sources.sinks import append_to_catalog_table, with_descriptions
 
@@ -36,3 +37,14 @@ def test_append_to_catalog_table_creates_database(spark):
     append_to_catalog_table(rows.select("status", "table_name", "dataset"), "audit_db.env_audit")
     assert spark.table("audit_db.env_audit").count() == 2
     assert spark.table("audit_db.env_audit").where("dataset = 'd'").count() == 2
+
+
+def test_an_interrupted_append_is_invisible_and_repeatable(spark, work_dir):
+    rows = spark.range(10).repartition(2)
+    table = AppendOnlyTable(spark, f"{work_dir}/log", rows.schema)
+    # One of two data files, as a stopped job can leave them: no completion file.
+    rows.limit(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{work_dir}/log/run-1/attempt-0")
+    assert table.read().count() == 0
+    assert table.append(rows, "run-1") and not table.append(rows, "run-1")
+    assert sorted(r.id for r in table.read().collect()) == list(range(10))

@@ -50,7 +50,7 @@ def _run_twice(spark, df, work_dir, name, build, keys):
     table, ckpt = os.path.join(work_dir, "table"), os.path.join(work_dir, "ckpt")
     for upto in (2, len(parts)):
         _stage(parts, staged, name, upto)
-        stream = st.read_table_stream(spark, staged, f"*-{name}.parquet", df.schema, files_per_trigger=1)
+        stream = st.read_table_stream(spark, staged, f"*-{name}", df.schema, files_per_trigger=1)
         st.run_to_table(build(stream), table, ckpt)
     return st.read_latest(spark, table, keys)
 
