@@ -19,8 +19,8 @@ from lakeaudit.llm.tables import saved
 BANDS, BAND_ROWS = 40, 8
 HASHES = BANDS * BAND_ROWS
 BATCH = 32
-# One bit of each of the first hashes, compared before anything else.
-SKETCH_BITS = 256
+# Members of a band on either side that one task compares.
+GROUP = 1024
 
 _RANDOM = np.random.default_rng(0)
 FACTORS = _RANDOM.integers(1, 1 << 63, HASHES, dtype=np.uint64) | np.uint64(1)
@@ -56,11 +56,11 @@ def _minima(shingles: np.ndarray) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, words: int) -> DataFrame:
-    """``(doc_id, n_shingles, content, bands, sketch, signature)`` for every document.
+    """``(doc_id, n_shingles, content, bands, signature)`` for every document.
 
     ``content`` is a digest of the whole shingle set, null for an empty one;
     ``bands`` are the keys under which candidates meet; ``signature`` has one
-    byte of each minimum, ``sketch`` one bit of the first ones.
+    byte of each minimum.
     """
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -68,19 +68,18 @@ def signatures(docs: DataFrame, words: int) -> DataFrame:
             for key, text in zip(batch["doc_id"], batch["text"]):
                 shingles = shingle_set(text, words)
                 if not len(shingles):
-                    rows.append((key, 0, None, [], [], b""))
+                    rows.append((key, 0, None, [], b""))
                     continue
                 least = _minima(shingles)
                 bands = (least.reshape(BANDS, BAND_ROWS) * WEIGHTS).sum(1)
                 bands = (bands ^ (bands >> np.uint64(29))) * WEIGHTS[:, 0]
-                sketch = np.packbits((least[:SKETCH_BITS] >> np.uint64(40)).astype(np.uint8) & 1).view(np.int64)
-                rows.append((key, len(shingles), hashlib.md5(shingles.tobytes()).digest(), bands.view(np.int64), sketch,
+                rows.append((key, len(shingles), hashlib.md5(shingles.tobytes()).digest(), bands.view(np.int64),
                              (least >> np.uint64(48)).astype(np.uint8).tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "content", "bands", "sketch", "signature"])
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "content", "bands", "signature"])
 
     # pandas would turn whole numbers with a null among them into floats.
     signed = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
-        sign, "doc_id string, n_shingles bigint, content binary, bands array<bigint>, sketch array<bigint>, signature binary")
+        sign, "doc_id string, n_shingles bigint, content binary, bands array<bigint>, signature binary")
     return signed.withColumn("doc_id", F.col("doc_id").cast("bigint"))
 
 
@@ -98,10 +97,20 @@ def least_matches(agree: float, seen: int, missed: float) -> int:
     return matches
 
 
-def _plausible(a: str, b: str, similarity: float, missed: float) -> Column:
+def _needed_matches(similarity: float, missed: float) -> list[int]:
     # Bytes also agree by accident, once in 256 times.
     agree = similarity + (1 - similarity) / 256
-    needed = [least_matches(agree, seen, missed) for seen in range(BATCH, HASHES + 1, BATCH)]
+    return [least_matches(agree, seen, missed) for seen in range(BATCH, HASHES + 1, BATCH)]
+
+
+def _alike(left: bytes, right: bytes, percent: int) -> bool:
+    left, right = np.frombuffer(left, np.uint64), np.frombuffer(right, np.uint64)
+    common = len(np.intersect1d(left, right, assume_unique=True))
+    return 100 * common >= percent * (len(left) + len(right) - common)
+
+
+def _plausible(a: str, b: str, similarity: float, missed: float) -> Column:
+    needed = _needed_matches(similarity, missed)
 
     @F.pandas_udf("boolean")
     def plausible(left: pd.Series, right: pd.Series) -> pd.Series:
@@ -119,11 +128,7 @@ def _plausible(a: str, b: str, similarity: float, missed: float) -> Column:
 def _similar(a: str, b: str, percent: int) -> Column:
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
-        def test(x: bytes, y: bytes) -> bool:
-            x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            return 100 * common >= percent * (len(x) + len(y) - common)
-        return pd.Series(list(map(test, left, right)), dtype=bool)
+        return pd.Series([_alike(x, y, percent) for x, y in zip(left, right)], dtype=bool)
 
     return similar(a, b)
 
@@ -141,6 +146,53 @@ def _links(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: int, m
         _similar("shingles_a", "shingles_b", percent)).select("a", "b"), "similar")
 
 
+def _links_between_parts(members: DataFrame, signed: DataFrame, sets: DataFrame, percent: int, missed: float) -> DataFrame:
+    """Links (a, b) that join different components (``part``) within a band.
+
+    All but the members of a band's largest component are compared with the
+    whole band. A large band is divided into blocks of two groups each. Pairs
+    stay within their task, which returns only links that join something new.
+    """
+    counts = members.groupBy("band", "part").count().groupBy("band").agg(
+        F.max(F.struct("count", "part")).alias("largest"), F.sum("count").alias("n")).where("n > largest.count").select(
+        "band", F.col("largest.part").alias("largest"), F.ceil(F.col("n") / GROUP).cast("int").alias("all_groups"),
+        F.ceil((F.col("n") - F.col("largest.count")) / GROUP).cast("int").alias("few_groups"))
+    split = members.join(counts, "band")
+
+    def dealt(side: DataFrame, mine: str, other: str) -> DataFrame:
+        return side.withColumn(mine, F.pmod(F.xxhash64("id"), F.col(f"{mine}_groups")).cast("int")).withColumn(
+            other, F.explode(F.sequence(F.lit(0), F.col(f"{other}_groups") - 1)))
+
+    few = dealt(split.where("part <> largest"), "few", "all").withColumn("own", F.lit(True))
+    blocks = few.unionByName(dealt(split, "all", "few").withColumn("own", F.lit(False))).select(
+        "band", "few", "all", "own", "id", "part")
+    blocks = blocks.join(signed.select("id", "signature"), "id").join(sets, "id")
+    needed = _needed_matches(percent / 100, missed)
+
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        own, all_ = block[block["own"]], block[~block["own"]]
+        ids, parts = all_["id"].to_numpy(), all_["part"].to_numpy().copy()
+        own_parts = own["part"].to_numpy().copy()
+        bytes_ = np.frombuffer(b"".join(all_["signature"]), np.uint8).reshape(-1, HASHES)
+        shingles, links = list(all_["shingles"]), []
+        for i, (a, signature, own_set) in enumerate(zip(own["id"], own["signature"], own["shingles"])):
+            signature = np.frombuffer(signature, np.uint8)
+            open_ = np.flatnonzero(parts != own_parts[i])
+            matches = np.zeros(len(open_), int)
+            for batch, least in enumerate(needed):
+                part = slice(batch * BATCH, (batch + 1) * BATCH)
+                matches = matches + (bytes_[open_, part] == signature[part]).sum(1)
+                open_, matches = open_[matches >= least], matches[matches >= least]
+            for j in open_:
+                if parts[j] != own_parts[i] and _alike(own_set, shingles[j], percent):
+                    links.append((a, ids[j]))
+                    old, new = parts[j], own_parts[i]
+                    parts[parts == old], own_parts[own_parts == old] = new, new
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return saved(blocks.groupBy("band", "few", "all").applyInPandas(compare, "a bigint, b bigint"), "joining")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, missed: float = 1e-6) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for every row of ``docs`` (doc_id, text).
 
@@ -166,7 +218,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, missed:
     classes = signed.where("content IS NOT NULL AND doc_id IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("id"))
     classes = saved(classes, "classes")
     heads = signed.withColumnRenamed("doc_id", "id").join(classes, ["content", "id"]).select(
-        "id", "bands", "sketch", "signature").dropDuplicates(["id"])
+        "id", "bands", "signature").dropDuplicates(["id"])
     heads = saved(heads, "heads")
 
     banded = heads.select("id", F.explode("bands").alias("band"))
@@ -185,18 +237,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, missed:
 
     pairs = members.where("id <> first").select(F.greatest("id", "first").alias("a"), F.least("id", "first").alias("b"))
     links = _links(pairs, heads, sets, percent, missed)
-    joined = saved(members.join(components(links), "id", "left").join(heads.select("id", "sketch"), "id").select(
-        "band", "id", F.coalesce("component", "id").alias("part"), "sketch"), "joined")
-    parts = joined.groupBy("band", "part").count().groupBy("band").agg(
-        F.max(F.struct("count", "part"))["part"].alias("largest"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    split = joined.join(parts.select("band", "largest"), "band")
-    few = split.where("part <> largest").select("band", *[F.col(c).alias(f"x_{c}") for c in ("id", "part", "sketch")])
-    # Pairs whose sketches differ too much never leave the join.
-    differ = " + ".join(f"bit_count(sketch[{i}] ^ x_sketch[{i}])" for i in range(SKETCH_BITS // 64))
-    most = SKETCH_BITS - least_matches((1 + percent / 100) / 2, SKETCH_BITS, missed)
-    pairs = few.join(split, "band").where(f"x_part <> part AND (part = largest OR x_id < id) AND {differ} <= {most}").select(
-        F.greatest("id", "x_id").alias("a"), F.least("id", "x_id").alias("b"))
-    links = links.union(_links(pairs, heads, sets, percent, missed))
+    joined = saved(members.join(components(links), "id", "left").select(
+        "band", "id", F.coalesce("component", "id").alias("part")), "joined")
+    links = links.union(_links_between_parts(joined, heads, sets, percent, missed))
 
     low = components(links).withColumnRenamed("id", "head")
     return (signed.select("doc_id", "n_shingles", "content")
