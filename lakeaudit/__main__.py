@@ -5,12 +5,15 @@ Commands:
 * ``compare A B [--key K ...] [--sample N]`` - compare two tables, given as
   catalog names or Parquet paths: the metric report, the differing columns,
   then up to N example keys per kind of record difference.
-* ``environments LISTING --audit PATH --report PATH [--left L --right R]`` -
+* ``environments [LISTING] --audit PATH --report PATH [--left L --right R]`` -
   compare the two environments of a table listing, append the snapshot to
-  the audit table and write the text report.
+  the audit table and write the text report. Without a listing, L and R name
+  two live catalogs.
 * ``sync DICTIONARY_CSV TABLES COLUMNS --catalog-out PATH --log PATH`` -
   run the description sync for one environment's listings, writing a new
   catalog snapshot and appending to the job log.
+* ``sync DICTIONARY_CSV --live [--catalog NAME] --log PATH`` - write the
+  descriptions into the tables of a live catalog instead.
 * ``job NAME ROOT [--out PATH]`` - run one of the lake-root jobs and show
   its result, or write it as Parquet to a new PATH.
 
@@ -56,9 +59,15 @@ def _compare(spark: SparkSession, args) -> None:
 
 def _environments(spark: SparkSession, args) -> None:
     from lakeaudit.plans.environments import AUDIT_SCHEMA, compare_environments
+    from lakeaudit.sources.catalog import session_table_listing
     from lakeaudit.sources.sinks import AppendOnlyTable
     audit = AppendOnlyTable(spark, args.audit, AUDIT_SCHEMA)
-    snap = compare_environments(_table(spark, args.listing), audit, args.report,
+    if args.listing:
+        listing = _table(spark, args.listing)
+    else:
+        left, right = (session_table_listing(spark, c, c) for c in (args.left, args.right))
+        listing = left.union(right)
+    snap = compare_environments(listing, audit, args.report,
                                 datetime.now(timezone.utc), (args.left, args.right))
     _show(snap.groupBy("status").count(), "Tables by status")
 
@@ -68,10 +77,15 @@ def _sync(spark: SparkSession, args) -> None:
     from lakeaudit.sources.dictionary import read_dictionary_csv
     from lakeaudit.sources.sinks import AppendOnlyTable
     work = new_work_dir(spark, "sync")
-    run = sync.sync_descriptions(
-        spark, read_dictionary_csv(spark, args.dictionary), _table(spark, args.tables),
-        _table(spark, args.columns), sync.CatalogSnapshotWriter(args.catalog_out), work,
-        datetime.now(timezone.utc), AppendOnlyTable(spark, args.log, sync.JOB_LOG_SCHEMA))
+    dictionary, now = read_dictionary_csv(spark, args.dictionary), datetime.now(timezone.utc)
+    log = AppendOnlyTable(spark, args.log, sync.JOB_LOG_SCHEMA)
+    if args.live:
+        run = sync.sync_live_catalog(spark, dictionary, work, now, log, args.catalog)
+    elif args.tables and args.columns and args.catalog_out:
+        run = sync.sync_descriptions(spark, dictionary, _table(spark, args.tables), _table(spark, args.columns),
+                                     sync.CatalogSnapshotWriter(args.catalog_out), work, now, log)
+    else:
+        raise SystemExit("sync needs --live, or TABLES, COLUMNS and --catalog-out")
     _show(run.totals(), f"Run {run.run_id}")
 
 
@@ -96,16 +110,18 @@ def main(argv: list[str] | None = None) -> None:
     c.add_argument("--key", action="append")
     c.add_argument("--sample", type=int, default=5)
     e = sub.add_parser("environments")
-    e.add_argument("listing")
+    e.add_argument("listing", nargs="?")
     e.add_argument("--audit", required=True)
     e.add_argument("--report", required=True)
     e.add_argument("--left", default="preprod")
     e.add_argument("--right", default="prod")
     s = sub.add_parser("sync")
     s.add_argument("dictionary")
-    s.add_argument("tables")
-    s.add_argument("columns")
-    s.add_argument("--catalog-out", required=True)
+    s.add_argument("tables", nargs="?")
+    s.add_argument("columns", nargs="?")
+    s.add_argument("--catalog-out")
+    s.add_argument("--live", action="store_true")
+    s.add_argument("--catalog")
     s.add_argument("--log", required=True)
     j = sub.add_parser("job")
     j.add_argument("name")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeaudit.functions.equality import comparable
+from lakeaudit.operators.records import mismatched_keys
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -84,8 +85,9 @@ def mismatch_by_column(a: DataFrame, b: DataFrame, key: str,
                        columns: list[str] | None = None) -> DataFrame:
     """Per column, how many partnered pairs differ in it.
 
-    Each row with a non-NULL key is unpivoted into one (key, column, value)
-    cell per column; the value sits in that column's own field of a wide
+    Keys without a mismatch are dropped first, by the record diff's per-key
+    counts. Each other row is unpivoted into one (key, column, value) cell
+    per column; the value sits in that column's own field of a wide
     struct, so types never mix. The cells of both sides are counted, joined
     once (full outer) on (key, column, value), and summed per (key, column):
     differing pairs = ``n_a * n_b - sum over values of n_a(v) * n_b(v)``.
@@ -93,6 +95,8 @@ def mismatch_by_column(a: DataFrame, b: DataFrame, key: str,
     distinct values is spread over many tasks.
     """
     columns = columns or [c for c in a.columns if c != key]
+    differing = mismatched_keys(a.select(key, *columns), b.select(key, *columns), key)
+    a, b = (side.join(differing, key, "left_semi") for side in (a, b))
     types = {f.name: f.dataType for f in a.schema.fields}
     values = {c: comparable(F.col(c), types[c]) for c in columns}
     vtypes = dict(zip(columns, [f.dataType for f in a.select(*values.values()).schema.fields]))
@@ -102,7 +106,7 @@ def mismatch_by_column(a: DataFrame, b: DataFrame, key: str,
         for i, c in enumerate(columns):
             fields = [(values[x] if x == c else F.lit(None).cast(vtypes[x])).alias(x) for x in columns]
             entries.append(F.struct(F.lit(i).alias("i"), F.struct(*fields).alias("v")))
-        exploded = df.where(F.col(key).isNotNull()).select(
+        exploded = df.select(
             F.col(key).alias(f"__k{side}"), F.explode(F.array(*entries)).alias("__e"))
         return (exploded.groupBy(f"__k{side}", F.col("__e.i").alias(f"__i{side}"),
                                  F.col("__e.v").alias(f"__v{side}"))

@@ -186,6 +186,11 @@ def records_mismatched(a: DataFrame, b: DataFrame, keys: list[str] | str,
     return _Diff(a, b, keys, compare).listing(("mismatched",)).drop("diff_type")
 
 
+def mismatched_keys(a: DataFrame, b: DataFrame, key: str) -> DataFrame:
+    """The distinct keys under which some row of A differs from some row of B."""
+    return _Diff(a, b, key, "row").per_key().where("mismatched > 0").select(key)
+
+
 def record_diff(a: DataFrame, b: DataFrame, keys: list[str] | str,
                 compare: str = "row") -> DataFrame:
     """All record differences: ``diff_type`` then the key columns.

@@ -533,24 +533,11 @@ def env_audit_stream_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_diff_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """The orders record diff kept current while prod_orders streams in."""
+    """The orders record diff kept current while rows of the orders copies stream in."""
     work = new_work_dir(spark, "record_diff_incremental")
-    a, b_static = _orders(spark, root)
-    versions, keys, b_row = st.static_side(a, b_static, "order_key")
-    # A's version tables are written once, so each micro-batch joins a scan.
-    versions.write.parquet(f"{work}/a_versions")
-    keys.write.parquet(f"{work}/a_keys")
-    totals = st.record_diff_stream(spark.read.parquet(f"{work}/a_versions"),
-                                   spark.read.parquet(f"{work}/a_keys"),
-                                   _stream_of(spark, root, ORDERS_PAIR[1]), b_row, "order_key")
-    st.run_to_table(totals, f"{work}/table", f"{work}/checkpoint")
-    a_rows = a.agg(F.count(F.lit(1)).alias("rows_a"))
-    t = st.read_latest(spark, f"{work}/table", [])
-    one = F.lit(1).alias("__one")
-    j = t.select("*", one).join(a_rows.select("*", one), "__one", "right")
-    return j.select(F.expr(
-        "stack(3, 'only_in_a', rows_a - coalesce(partnered_a, 0), "
-        "'only_in_b', coalesce(only_in_b, 0), 'mismatched', coalesce(mismatched, 0)) AS (diff_type, n)"))
+    a, b = (_stream_of(spark, root, name) for name in ORDERS_PAIR)
+    st.run_to_table(st.record_versions_stream(a, b, "order_key"), f"{work}/table", f"{work}/checkpoint")
+    return st.record_diff_of(st.read_latest(spark, f"{work}/table", ["key", "row"]))
 
 
 # ---------------------------------------------------------------- open-ended jobs

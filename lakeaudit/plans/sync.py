@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from lakeaudit.functions.runs import run_id_for
 from lakeaudit.operators import descriptions as d
 from lakeaudit.operators.records import expand_counts
+from lakeaudit.sources.catalog import live_listings, quoted_name
 from lakeaudit.sources.sinks import AppendOnlyTable
 
 JOB_LOG_SCHEMA = T.StructType([
@@ -64,10 +65,10 @@ class CatalogSnapshotWriter:
 
 
 class SessionCatalogWriter:
-    """Writes descriptions into session-catalog tables, one statement per column."""
+    """Writes descriptions into the tables of a live catalog, one statement per column."""
 
-    def __init__(self, spark: SparkSession):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, catalog: str | None = None):
+        self.spark, self.catalog = spark, catalog
 
     def apply(self, plan_n: DataFrame, catalog: DataFrame) -> tuple[DataFrame, DataFrame]:
         changes = plan_n.where(F.col("status") == "updated").select(
@@ -77,7 +78,7 @@ class SessionCatalogWriter:
             try:
                 self.spark.sql(
                     "ALTER TABLE IDENTIFIER(:t) ALTER COLUMN IDENTIFIER(:c) COMMENT :d",
-                    args={"t": f"{row.dataset}.{row.table_name}", "c": row.resolved_column,
+                    args={"t": quoted_name(self.catalog, row.dataset, row.table_name), "c": quoted_name(row.resolved_column),
                           "d": row.description})
             except Exception:  # a failed write is reported on the column's row
                 failed.append((row.dataset, row.table_name, row.resolved_column))
@@ -143,6 +144,33 @@ def sync_descriptions(spark: SparkSession, dictionary: DataFrame, tables: DataFr
     return run
 
 
+def with_listed_names(dictionary: DataFrame, tables: DataFrame) -> DataFrame:
+    """The dictionary with datasets and tables spelled as ``tables`` lists them.
+
+    Live catalogs often fold names to lower case. Names that are not listed,
+    or listed in several spellings, stay as they are.
+    """
+    listed = tables.groupBy(F.lower("dataset").alias("__d"), F.lower("table_name").alias("__t")).agg(
+        F.min(F.struct("dataset", "table_name")).alias("__first"), F.max(F.struct("dataset", "table_name")).alias("__last"))
+    listed = listed.where("__first = __last")
+    found = dictionary.join(listed, (F.lower("target_dataset_name") == F.col("__d")) & (F.lower("table_name") == F.col("__t")), "left")
+    return found.withColumns({
+        "target_dataset_name": F.coalesce("__first.dataset", "target_dataset_name"),
+        "table_name": F.coalesce("__first.table_name", "table_name")}).select(*dictionary.columns)
+
+
+def sync_live_catalog(spark: SparkSession, dictionary: DataFrame, work_dir: str, run_time: datetime,
+                      job_log: AppendOnlyTable | None = None, catalog: str | None = None) -> SyncRun:
+    """Write the dictionary's descriptions into the tables of a live catalog.
+
+    Entries of tables that cannot be read end as ``error/table_unreadable``.
+    The outcomes and the job log spell tables as the catalog does.
+    """
+    tables, columns = live_listings(spark, catalog=catalog)
+    return sync_descriptions(spark, with_listed_names(dictionary, tables), tables, columns,
+                             SessionCatalogWriter(spark, catalog), work_dir, run_time, job_log)
+
+
 def sync_until_stable(spark: SparkSession, dictionary: DataFrame, tables: DataFrame,
                       catalog: DataFrame, work_dir: str, run_time: datetime) -> list[SyncRun]:
     """Repeat the sync, each round on the catalog the last one left, until a

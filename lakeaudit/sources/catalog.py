@@ -99,20 +99,26 @@ def environment(catalog: DataFrame, env: str) -> DataFrame:
     return catalog.where(F.col("env") == env).drop("env")
 
 
-def session_table_listing(spark: SparkSession, env: str = "session") -> DataFrame:
-    """Table listing of the session catalog (temporary views left out)."""
+def quoted_name(*parts: str | None) -> str:
+    """A name for SQL from its parts; missing parts are left out."""
+    return ".".join("`" + p.replace("`", "``") + "`" for p in parts if p)
+
+
+def session_table_listing(spark: SparkSession, env: str = "session", catalog: str | None = None) -> DataFrame:
+    """Table listing of a live catalog, by default the current one (temporary views left out)."""
+    catalog = catalog or spark.catalog.currentCatalog()
     rows = []
-    for db in spark.catalog.listDatabases():
-        for t in spark.catalog.listTables(db.name):
+    for db in spark.sql(f"SHOW NAMESPACES IN {quoted_name(catalog)}").toLocalIterator():
+        for t in spark.catalog.listTables(f"{quoted_name(catalog)}.{db[0]}"):
             if not t.isTemporary:
-                rows.append((env, db.name, t.name, t.tableType, None))
+                rows.append((env, db[0].strip("`"), t.name, t.tableType, None))
     schema = "env string, dataset string, table_name string, table_type string, fetch_error string"
     return spark.createDataFrame(rows, schema)
 
 
 def session_column_listing(spark: SparkSession, tables: list[tuple[str, str]],
-                           env: str = "session") -> tuple[DataFrame, DataFrame]:
-    """Column listing of named session-catalog tables, plus read failures.
+                           env: str = "session", catalog: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Column listing of named tables of a live catalog, plus read failures.
 
     Each ``(dataset, table_name)`` is labelled with the name it was asked
     for. Tables whose schema cannot be read go to the second frame with
@@ -121,7 +127,7 @@ def session_column_listing(spark: SparkSession, tables: list[tuple[str, str]],
     rows, failures = [], []
     for dataset, table in tables:
         try:
-            schema = spark.table(f"{dataset}.{table}").schema
+            schema = spark.table(quoted_name(catalog, dataset, table)).schema
         except Exception as exc:  # any catalog error marks the table unreadable
             failures.append((env, dataset, table, str(exc).splitlines()[0]))
             continue
@@ -132,6 +138,19 @@ def session_column_listing(spark: SparkSession, tables: list[tuple[str, str]],
     return spark.createDataFrame(rows, cols), spark.createDataFrame(failures, fail_schema)
 
 
+def live_listings(spark: SparkSession, env: str = "session", catalog: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Table and column listing of a live catalog.
+
+    A table whose schema cannot be read, such as a view over a dropped table,
+    is listed with the message in ``fetch_error`` and has no columns.
+    """
+    tables = session_table_listing(spark, env, catalog)
+    names = [(r.dataset, r.table_name) for r in tables.select("dataset", "table_name").toLocalIterator()]
+    columns, failures = session_column_listing(spark, names, env, catalog)
+    failures = failures.withColumnRenamed("message", "fetch_error")
+    return tables.drop("fetch_error").join(failures, INVENTORY_KEY, "left"), columns
+
+
 def directory_table_listing(spark: SparkSession, root: str, env: str) -> DataFrame:
     """Table listing of a lake root laid out as ``root/dataset/table/...``.
 

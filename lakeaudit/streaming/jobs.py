@@ -126,44 +126,38 @@ def latest_status_stream(audit: DataFrame) -> DataFrame:
                       "first_run", F.col("__last.run_time").alias("last_run"))
 
 
-def record_diff_stream(a_versions: DataFrame, a_keys: DataFrame, b_stream: DataFrame,
-                       b_row: Column, key: str) -> DataFrame:
-    """Running totals of the record diff of a static A against a streamed B.
-
-    ``a_versions`` holds ``(__k, __row, __na)`` - A's distinct (key, row)
-    with counts - and ``a_keys`` holds ``(__k, __na_key)``. Each arriving
-    B row adds ``n_a(k) - n_a(k, row)`` mismatched pairs, or one
-    ``only_in_b`` row when A lacks its key (a NULL key never matches). The
-    first B row of a key present in A partners that key's A rows, found
-    with a per-key deduplication whose state persists across batches.
+def record_versions_stream(a: DataFrame, b: DataFrame, key: str, compare: str = "row") -> DataFrame:
+    """How often each side has each distinct row: ``(key, row, n_a, n_b)``.
+
+    ``a`` and ``b`` are streams of the two tables. ``row`` is a SHA-256 digest
+    of the compared values, so the state holds two counts and a digest per
+    distinct row. Each row is read once, and a key with many rows is spread
+    over many tasks. :func:`record_diff_of` turns the counts into differences.
     """
-    b = b_stream.select(F.col(key).alias("__k"), b_row.alias("__row"))
-    joined = (b.join(a_keys, "__k", "left")
-              .join(a_versions, ["__k", "__row"], "left"))
-    per_row = joined.select(
-        "__k",
-        F.when(F.col("__na_key").isNull(), F.lit(0)).otherwise(
-            F.col("__na_key") - F.coalesce(F.col("__na"), F.lit(0))).cast("bigint").alias("mismatched"),
-        F.when(F.col("__na_key").isNull(), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("only_in_b"),
-        F.lit(0).cast("bigint").alias("partnered_a"))
-    first_arrivals = (joined.where(F.col("__na_key").isNotNull()).select("__k", "__na_key")
-                      .dropDuplicates(["__k"])
-                      .select("__k", F.lit(0).cast("bigint").alias("mismatched"),
-                              F.lit(0).cast("bigint").alias("only_in_b"),
-                              F.col("__na_key").cast("bigint").alias("partnered_a")))
-    return per_row.unionByName(first_arrivals).agg(
-        F.sum("mismatched").alias("mismatched"), F.sum("only_in_b").alias("only_in_b"),
-        F.sum("partnered_a").alias("partnered_a"))
-
-
-def static_side(a: DataFrame, b_like: DataFrame, key: str, compare: str = "row"
-                ) -> tuple[DataFrame, DataFrame, Column]:
-    """A's version and key tables for :func:`record_diff_stream`, and the
-    row expression to apply to B (both sides must share A's schema)."""
-    sig = row_signatures(a, b_like, compare)
+    sig = row_signatures(a, b, compare)
     if sig.always_differ:
-        raise ValueError("streamed record diff needs two tables with the same columns")
-    versions = a.where(F.col(key).isNotNull()).groupBy(
-        F.col(key).alias("__k"), sig.a.alias("__row")).agg(F.count(F.lit(1)).alias("__na"))
-    keys = versions.groupBy("__k").agg(F.sum("__na").alias("__na_key"))
-    return versions, keys, sig.b
+        raise ValueError("a streamed record diff needs two tables with the same columns")
+
+    def side(rows: DataFrame, values: Column, in_a: bool) -> DataFrame:
+        digest = F.sha2(F.to_json(F.struct(values.alias("row")), JSON_OPTIONS), 256)
+        return rows.select(F.col(key).alias("key"), digest.alias("row"), F.lit(in_a).alias("in_a"))
+
+    return side(a, sig.a, True).union(side(b, sig.b, False)).groupBy("key", "row").agg(
+        F.count_if("in_a").alias("n_a"), F.count_if(~F.col("in_a")).alias("n_b"))
+
+
+def record_diff_of(versions: DataFrame) -> DataFrame:
+    """``(diff_type, n)`` from the current rows of :func:`record_versions_stream`.
+
+    A row counts as found on one side only until its key arrives on the
+    other. A NULL key never matches.
+    """
+    n_a, n_b = F.col("n_a"), F.col("n_b")
+    keys = versions.groupBy("key").agg(F.sum("n_a").alias("n_a"), F.sum("n_b").alias("n_b"),
+                                       F.sum(n_a * n_b).alias("equal"))
+    paired = F.col("key").isNotNull() & (n_a > 0) & (n_b > 0)
+    totals = keys.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(name) for name, n in {
+        "only_in_a": F.when(~paired, n_a), "only_in_b": F.when(~paired, n_b),
+        "mismatched": F.when(paired, n_a * n_b - F.col("equal"))}.items()])
+    return totals.select(F.expr(
+        "stack(3, 'only_in_a', only_in_a, 'only_in_b', only_in_b, 'mismatched', mismatched) AS (diff_type, n)"))

@@ -9,9 +9,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from lakeaudit.__main__ import main
 from lakeaudit.operators import descriptions as d
 from lakeaudit.plans import sync
-from lakeaudit.sources.catalog import session_column_listing, session_table_listing
+from lakeaudit.sources.catalog import live_listings, session_column_listing, session_table_listing
 from lakeaudit.sources.dictionary import DICTIONARY_SCHEMA, load_dictionary
 from lakeaudit.sources.sinks import AppendOnlyTable
 
@@ -146,6 +147,25 @@ def test_sample_lake_through_the_session_catalog(spark, work_dir):
     assert comment == 'The "email" of customers,\nas loaded.'
 
 
+def test_live_sync_command_writes_comments_and_reports_broken_views(spark, work_dir):
+    spark.sql("CREATE DATABASE live_sync")
+    spark.sql("CREATE TABLE live_sync.visits (visit_id INT, Note STRING) USING parquet")
+    spark.sql("CREATE TABLE live_sync.gone (a INT) USING parquet")
+    spark.sql("CREATE VIEW live_sync.broken AS SELECT * FROM live_sync.gone")
+    spark.sql("DROP TABLE live_sync.gone")
+    with open(f"{work_dir}/d.csv", "w", encoding="utf-8") as f:
+        f.write("target_dataset_name,table_name,column_name,column_metadata\n"
+                "Live_Sync,Visits,note,What was said\nlive_sync,broken,a,Text\nlive_sync,missing,a,Text\n")
+    main(["sync", f"{work_dir}/d.csv", "--live", "--catalog", "spark_catalog", "--log", f"{work_dir}/log"])
+    assert spark.table("live_sync.visits").schema["Note"].metadata["comment"] == "What was said"
+    log = AppendOnlyTable(spark, f"{work_dir}/log", sync.JOB_LOG_SCHEMA).read()
+    assert {(r.table_name, r.status) for r in log.collect()} == {
+        ("visits", "updated"), ("broken", "error"), ("missing", "unmatched")}
+    tables, _ = live_listings(spark)
+    errors = {r.table_name: r.fetch_error for r in tables.where("dataset = 'live_sync'").collect()}
+    assert errors["visits"] is None and "gone" in errors["broken"]
+
+
 def test_dictionary_reload_appends(spark, work_dir):
     path = os.path.join(work_dir, "d.csv")
     with open(path, "w", newline="", encoding="utf-8") as f:

@@ -91,14 +91,22 @@ def test_incremental_record_diff_equals_batch(spark, request, lake, work_dir):
     root = request.getfixturevalue(lake)
     a = spark.read.parquet(os.path.join(root, "preprod_orders.parquet"))
     b = spark.read.parquet(os.path.join(root, "prod_orders.parquet"))
-    versions, keys, b_row = st.static_side(a, b, "order_key")
 
     def build(stream):
-        return st.record_diff_stream(versions, keys, stream, b_row, "order_key")
-
-    got = _run_twice(spark, b, work_dir, "prod_orders", build, []).first()
-    n_a = a.count()
-    expected = {r.diff_type: r.n for r in records.record_diff_counts(a, b, ["order_key"]).collect()}
-    assert n_a - got.partnered_a == expected["only_in_a"]
-    assert got.only_in_b == expected["only_in_b"]
-    assert got.mismatched == expected["mismatched"]
+        return st.record_versions_stream(
+            st.read_table_stream(spark, root, "preprod_orders", a.schema), stream, "order_key")
+
+    got = st.record_diff_of(_run_twice(spark, b, work_dir, "prod_orders", build, ["key", "row"]))
+    assert_same_rows(rows_of_spark(got), rows_of_spark(records.record_diff_counts(a, b, ["order_key"])))
+
+
+def test_record_diff_from_counts_by_hand(spark):
+    versions = spark.createDataFrame([
+        (1, "same", 2, 1),                    # both copies in A equal B's row
+        (2, "old", 1, 0), (2, "new", 0, 3),   # 1 row in A against 3 others in B
+        (3, "x", 2, 0), (4, "x", 0, 1),       # keys on one side only
+        (None, "x", 1, 1),                    # a NULL key matches nothing, not even itself
+    ], "key int, row string, n_a long, n_b long")
+    got = {r.diff_type: r.n for r in st.record_diff_of(versions).collect()}
+    assert got == {"only_in_a": 3, "only_in_b": 2, "mismatched": 3}
+    assert {r.n for r in st.record_diff_of(versions.limit(0)).collect()} == {0}
