@@ -511,7 +511,7 @@ def _stream_of(spark: SparkSession, root: str, name: str) -> DataFrame:
 def job_log_stream_run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per-run outcome counts maintained as the job log streams in."""
     work = new_work_dir(spark, "job_log_stream_run_summary")
-    st.run_to_table(st.run_summary_stream(_stream_of(spark, root, "sync_log")),
+    st.run_to_table(st.run_summary_stream(_stream_of(spark, root, "sync_log")), ["job_run_id"],
                     f"{work}/table", f"{work}/checkpoint")
     return st.read_latest(spark, f"{work}/table", ["job_run_id"])
 
@@ -519,7 +519,7 @@ def job_log_stream_run_summary(spark: SparkSession, root: str) -> DataFrame:
 def job_log_stream_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Hourly outcome counts of the job log, computed as a stream."""
     work = new_work_dir(spark, "job_log_stream_hourly")
-    st.run_to_table(st.hourly_stream(_stream_of(spark, root, "sync_log")),
+    st.run_to_table(st.hourly_stream(_stream_of(spark, root, "sync_log")), ["window_start", "status"],
                     f"{work}/table", f"{work}/checkpoint")
     return st.read_latest(spark, f"{work}/table", ["window_start", "status"])
 
@@ -527,7 +527,7 @@ def job_log_stream_hourly(spark: SparkSession, root: str) -> DataFrame:
 def env_audit_stream_latest(spark: SparkSession, root: str) -> DataFrame:
     """Each audited table's latest status, kept as audit runs stream in."""
     work = new_work_dir(spark, "env_audit_stream_latest")
-    st.run_to_table(st.latest_status_stream(_stream_of(spark, root, "env_audit")),
+    st.run_to_table(st.latest_status_stream(_stream_of(spark, root, "env_audit")), ["dataset", "table_name"],
                     f"{work}/table", f"{work}/checkpoint")
     return st.read_latest(spark, f"{work}/table", ["dataset", "table_name"])
 
@@ -536,7 +536,8 @@ def record_diff_incremental(spark: SparkSession, root: str) -> DataFrame:
     """The orders record diff kept current while rows of the orders copies stream in."""
     work = new_work_dir(spark, "record_diff_incremental")
     a, b = (_stream_of(spark, root, name) for name in ORDERS_PAIR)
-    st.run_to_table(st.record_versions_stream(a, b, "order_key"), f"{work}/table", f"{work}/checkpoint")
+    st.run_to_table(st.record_versions_stream(a, b, "order_key"), ["key", "row"],
+                    f"{work}/table", f"{work}/checkpoint")
     return st.record_diff_of(st.read_latest(spark, f"{work}/table", ["key", "row"]))
 
 

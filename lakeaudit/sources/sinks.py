@@ -29,8 +29,8 @@ class AppendOnlyTable:
         self.path = path.rstrip("/")
         self.schema = schema
 
-    def _published(self, batch: str = "*") -> list[str]:
-        """The complete attempt of each batch, the first one if there are several."""
+    def _published(self, batch: str = "*") -> dict[str, str]:
+        """The complete attempt of each batch by name, the first one if there are several."""
         jvm = self.spark._jvm
         pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{batch}/*/_SUCCESS")
         system = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
@@ -39,7 +39,11 @@ class AppendOnlyTable:
             attempt = status.getPath().getParent()
             name, path = attempt.getParent().getName(), attempt.toString()
             attempts[name] = min(path, attempts.get(name, path))
-        return sorted(attempts.values())
+        return attempts
+
+    def batches(self) -> list[str]:
+        """The names of all complete batches, in order."""
+        return sorted(self._published())
 
     def exists(self) -> bool:
         return bool(self._published())
@@ -71,9 +75,10 @@ class AppendOnlyTable:
         attempt = f"{self.path}/{_safe_batch_id(batch_id)}/attempt-{uuid.uuid4().hex}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(attempt)
 
-    def read(self, batch_id: str | None = None) -> DataFrame:
-        """The rows of all complete batches, or of one of them."""
-        paths = self._published(_safe_batch_id(batch_id) if batch_id else "*")
+    def read(self, *batch_ids: str) -> DataFrame:
+        """The rows of all complete batches, or of those named."""
+        chosen = {_safe_batch_id(b) for b in batch_ids}
+        paths = sorted(path for name, path in self._published().items() if not chosen or name in chosen)
         if not paths:
             return self.spark.createDataFrame([], self.schema)
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read

@@ -4,7 +4,9 @@ Each job reads a table as a file stream and keeps its state in Spark's
 state store (checkpointed under the job's checkpoint folder). After every
 micro-batch the rows whose result changed are appended to a result table,
 tagged with the batch id, as one idempotent batch; the current result is
-the latest row of every key (:func:`read_latest`). A stopped job restarts
+the latest row of every key (:func:`read_latest`). Every few batches that
+result is itself appended as a snapshot, and readers start from the newest
+one, so reading doesn't slow down as batches add up. A stopped job restarts
 from its checkpoint: committed batches are not read again, and a replayed
 batch whose rows were already appended is not appended twice, so rows are
 neither lost nor counted twice. No watermark is set, because late rows must still count; the state
@@ -44,15 +46,40 @@ def _use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def run_to_table(result: DataFrame, table_path: str, checkpoint: str,
-                 name: str | None = None, every: str | None = None) -> StreamingQuery:
-    """Run the aggregate, appending each batch's changed rows.
+def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """For every key, its row of the latest batch.
+
+    The reduction is a max-by aggregation, so no key's history is gathered
+    in one place.
+    """
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"),
+                                     F.max("batch_id").alias("batch_id"))
+    return latest.select(*keys, *[F.col("__v")[c].alias(c) for c in values], "batch_id")
+
+
+def current_batches(table: AppendOnlyTable) -> list[str]:
+    """The newest snapshot and the batches after it: all that readers need."""
+    names = table.batches()
+    snapshots = [n for n in names if n.startswith("snapshot-")]
+    if not snapshots:
+        return names
+    covered = snapshots[-1].removeprefix("snapshot-")
+    return [snapshots[-1], *(n for n in names if n.startswith("batch-") and n.removeprefix("batch-") > covered)]
+
+
+def run_to_table(result: DataFrame, keys: list[str], table_path: str, checkpoint: str,
+                 name: str | None = None, every: str | None = None, snapshot_every: int = 20) -> StreamingQuery:
+    """Run the aggregate by ``keys``, appending each batch's changed rows.
 
     The aggregate runs in update mode, so a batch emits only the keys it
     changed; they are appended to the table at ``table_path`` with a
     ``batch_id`` column. By default everything available is processed and
     the call returns when done; with ``every`` (such as ``"5 minutes"``)
     the query keeps running on that interval and is returned running.
+
+    After every ``snapshot_every`` batches the current rows of all keys are
+    appended as a snapshot. A replayed batch writes neither twice.
     """
     spark = result.sparkSession
     schema = T.StructType(result.schema.fields + [T.StructField("batch_id", T.LongType())])
@@ -60,6 +87,8 @@ def run_to_table(result: DataFrame, table_path: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"batch-{batch_id:012d}")
+        if (batch_id + 1) % snapshot_every == 0:
+            table.append(_latest(table.read(*current_batches(table)), keys), f"snapshot-{batch_id:012d}")
 
     _use_rocksdb(spark)
     writer = result.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
@@ -76,13 +105,9 @@ def read_latest(spark: SparkSession, table_path: str, keys: list[str]) -> DataFr
     """The current result: for every key, the row of the latest batch.
 
     With no keys (a global aggregate) the result is the single latest row.
-    The reduction is a max-by aggregation, so no key's history is gathered
-    in one place.
     """
-    rows = AppendOnlyTable(spark, table_path).read()
-    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("__v"))
-    return latest.select(*keys, *[F.col("__v")[c].alias(c) for c in values])
+    table = AppendOnlyTable(spark, table_path)
+    return _latest(table.read(*current_batches(table)), keys).drop("batch_id")
 
 
 def distinct_rows(rows: DataFrame, columns: list[str]) -> DataFrame:

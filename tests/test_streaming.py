@@ -16,6 +16,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakeaudit.operators import envaudit, joblog, records
+from lakeaudit.sources.sinks import AppendOnlyTable
 from lakeaudit.streaming import jobs as st
 from tests.compare import assert_same_rows, rows_of_spark
 
@@ -51,7 +52,9 @@ def _run_twice(spark, df, work_dir, name, build, keys):
     for upto in (2, len(parts)):
         _stage(parts, staged, name, upto)
         stream = st.read_table_stream(spark, staged, f"*-{name}", df.schema, files_per_trigger=1)
-        st.run_to_table(build(stream), table, ckpt)
+        st.run_to_table(build(stream), keys, table, ckpt, snapshot_every=2)
+    used = st.current_batches(AppendOnlyTable(spark, table))
+    assert used[0].startswith("snapshot-") and len(used) <= 2
     return st.read_latest(spark, table, keys)
 
 
