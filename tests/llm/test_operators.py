@@ -186,3 +186,22 @@ def test_encoding_is_exact(spark):
     original = SentencePieceProcessor(model_proto=model)
     assert [r["ids"] for r in got] == [None if t is None else original.encode(t) for t in texts]
     assert [r["exact"] for r in got] == [None if t is None else True for t in texts]
+
+
+def test_unigram_model_with_byte_fallback_is_rebuilt_exactly():
+    from lakeaudit.llm.sentencepiece_codec import Codec
+    from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
+    # A tiny model written by hand: scores make "▁ab" + "c" likelier than "▁a" + "bc".
+    model = sentencepiece_model_pb2.ModelProto()
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = 1, True
+    model.normalizer_spec.name, model.normalizer_spec.add_dummy_prefix = "identity", True
+    model.normalizer_spec.remove_extra_whitespaces, model.normalizer_spec.escape_whitespaces = False, True
+    pieces = [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3), *((f"<0x{b:02X}>", 0, 6) for b in range(256)),
+              ("▁", -3, 1), ("a", -4, 1), ("b", -4.5, 1), ("c", -5, 1), ("▁a", -3.5, 1), ("▁ab", -4.2, 1), ("bc", -6, 1), ("abc", -7, 1)]
+    for piece, score, kind in pieces:
+        model.pieces.add(piece=piece, score=score, type=kind)
+    codec, original = Codec(model.SerializeToString()), SentencePieceProcessor(model_proto=model.SerializeToString())
+    texts = ["abc", "abc  cab a", "", " é日b", "bcbc\nabcabc", "😀"]
+    found = codec.encode(texts)
+    assert [ids.tolist() for ids in found] == [original.encode(t) for t in texts]
+    assert [codec.decode(ids) for ids in found] == texts
