@@ -14,18 +14,29 @@ from pyspark.sql import functions as F
 from lakeaudit.llm.components import components
 from lakeaudit.llm.tables import saved
 
-# A pair of similarity 0.8 shares none of 40 bands of 8 hashes in 6 of 10,000
-# cases, one of 0.85 in 3 of 1,000,000.
-BANDS, BAND_ROWS = 40, 8
-HASHES = BANDS * BAND_ROWS
+# Hashes of a document that bands are made of, unless even bands of one need more.
+HASHES = 320
 BATCH = 32
 # Members of a band on either side that one task compares.
 GROUP = 1024
 
-_RANDOM = np.random.default_rng(0)
-FACTORS = _RANDOM.integers(1, 1 << 63, HASHES, dtype=np.uint64) | np.uint64(1)
-OFFSETS = _RANDOM.integers(0, 1 << 63, HASHES, dtype=np.uint64)
-WEIGHTS = _RANDOM.integers(1, 1 << 63, (BANDS, BAND_ROWS), dtype=np.uint64) | np.uint64(1)
+
+def banding(percent: int, missed: float) -> tuple[int, int]:
+    """How many bands to use, and of how many hashes each.
+
+    They are the longest bands in which a pair that shares ``percent`` of its
+    shingles meets nowhere with a chance of ``missed`` or less.
+    """
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be over 0 and at most 100, not {percent}")
+    # Documents with equal sets never need a band.
+    similarity = min(percent, 99) / 100
+
+    def bands(rows: int) -> int:
+        return math.ceil(math.log(missed) / math.log1p(-similarity ** rows))
+
+    rows = max((r for r in range(1, 33) if r * bands(r) <= HASHES), default=1)
+    return bands(rows), rows
 
 
 def shingle_set(text: str | None, words: int) -> np.ndarray:
@@ -47,35 +58,40 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(total ^ (total >> np.uint64(27)))
 
 
-def _minima(shingles: np.ndarray) -> np.ndarray:
-    least = np.full(HASHES, np.iinfo(np.uint64).max)
+def _minima(shingles: np.ndarray, factors: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    least = np.full(len(factors), np.iinfo(np.uint64).max)
     for start in range(0, len(shingles), 4096):
         part = shingles[start:start + 4096]
-        np.minimum(least, (part * FACTORS[:, None] + OFFSETS[:, None]).min(1), out=least)
+        np.minimum(least, (part * factors[:, None] + offsets[:, None]).min(1), out=least)
     return least
 
 
-def signatures(docs: DataFrame, words: int) -> DataFrame:
+def signatures(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
     """``(doc_id, n_shingles, content, bands, signature)`` for every document.
 
     ``content`` is a digest of the whole shingle set, null for an empty one;
-    ``bands`` are the keys under which candidates meet; ``signature`` has one
-    byte of each minimum.
+    ``bands`` are the keys under which candidates meet, each made of ``rows``
+    minima; ``signature`` has one byte of each minimum.
     """
+    random = np.random.default_rng(0)
+    factors = random.integers(1, 1 << 63, bands * rows, dtype=np.uint64) | np.uint64(1)
+    offsets = random.integers(0, 1 << 63, bands * rows, dtype=np.uint64)
+    weights = random.integers(1, 1 << 63, (bands, rows), dtype=np.uint64) | np.uint64(1)
+
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
+            signed = []
             for key, text in zip(batch["doc_id"], batch["text"]):
                 shingles = shingle_set(text, words)
                 if not len(shingles):
-                    rows.append((key, 0, None, [], b""))
+                    signed.append((key, 0, None, [], b""))
                     continue
-                least = _minima(shingles)
-                bands = (least.reshape(BANDS, BAND_ROWS) * WEIGHTS).sum(1)
-                bands = (bands ^ (bands >> np.uint64(29))) * WEIGHTS[:, 0]
-                rows.append((key, len(shingles), hashlib.md5(shingles.tobytes()).digest(), bands.view(np.int64),
-                             (least >> np.uint64(48)).astype(np.uint8).tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "content", "bands", "signature"])
+                least = _minima(shingles, factors, offsets)
+                keys = (least.reshape(bands, rows) * weights).sum(1)
+                keys = (keys ^ (keys >> np.uint64(29))) * weights[:, 0]
+                signed.append((key, len(shingles), hashlib.md5(shingles.tobytes()).digest(), keys.view(np.int64),
+                               (least >> np.uint64(48)).astype(np.uint8).tobytes()))
+            yield pd.DataFrame(signed, columns=["doc_id", "n_shingles", "content", "bands", "signature"])
 
     # pandas would turn whole numbers with a null among them into floats.
     signed = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(
@@ -97,10 +113,13 @@ def least_matches(agree: float, seen: int, missed: float) -> int:
     return matches
 
 
-def _needed_matches(similarity: float, missed: float) -> list[int]:
+def needed_matches(similarity: float, missed: float, hashes: int) -> list[int]:
+    """The matches needed after each batch, for a chance under ``missed`` to lose a similar pair in any."""
     # Bytes also agree by accident, once in 256 times.
     agree = similarity + (1 - similarity) / 256
-    return [least_matches(agree, seen, missed) for seen in range(BATCH, HASHES + 1, BATCH)]
+    looks = range(BATCH, hashes + 1, BATCH)
+    # A similar pair falls short up to 1 / (1 - agree) times as often as the posterior tells.
+    return [least_matches(agree, seen, missed * (1 - agree) / len(looks)) for seen in looks]
 
 
 def _alike(left: bytes, right: bytes, percent: int) -> bool:
@@ -109,12 +128,12 @@ def _alike(left: bytes, right: bytes, percent: int) -> bool:
     return 100 * common >= percent * (len(left) + len(right) - common)
 
 
-def _plausible(a: str, b: str, similarity: float, missed: float) -> Column:
-    needed = _needed_matches(similarity, missed)
+def _plausible(a: str, b: str, similarity: float, missed: float, hashes: int) -> Column:
+    needed = needed_matches(similarity, missed, hashes)
 
     @F.pandas_udf("boolean")
     def plausible(left: pd.Series, right: pd.Series) -> pd.Series:
-        left, right = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, HASHES) for s in (left, right))
+        left, right = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, hashes) for s in (left, right))
         open_, matches = np.arange(len(left)), np.zeros(len(left), int)
         for batch, least in enumerate(needed):
             part = slice(batch * BATCH, (batch + 1) * BATCH)
@@ -133,7 +152,7 @@ def _similar(a: str, b: str, percent: int) -> Column:
     return similar(a, b)
 
 
-def _links(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: int, missed: float) -> DataFrame:
+def _links(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: int, missed: float, hashes: int) -> DataFrame:
     """Those of the candidate ``pairs`` (a, b) whose full shingle sets are similar enough."""
     def both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
         for end in ("a", "b"):
@@ -141,12 +160,12 @@ def _links(pairs: DataFrame, signed: DataFrame, sets: DataFrame, percent: int, m
         return pairs
 
     pairs = both(pairs.distinct(), signed, "signature").where(
-        _plausible("signature_a", "signature_b", percent / 100, missed)).select("a", "b")
+        _plausible("signature_a", "signature_b", percent / 100, missed, hashes)).select("a", "b")
     return saved(both(pairs, sets, "shingles").where(
         _similar("shingles_a", "shingles_b", percent)).select("a", "b"), "similar")
 
 
-def _links_between_parts(members: DataFrame, signed: DataFrame, sets: DataFrame, percent: int, missed: float) -> DataFrame:
+def _links_between_parts(members: DataFrame, signed: DataFrame, sets: DataFrame, percent: int, missed: float, hashes: int) -> DataFrame:
     """Links (a, b) that join different components (``part``) within a band.
 
     All but the members of a band's largest component are compared with the
@@ -167,13 +186,13 @@ def _links_between_parts(members: DataFrame, signed: DataFrame, sets: DataFrame,
     blocks = few.unionByName(dealt(split, "all", "few").withColumn("own", F.lit(False))).select(
         "band", "few", "all", "own", "id", "part")
     blocks = blocks.join(signed.select("id", "signature"), "id").join(sets, "id")
-    needed = _needed_matches(percent / 100, missed)
+    needed = needed_matches(percent / 100, missed, hashes)
 
     def compare(block: pd.DataFrame) -> pd.DataFrame:
         own, all_ = block[block["own"]], block[~block["own"]]
         ids, parts = all_["id"].to_numpy(), all_["part"].to_numpy().copy()
         own_parts = own["part"].to_numpy().copy()
-        bytes_ = np.frombuffer(b"".join(all_["signature"]), np.uint8).reshape(-1, HASHES)
+        bytes_ = np.frombuffer(b"".join(all_["signature"]), np.uint8).reshape(-1, hashes)
         shingles, links = list(all_["shingles"]), []
         for i, (a, signature, own_set) in enumerate(zip(own["id"], own["signature"], own["shingles"])):
             signature = np.frombuffer(signature, np.uint8)
@@ -208,13 +227,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, missed:
       near copies costs a few comparisons a document, and no link that could
       join two components is left out.
     * Signatures are compared in batches, and a pair is given up once it is
-      similar enough with a chance under ``missed`` only. The rest are
-      checked on their full sets.
+      hardly ever similar enough. The rest are checked on their full sets.
+
+    A similar pair meets in no band or is given up with a chance under
+    ``missed``, both together.
 
     Texts without words, null ones included, link with nothing. Rows with the
     same doc_id count as one document and are kept or not together.
     """
-    signed = saved(signatures(docs, words), "signatures")
+    bands, rows = banding(percent, missed / 2)
+    signed = saved(signatures(docs, words, bands, rows), "signatures")
     classes = signed.where("content IS NOT NULL AND doc_id IS NOT NULL").groupBy("content").agg(F.min("doc_id").alias("id"))
     classes = saved(classes, "classes")
     heads = signed.withColumnRenamed("doc_id", "id").join(classes, ["content", "id"]).select(
@@ -236,10 +258,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, missed:
         F.col("doc_id").alias("id"), shingles("text").alias("shingles")), "shingles")
 
     pairs = members.where("id <> first").select(F.greatest("id", "first").alias("a"), F.least("id", "first").alias("b"))
-    links = _links(pairs, heads, sets, percent, missed)
+    links = _links(pairs, heads, sets, percent, missed / 2, bands * rows)
     joined = saved(members.join(components(links), "id", "left").select(
         "band", "id", F.coalesce("component", "id").alias("part")), "joined")
-    links = links.union(_links_between_parts(joined, heads, sets, percent, missed))
+    links = links.union(_links_between_parts(joined, heads, sets, percent, missed / 2, bands * rows))
 
     low = components(links).withColumnRenamed("id", "head")
     return (signed.select("doc_id", "n_shingles", "content")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import random
 from string import ascii_lowercase
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from lakeaudit.llm import fingerprints, license_scan, mixing, quality, secret_scan, toxicity, url_filter
 from lakeaudit.llm.components import components
 from lakeaudit.llm.embedding_dedup import near_duplicate_vectors
-from lakeaudit.llm.minhash_dedup import near_duplicates, without_near_duplicates
+from lakeaudit.llm.minhash_dedup import BATCH, banding, near_duplicates, needed_matches, without_near_duplicates
 
 DOCS = "doc_id bigint, text string, source string, fingerprint int, secrets int, __id int"
 
@@ -96,6 +97,27 @@ def test_near_duplicates_match_all_pairs(spark):
     assert without_near_duplicates(docs(spark, texts[:3] + [None]), 5, 80).count() == 2
 
 
+def test_rare_pairs_at_the_least_similarity_are_linked(spark):
+    # Invented pairs that share exactly 80 of 100 words, and none of 40 bands of 8 hashes.
+    texts = [" ".join([f"w{i}x{k}" for k in range(80)] + [f"{side}{i}x{k}" for k in range(10)])
+             for i in (2218, 6478, 8542, 9976, 10826, 11977) for side in "ab"]
+    got = near_duplicates(docs(spark, texts), words=1, percent=80).orderBy("doc_id").collect()
+    assert [r["component_id"] for r in got] == [i - i % 2 for i in range(12)]
+
+
+@pytest.mark.parametrize("percent", [1, 50, 80, 85, 99])
+def test_bands_and_pruning_together_keep_the_miss_chance(percent):
+    bands, rows = banding(percent, 5e-7)
+    similarity = percent / 100
+    agree = similarity + (1 - similarity) / 256
+    open_, lost = np.ones(1), (1 - similarity ** rows) ** bands
+    for least in needed_matches(similarity, 5e-7, bands * rows):
+        open_ = np.convolve(open_, [math.comb(BATCH, k) * agree ** k * (1 - agree) ** (BATCH - k) for k in range(BATCH + 1)])
+        lost += open_[:least].sum()
+        open_[:least] = 0
+    assert lost <= 1e-6
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["http://A.com/x", "https://www.example.com/en/1", "http://m.example.com/en/1?q", "http://x.net/es/", "http://com", "nothing", None]
     urls += [f"http://bad.org/{i}" for i in range(40)] + [f"http://good.org/{i}" for i in range(40)]
