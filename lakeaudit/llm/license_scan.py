@@ -11,17 +11,18 @@ from pyspark.sql import functions as F
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-# label | SPDX identifier | keyword that every notice has | full name, as a pattern
+# label | SPDX identifier | words of which every form of the name has one | full name, as a pattern
+# A name comes before those that it begins with.
 LICENSES = r"""
 apache | Apache-1\.0 | apache | apache (software )?license,? (version )?1\.0
 apache | Apache-1\.1 | apache | apache (software )?license,? (version )?1\.1
 apache | Apache-2\.0 | apache | apache (software )?license,? (version )?2(\.0)?
-mit | MIT | mit | (expat|mit)(/x11)? licen[sc]e
+mit | MIT | mit expat | (expat|mit)(/x11)? licen[sc]e
 mit | MIT-0 | mit | mit no attribution
 bsd-2-clause | BSD-2-Clause | bsd | (simplified|freebsd|2-clause) bsd licen[sc]e
 bsd-3-clause | BSD-3-Clause | bsd | (modified|revised|new|3-clause) bsd licen[sc]e
 bsd-4-clause | BSD-4-Clause | bsd | (original|old|4-clause) bsd licen[sc]e
-0bsd | 0BSD | 0bsd | zero-clause bsd
+0bsd | 0BSD | bsd | zero-clause bsd
 isc | ISC | isc | isc licen[sc]e
 gpl | GPL-1\.0(-only|-or-later|\+)? | gnu | gnu general public licen[sc]e,? (version |v)?1(\.0)?
 gpl | GPL-2\.0(-only|-or-later|\+)? | gnu | gnu general public licen[sc]e,? (version |v)?2(\.0)?
@@ -35,31 +36,31 @@ mpl | MPL-1\.1 | mozilla | mozilla public licen[sc]e,? (version |v)?1\.1
 mpl | MPL-2\.0 | mozilla | mozilla public licen[sc]e,? (version |v)?2\.0
 epl | EPL-1\.0 | eclipse | eclipse public licen[sc]e,? (-|version|v)? ?1\.0
 epl | EPL-2\.0 | eclipse | eclipse public licen[sc]e,? (-|version|v)? ?2\.0
-cddl | CDDL-1\.[01] | cddl | common development and distribution licen[sc]e
+cddl | CDDL-1\.[01] | distribution | common development and distribution licen[sc]e
 cpl | CPL-1\.0 | common | common public licen[sc]e
 eupl | EUPL-1\.[12] | european | european union public licen[sc]e
 artistic | Artistic-[12]\.0 | artistic | (the )?artistic licen[sc]e
 boost | BSL-1\.0 | boost | boost software licen[sc]e
 zlib | Zlib | zlib | zlib(/libpng)? licen[sc]e
 unlicense | Unlicense | unlicense | (the )?unlicense
-wtfpl | WTFPL | wtfpl | do what the fuck you want to public licen[sc]e
+wtfpl | WTFPL | fuck | do what the fuck you want to public licen[sc]e
 python | PSF-2\.0 | python | python software foundation licen[sc]e
 php | PHP-3\.01? | php | (the )?php licen[sc]e
 postgresql | PostgreSQL | postgresql | (the )?postgresql licen[sc]e
 openssl | OpenSSL | openssl | openssl licen[sc]e
 ofl | OFL-1\.[01] | sil | sil open font licen[sc]e
-odbl | ODbL-1\.0 | odbl | open data(base| commons open database) licen[sc]e
+odbl | ODbL-1\.0 | database | open data(base| commons open database) licen[sc]e
 upl | UPL-1\.0 | universal | universal permissive licen[sc]e
 ms-pl | MS-PL | microsoft | microsoft public licen[sc]e
 ms-rl | MS-RL | microsoft | microsoft reciprocal licen[sc]e
 ncsa | NCSA | ncsa | (university of illinois/)?ncsa open source licen[sc]e
 cc0 | CC0-1\.0 | cc0 | cc0( 1\.0)?( universal)?
-cc-by | CC-BY-[1-4]\.[05] | cc | (cc[ -]by|creative commons attribution)( [1-4]\.[05])?
-cc-by-sa | CC-BY-SA-[1-4]\.[05] | cc | (cc[ -]by-sa|creative commons attribution-sharealike)( [1-4]\.[05])?
-cc-by-nd | CC-BY-ND-[1-4]\.[05] | cc | (cc[ -]by-nd|creative commons attribution-noderivs)( [1-4]\.[05])?
-cc-by-nc | CC-BY-NC-[1-4]\.[05] | cc | (cc[ -]by-nc|creative commons attribution-noncommercial)( [1-4]\.[05])?
-cc-by-nc-sa | CC-BY-NC-SA-[1-4]\.[05] | cc | (cc[ -]by-nc-sa|creative commons attribution-noncommercial-sharealike)( [1-4]\.[05])?
-cc-by-nc-nd | CC-BY-NC-ND-[1-4]\.[05] | cc | (cc[ -]by-nc-nd|creative commons attribution-noncommercial-noderivs)( [1-4]\.[05])?
+cc-by-nc-nd | CC-BY-NC-ND-[1-4]\.[05] | cc creative | (cc[ -]by-nc-nd|creative commons attribution-noncommercial-noderivs)( [1-4]\.[05])?
+cc-by-nc-sa | CC-BY-NC-SA-[1-4]\.[05] | cc creative | (cc[ -]by-nc-sa|creative commons attribution-noncommercial-sharealike)( [1-4]\.[05])?
+cc-by-nc | CC-BY-NC-[1-4]\.[05] | cc creative | (cc[ -]by-nc|creative commons attribution-noncommercial)( [1-4]\.[05])?
+cc-by-nd | CC-BY-ND-[1-4]\.[05] | cc creative | (cc[ -]by-nd|creative commons attribution-noderivs)( [1-4]\.[05])?
+cc-by-sa | CC-BY-SA-[1-4]\.[05] | cc creative | (cc[ -]by-sa|creative commons attribution-sharealike)( [1-4]\.[05])?
+cc-by | CC-BY-[1-4]\.[05] | cc creative | (cc[ -]by|creative commons attribution)( [1-4]\.[05])?
 """
 
 # Ways to state a licence, the surest first: pattern around {id} or {name}, and how sure it is.
@@ -76,24 +77,41 @@ WORDINGS = [
     ("mit", "permission", r"permission is hereby granted, free of charge, to any person obtaining a copy", 0.95),
     ("isc", "permission", r"permission to use, copy, modify, and(/or)? distribute this software for any purpose", 0.9),
     ("bsd-2-clause", "redistribution", r"redistribution and use in source and binary forms, with or without modification", 0.85),
-    ("public-domain", "public", r"(released|dedicated|placed) (in|to|into) the public domain", 0.9),
-    ("proprietary", "rights", r"all rights reserved", 0.5),
+    ("public-domain", "domain", r"(released|dedicated|placed) (in|to|into) the public domain", 0.9),
+    ("proprietary", "reserved", r"all rights reserved", 0.5),
 ]
 
 
+def _licenses() -> list[list[str]]:
+    return [[part.strip() for part in line.split(" | ")] for line in LICENSES.strip().splitlines()]
+
+
 def signature_rules() -> list[tuple[int, str, str, str, float]]:
     """The rules in order of priority: ``(priority, keyword, label, pattern, certainty)``.
 
-    Every licence is combined with every way to state it; wordings follow.
+    Every licence is combined with every way to state it; wordings follow. A
+    rule has one row for each keyword, and whatever it matches has one of them.
     """
-    licenses = [[part.strip() for part in line.split(" | ")] for line in LICENSES.strip().splitlines()]
-    rules = [(key, label, notice.format(id=spdx, name=f"({name})"), sure)
-             for notice, sure in NOTICES for label, spdx, key, name in licenses]
-    # An SPDX line has the identifier only, so its own first letters are the keyword.
-    count = len(licenses)
-    rules = [(re.match(r"\w+", licenses[i % count][1])[0].lower() if i < count else r[0], *r[1:]) for i, r in enumerate(rules)]
-    rules += [(key, label, pattern, sure) for label, key, pattern, sure in WORDINGS]
-    return [(i, key, label, "(?is)" + pattern.replace(" ", r"\s+"), sure) for i, (key, label, pattern, sure) in enumerate(rules)]
+    rules = []
+    for notice, sure in NOTICES:
+        for label, spdx, words, name in _licenses():
+            keys = set(words.split()) if "{name}" in notice else set()
+            if "{id}" in notice:
+                keys.add(re.match(r"\w+", spdx)[0].lower())
+            rules.append((sorted(keys), label, notice.format(id=spdx, name=f"({name})"), sure))
+    rules += [([key], label, pattern, sure) for label, key, pattern, sure in WORDINGS]
+    return [(i, key, label, "(?is)" + pattern.replace(" ", r"\s+"), sure)
+            for i, (keys, label, pattern, sure) in enumerate(rules) for key in keys]
+
+
+def _any_word(words: set[str]) -> str:
+    return r"(?<!\w)(" + "|".join(sorted(words, key=lambda w: (-len(w), w))) + ")(?![a-z])"
+
+
+def hints() -> str:
+    """A pattern that every text with a notice matches: the word licence, or a keyword of what is named without it."""
+    keys = {key for _, _, words, name in _licenses() if "licen" not in name for key in words.split()}
+    return "(?i)licen[sc]e|" + _any_word(keys | {key for _, key, _, _ in WORDINGS})
 
 
 def phrase_places(text: str, phrases: list[str]) -> Column:
@@ -128,10 +146,9 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     """
     spark: SparkSession = docs.sparkSession
     rules = spark.createDataFrame(signature_rules(), "priority int, keyword string, label string, pattern string, certainty double")
-    keys = "|".join(sorted({r[1] for r in signature_rules()}, key=len, reverse=True))
-    hints = r"(?i)licen[sc]e|spdx|copyright|public\s+domain|creative\s+commons|\bcc[ -]by|\bcc0|redistribution|permission|rights\s+reserved"
-    hinted = docs.select("doc_id", "text").where(F.col("text").rlike(hints))
-    words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(rf"(?i)\b({keys})(?![a-z])"), F.lit(1)), F.lower))
+    hinted = docs.select("doc_id", "text").where(F.col("text").rlike(hints()))
+    keys = "(?i)" + _any_word({r[1] for r in signature_rules()})
+    words = F.array_distinct(F.transform(F.regexp_extract_all("text", F.lit(keys), F.lit(1)), F.lower))
     tried = hinted.withColumn("keyword", F.explode(words)).join(F.broadcast(rules), "keyword")
     tried = tried.where("text RLIKE pattern")
     gaps, found = F.expr("split(text, pattern, -1)"), F.expr("regexp_extract_all(text, pattern, 0)")

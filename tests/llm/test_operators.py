@@ -6,6 +6,7 @@ import itertools
 import math
 import os
 import random
+import re
 from string import ascii_lowercase
 
 import numpy as np
@@ -183,6 +184,45 @@ def test_licenses(spark):
     assert len(license_scan.signature_rules()) > 200
 
 
+def example(pattern, r):
+    """A text that the pattern matches, with optional parts and alternatives chosen by ``r``."""
+    def made(items):
+        out = ""
+        for kind, value in items:
+            kind = str(kind)
+            if kind == "LITERAL":
+                out += chr(value)
+            elif kind == "IN":
+                out += made([r.choice(value)])
+            elif kind in ("CATEGORY", "ANY"):
+                out += " "
+            elif kind == "RANGE":
+                out += chr(value[0])
+            elif kind == "BRANCH":
+                out += made(r.choice(value[1]))
+            elif kind == "SUBPATTERN":
+                out += made(value[3])
+            elif kind.endswith("_REPEAT"):
+                out += "".join(made(value[2]) for _ in range(r.randint(value[0], min(value[1], value[0] + 1))))
+        return out
+
+    return made(re._parser.parse(pattern))
+
+
+def test_every_license_rule_finds_a_text_with_only_its_notice(spark):
+    rules = {r[0]: (re.compile(r[3]), r[2]) for r in license_scan.signature_rules()}
+    texts = [example(pattern.pattern, random.Random(i)) for pattern, _ in rules.values() for i in range(4)]
+    texts += ["License: GPL-3.0", "License: MPL-2.0", "Expat License", "Zero-Clause BSD", "MIT No Attribution",
+              "Creative Commons Attribution", "Common Development and Distribution License"]
+    got = {r["doc_id"]: {x["label"] for x in r["licenses"]} for r in license_scan.scan_licenses(docs(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        hits = [(m.start(), m.end(), n, label) for n, (pattern, label) in rules.items() for m in pattern.finditer(text)]
+        kept = {x[3] for x in hits if not any(y[0] <= x[0] and y[1] >= x[1] and (
+            y[2] < x[2] or y[2] == x[2] and y[1] - y[0] > x[1] - x[0]) for y in hits)}
+        assert kept and got.get(i) == kept, text
+    assert [got[len(texts) - 7 + i] for i in range(7)] == [{x} for x in ("gpl", "mpl", "mit", "0bsd", "mit", "cc-by", "cddl")]
+
+
 def test_quality_and_toxicity_on_held_out_rows(spark):
     # Invented texts: shouting is bad quality, "scum" stands for abuse.
     texts = [" ".join(words(i, 80)).upper() + "!!" if i % 4 == 0 else " ".join(words(i, 80) + ["scum"] * (i % 4 == 1)) for i in range(160)]
