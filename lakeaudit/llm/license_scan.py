@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
-# label | SPDX identifier | words of which every form of the name has one | full name, as a pattern
+# label | SPDX identifier | words of which every form of the name has one | full name, as a pattern | version, if it has several
 # A name comes before those that it begins with.
 LICENSES = r"""
-apache | Apache-1\.0 | apache | apache (software )?license,? (version )?1\.0
-apache | Apache-1\.1 | apache | apache (software )?license,? (version )?1\.1
-apache | Apache-2\.0 | apache | apache (software )?license,? (version )?2(\.0)?
+apache | Apache-1\.0 | apache | apache (software )?license | 1\.0
+apache | Apache-1\.1 | apache | apache (software )?license | 1\.1
+apache | Apache-2\.0 | apache | apache (software )?license | 2(\.0)?
 mit | MIT | mit expat | (expat|mit)(/x11)? licen[sc]e
 mit | MIT-0 | mit | mit no attribution
 bsd-2-clause | BSD-2-Clause | bsd | (simplified|freebsd|2-clause) bsd licen[sc]e
@@ -24,18 +24,18 @@ bsd-3-clause | BSD-3-Clause | bsd | (modified|revised|new|3-clause) bsd licen[sc
 bsd-4-clause | BSD-4-Clause | bsd | (original|old|4-clause) bsd licen[sc]e
 0bsd | 0BSD | bsd | zero-clause bsd
 isc | ISC | isc | isc licen[sc]e
-gpl | GPL-1\.0(-only|-or-later|\+)? | gnu | gnu general public licen[sc]e,? (version |v)?1(\.0)?
-gpl | GPL-2\.0(-only|-or-later|\+)? | gnu | gnu general public licen[sc]e,? (version |v)?2(\.0)?
-gpl | GPL-3\.0(-only|-or-later|\+)? | gnu | gnu general public licen[sc]e,? (version |v)?3(\.0)?
+gpl | GPL-1\.0(-only|-or-later|\+)? | gnu | gnu general public licen[sc]e | 1(\.0)?
+gpl | GPL-2\.0(-only|-or-later|\+)? | gnu | gnu general public licen[sc]e | 2(\.0)?
+gpl | GPL-3\.0(-only|-or-later|\+)? | gnu | gnu general public licen[sc]e | 3(\.0)?
 lgpl | LGPL-2\.0(-only|-or-later|\+)? | gnu | gnu library general public licen[sc]e
-lgpl | LGPL-2\.1(-only|-or-later|\+)? | gnu | gnu lesser general public licen[sc]e,? (version |v)?2\.1
-lgpl | LGPL-3\.0(-only|-or-later|\+)? | gnu | gnu lesser general public licen[sc]e,? (version |v)?3(\.0)?
+lgpl | LGPL-2\.1(-only|-or-later|\+)? | gnu | gnu lesser general public licen[sc]e | 2\.1
+lgpl | LGPL-3\.0(-only|-or-later|\+)? | gnu | gnu lesser general public licen[sc]e | 3(\.0)?
 agpl | AGPL-3\.0(-only|-or-later|\+)? | gnu | gnu affero general public licen[sc]e
 gfdl | GFDL-1\.[123](-only|-or-later)? | gnu | gnu free documentation licen[sc]e
-mpl | MPL-1\.1 | mozilla | mozilla public licen[sc]e,? (version |v)?1\.1
-mpl | MPL-2\.0 | mozilla | mozilla public licen[sc]e,? (version |v)?2\.0
-epl | EPL-1\.0 | eclipse | eclipse public licen[sc]e,? (-|version|v)? ?1\.0
-epl | EPL-2\.0 | eclipse | eclipse public licen[sc]e,? (-|version|v)? ?2\.0
+mpl | MPL-1\.1 | mozilla | mozilla public licen[sc]e | 1\.1
+mpl | MPL-2\.0 | mozilla | mozilla public licen[sc]e | 2\.0
+epl | EPL-1\.0 | eclipse | eclipse public licen[sc]e | 1\.0
+epl | EPL-2\.0 | eclipse | eclipse public licen[sc]e | 2\.0
 cddl | CDDL-1\.[01] | distribution | common development and distribution licen[sc]e
 cpl | CPL-1\.0 | common | common public licen[sc]e
 eupl | EUPL-1\.[12] | european | european union public licen[sc]e
@@ -55,14 +55,21 @@ ms-pl | MS-PL | microsoft | microsoft public licen[sc]e
 ms-rl | MS-RL | microsoft | microsoft reciprocal licen[sc]e
 ncsa | NCSA | ncsa | (university of illinois/)?ncsa open source licen[sc]e
 cc0 | CC0-1\.0 | cc0 | cc0( 1\.0)?( universal)?
-cc-by-nc-nd | CC-BY-NC-ND-[1-4]\.[05] | cc creative | (cc[ -]by-nc-nd|creative commons attribution-noncommercial-noderivs)( [1-4]\.[05])?
-cc-by-nc-sa | CC-BY-NC-SA-[1-4]\.[05] | cc creative | (cc[ -]by-nc-sa|creative commons attribution-noncommercial-sharealike)( [1-4]\.[05])?
-cc-by-nc | CC-BY-NC-[1-4]\.[05] | cc creative | (cc[ -]by-nc|creative commons attribution-noncommercial)( [1-4]\.[05])?
-cc-by-nd | CC-BY-ND-[1-4]\.[05] | cc creative | (cc[ -]by-nd|creative commons attribution-noderivs)( [1-4]\.[05])?
-cc-by-sa | CC-BY-SA-[1-4]\.[05] | cc creative | (cc[ -]by-sa|creative commons attribution-sharealike)( [1-4]\.[05])?
-cc-by | CC-BY-[1-4]\.[05] | cc creative | (cc[ -]by|creative commons attribution)( [1-4]\.[05])?
+cc-by-nc-nd | CC-BY-NC-ND-[1-4]\.[05] | cc creative | (cc[\s-]by-nc-nd|creative commons attribution-noncommercial-noderivs)( [1-4]\.[05])?
+cc-by-nc-sa | CC-BY-NC-SA-[1-4]\.[05] | cc creative | (cc[\s-]by-nc-sa|creative commons attribution-noncommercial-sharealike)( [1-4]\.[05])?
+cc-by-nc | CC-BY-NC-[1-4]\.[05] | cc creative | (cc[\s-]by-nc|creative commons attribution-noncommercial)( [1-4]\.[05])?
+cc-by-nd | CC-BY-ND-[1-4]\.[05] | cc creative | (cc[\s-]by-nd|creative commons attribution-noderivs)( [1-4]\.[05])?
+cc-by-sa | CC-BY-SA-[1-4]\.[05] | cc creative | (cc[\s-]by-sa|creative commons attribution-sharealike)( [1-4]\.[05])?
+cc-by | CC-BY-[1-4]\.[05] | cc creative | (cc[\s-]by|creative commons attribution)( [1-4]\.[05])?
 """
 
+# What stands between a name and its version, as in "License, v. 2.0" or in the GNU file headers.
+BEFORE_VERSION = (r"([\s,;:(*#/-]*+as published by the free software foundation[\s,;:*#/-]*+(either)?)?"
+                  r"[\s,;:(*#/-]*+(version|ver\.?|v\.?)?[\s*#/]*+")
+
+# Space between words, or a line break within a comment.
+SPACE = r"\s[\s*#/;%-]*+"
+
 # Ways to state a licence, the surest first: pattern around {id} or {name}, and how sure it is.
 NOTICES = [
     (r"spdx-license-identifier:[ \t]*{id}(?![\w.-])", 1.0),
@@ -89,18 +96,22 @@ def _licenses() -> list[list[str]]:
 def signature_rules() -> list[tuple[int, str, str, str, float]]:
     """The rules in order of priority: ``(priority, keyword, label, pattern, certainty)``.
 
-    Every licence is combined with every way to state it; wordings follow. A
-    rule has one row for each keyword, and whatever it matches has one of them.
+    Every licence is combined with every way to state it. Names without their
+    version follow, then wordings. A rule has one row for each keyword, and
+    whatever it matches has one of them.
     """
     rules = []
     for notice, sure in NOTICES:
-        for label, spdx, words, name in _licenses():
+        for label, spdx, words, name, *version in _licenses():
             keys = set(words.split()) if "{name}" in notice else set()
             if "{id}" in notice:
                 keys.add(re.match(r"\w+", spdx)[0].lower())
-            rules.append((sorted(keys), label, notice.format(id=spdx, name=f"({name})"), sure))
+            rules.append((sorted(keys), label, notice.format(id=spdx, name=f"({name}{''.join(BEFORE_VERSION + v for v in version)})"), sure))
+    unversioned = {(label, words, name): None for label, _, words, name, *version in _licenses() if version}
+    rules += [(words.split(), label, notice.replace("{id}|", "").format(name=f"({name})"), sure)
+              for notice, sure in NOTICES for label, words, name in unversioned if "{name}" in notice]
     rules += [([key], label, pattern, sure) for label, key, pattern, sure in WORDINGS]
-    return [(i, key, label, "(?is)" + pattern.replace(" ", r"\s+"), sure)
+    return [(i, key, label, "(?is)" + re.sub(r"(?<!\[) ", lambda _: SPACE, pattern), sure)
             for i, (keys, label, pattern, sure) in enumerate(rules) for key in keys]
 
 
@@ -110,7 +121,7 @@ def _any_word(words: set[str]) -> str:
 
 def hints() -> str:
     """A pattern that every text with a notice matches: the word licence, or a keyword of what is named without it."""
-    keys = {key for _, _, words, name in _licenses() if "licen" not in name for key in words.split()}
+    keys = {key for _, _, words, name, *_ in _licenses() if "licen" not in name for key in words.split()}
     return "(?i)licen[sc]e|" + _any_word(keys | {key for _, key, _, _ in WORDINGS})
 
 

@@ -223,6 +223,21 @@ def test_every_license_rule_finds_a_text_with_only_its_notice(spark):
     assert [got[len(texts) - 7 + i] for i in range(7)] == [{x} for x in ("gpl", "mpl", "mit", "0bsd", "mit", "cc-by", "cddl")]
 
 
+def test_standard_file_headers_name_their_license(spark):
+    gnu = " *\n * This is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public\n" \
+          " * License as published by the Free Software Foundation; either\n * version {} of the License, or any later version."
+    texts = {
+        "# This Source Code Form is subject to the terms of the Mozilla Public\n# License, v. 2.0. If a copy": "mpl",
+        gnu.format("Lesser General", "2.1"): "lgpl", gnu.format("General", "2"): "gpl",
+        " * Licensed under the Apache License, Version 2.0 (the \"License\");": "apache",
+        "made available under the terms of the Eclipse Public License v1.0": "epl", "Eclipse Public License - v 2.0": "epl",
+        "Mozilla Public License": "mpl", "the GNU Lesser General Public License": "lgpl", "under the Apache License": "apache",
+        "the GNU General Public License": "gpl", "Eclipse Public License": "epl"}
+    got = {r["doc_id"]: r["licenses"] for r in license_scan.scan_licenses(docs(spark, list(texts))).collect()}
+    assert [{x["label"] for x in got.get(i, [])} for i in range(len(texts))] == [{label} for label in texts.values()]
+    assert "2.0" in got[0][0]["text"] and "2.1" in got[1][0]["text"]
+
+
 def test_quality_and_toxicity_on_held_out_rows(spark):
     # Invented texts: shouting is bad quality, "scum" stands for abuse.
     texts = [" ".join(words(i, 80)).upper() + "!!" if i % 4 == 0 else " ".join(words(i, 80) + ["scum"] * (i % 4 == 1)) for i in range(160)]
