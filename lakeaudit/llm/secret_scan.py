@@ -18,6 +18,9 @@ FORMATS = {
 # Strings long enough for a key that aren't just letters of one case.
 CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[a-z]*[A-Z0-9+/_-])(?=[A-Z]*[a-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
 
+# Words and numbers with marks between them, as in paths and dated names.
+PLAIN = r"^[+/_-]*(([A-Za-z]+|[0-9]+)([+/_-]+|$))*$"
+
 # The characters that the models tell apart; all others count as one more.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 SYMBOLS = len(ALPHABET) + 1
@@ -78,18 +81,28 @@ def train_randomness(strings: DataFrame) -> list[float]:
 def labelled_strings(docs: DataFrame, sample: int = 2000) -> DataFrame:
     """Labelled strings from a sample of at most ``sample`` documents.
 
-    Ordinary ones are the texts' own words, alone and joined as in names,
-    paths and identifiers. Random ones are digests of
-    the document ids, written in the alphabets that keys use.
+    Ordinary ones are all words, numbers, dates, paths and identifiers of the
+    whole texts, but for long ones that mix letters and digits, which may be
+    keys. Their parts also count joined as in names and paths, with and without
+    dates and numbers, so that texts with few digits teach those as well. Random ones are
+    digests of the document ids, written in the alphabets that keys use.
     """
-    docs = bounded_sample(docs.select("doc_id", "text"), "doc_id", sample).select("doc_id", F.slice(
-        F.regexp_extract_all("text", F.lit("[A-Za-z]{4,}"), F.lit(0)), 1, 300).alias("words"))
+    docs = bounded_sample(docs.select("doc_id", "text"), "doc_id", sample).select("doc_id", F.filter(
+        F.regexp_extract_all("text", F.lit("[A-Za-z0-9+/_-]+"), F.lit(0)),
+        lambda w: (F.char_length(w) < 20) | w.rlike(PLAIN)).alias("words"))
     words = docs.select(F.explode("words").alias("string"), F.lit(False).alias("random"))
     runs = docs.where("size(words) > 3").select(F.explode(F.expr(
         "transform(sequence(1, size(words) - 3, 4), i -> slice(words, i, 4))")).alias("run"))
-    styles = F.array(F.array_join("run", "_"), F.array_join("run", "/"), F.array_join(F.transform("run", F.initcap), ""))
+    day = F.date_add(F.lit("2000-01-01").cast("date"), F.pmod(F.xxhash64("run"), F.lit(12000)).cast("int"))
+    number = F.pmod(F.xxhash64("run", F.lit(1)), F.lit(10 ** 12))
+    first, last = F.element_at("run", 1), F.element_at("run", 4)
+    styles = F.array(*[F.array_join("run", mark) for mark in "_/-"], F.array_join(F.transform("run", F.initcap), ""),
+                     F.concat_ws("/", first, F.date_format(day, "yyyy/MM/dd"), last),
+                     F.concat_ws("_", first, F.date_format(day, "yyyy-MM-dd"), F.date_format(day, "yyyyMMdd"), last),
+                     F.concat_ws("_", first, F.regexp_replace(F.lpad(number.cast("string"), 12, "0"), "^(.{6})(.{3})", "$1-$2-"), last))
     digest = F.sha2(F.col("doc_id").cast("string"), 512)
-    keys = F.array(F.base64(F.unhex(digest)), F.base64(F.unhex(F.sha2(digest, 512))), digest, F.upper(digest))
+    key = F.base64(F.unhex(digest))
+    keys = F.array(key, F.translate(key, "+/", "-_"), F.base64(F.unhex(F.sha2(digest, 512))), digest, F.upper(digest))
     return words.union(runs.select(F.explode(styles), F.lit(False))).union(docs.select(F.explode(keys), F.lit(True)))
 
 

@@ -158,6 +158,19 @@ def test_secrets(spark):
     assert found[0]["clean"] == 'é [secret]" x' and found[4]["clean"] is None and found[1]["clean"] == "token=abc"
 
 
+def test_clean_names_with_digits_and_hyphens_are_no_secrets(spark):
+    # Plain sentences to learn from; the names and the keys below are made up for this test.
+    plain = ("the release notes of this project describe every change since last summer and where the images reports "
+             "backups and meeting minutes are stored so that anyone can look up what was decided and when").split()
+    clean = ["docs/2024/03/release-notes", "meeting-minutes-2023-11-05", "backup_20240317_142530_full", "images/2019-07/summer-party-12",
+             "2024-03-17/2024-04-02", "555-0100-555-0199-555", "reports/2021/q3/summary-final-2"]
+    keys = ["q9XzT4vLw2Kp7RbN5mJc8Hd", "Zk3-vQ8_tYw1LxB7nR5uGd2Jf", "hT7/pW2+xKq9VbZ4mNc6RsLd"]
+    rows = docs(spark, clean + keys + [" ".join(random.Random(i).choices(plain, k=200)) for i in range(60)])
+    model = secret_scan.train_randomness(secret_scan.labelled_strings(rows.where("doc_id >= 10")))
+    found = secret_scan.scan_secrets(rows, model).orderBy("doc_id").collect()
+    assert [len(r["secrets"]) for r in found] == [0] * len(clean) + [1] * len(keys) + [0] * 60
+
+
 def test_pipeline_stages_keep_odd_rows_in_order(spark, tmp_path):
     import corpus_pipeline
     # Made-up documents: copies, an invented token, a null and an empty text.
