@@ -34,7 +34,8 @@ class Codec:
 
     The tokenizers library does the encoding. Unless a piece of the model
     reaches from one word into the next, words are encoded apart, each
-    different word once, as texts repeat most of theirs.
+    different word once, as texts repeat most of theirs. SentencePiece encodes
+    each new word as well, and a difference is an error.
     """
 
     def __init__(self, model: bytes, remembered: int = 500_000):
@@ -56,6 +57,11 @@ class Codec:
         special = {UNKNOWN: trainer.unk_surface.encode(), CONTROL: b""}
         self.surfaces = [special[p.type] if p.type in special else bytes([int(p.piece[3:-1], 16)]) if p.type == BYTE
                          else p.piece.replace(MARK, " ").encode() for p in pieces]
+        # Words are normalised already when SentencePiece gets them.
+        plain = sentencepiece_model_pb2.ModelProto.FromString(model)
+        plain.normalizer_spec.precompiled_charsmap = b""
+        plain.normalizer_spec.add_dummy_prefix = plain.normalizer_spec.remove_extra_whitespaces = False
+        self.original = SentencePieceProcessor(model_proto=plain.SerializeToString())
         self.known: dict[str, bytes] = {}
         self.remembered = remembered
 
@@ -70,8 +76,11 @@ class Codec:
         """The ids of each text. The library spreads the new words over its threads."""
         words = [WORD.findall(t) if self.by_word else [t] for t in map(self.normalise, texts)]
         new = list(set(chain.from_iterable(words)).difference(self.known))
-        ids = (array("i", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))
-        fresh = dict(zip(new, ids))
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        for word, ids, expected in zip(new, found, self.original.encode(new)):
+            if ids != expected:
+                raise ValueError(f"the rebuilt tokenizer differs from SentencePiece on {word[:80]!r}")
+        fresh = {word: array("i", ids).tobytes() for word, ids in zip(new, found)}
         if len(self.known) < self.remembered:
             self.known.update(fresh)
             fresh = self.known
@@ -96,13 +105,15 @@ def encode_documents(docs: DataFrame, model: bytes, checked: int = 2, rows: int
     all three, an empty one no ids. Repeated rows are encoded each.
 
     Texts are encoded and handed back ``rows`` at a time, which bounds the
-    memory in use. The first ``checked`` texts of every batch are also encoded
-    by SentencePiece itself, and the task fails if an id differs.
+    memory in use. SentencePiece itself also encodes each new word, and the
+    first ``checked`` texts of every batch as a whole, or all texts if the model
+    changes characters or white space. The task fails if an id differs.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, original = _loaded(model)
+        changes = codec.characters or codec.rules.remove_extra_whitespaces
         for batch in batches:
-            for text in batch.column("text").slice(0, checked).drop_null().to_pylist():
+            for text in batch.column("text").slice(0, len(batch) if changes else checked).drop_null().to_pylist():
                 if original.encode(text) != codec.encode([text])[0].tolist():
                     raise ValueError(f"the rebuilt tokenizer differs from SentencePiece on {text[:80]!r}")
             for part in (batch.slice(start, rows) for start in range(0, len(batch), rows)):

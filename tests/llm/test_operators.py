@@ -295,3 +295,10 @@ def test_unigram_model_with_byte_fallback_is_rebuilt_exactly():
     found = codec.encode(texts)
     assert [ids.tolist() for ids in found] == [original.encode(t) for t in texts]
     assert [codec.decode(ids) for ids in found] == texts
+
+    # Other scores give other ids, which decode to the same text.
+    model.pieces[-1].score = 0
+    codec = Codec(model.SerializeToString())
+    codec.tokenizer = Codec(original.serialized_model_proto()).tokenizer
+    with pytest.raises(ValueError, match="differs"):
+        codec.encode(["abc"])
