@@ -285,3 +285,21 @@ def description_coverage(catalog_before: DataFrame, catalog_after: DataFrame) ->
     return j.select("dataset", F.col("__n_documented_before").alias("n_columns"),
                     "documented_before", "documented_after",
                     (F.col("documented_after") / F.col("__n_documented_before")).alias("share_after"))
+
+
+def missing_entries(dictionary: DataFrame, tables: DataFrame, columns: DataFrame) -> DataFrame:
+    """Dictionary rows for described columns that no usable dictionary row names.
+
+    ``tables`` and ``columns`` list one environment. Columns of unreadable
+    tables and columns without a text are left out. An entry names a column if
+    dataset and table are equal and the column name is equal ignoring case;
+    rows without a text (NULL) do not count, an empty text does. The new rows
+    carry the column's own stripped description, so a sync changes nothing.
+    """
+    named = dictionary_entries(dictionary).select("dataset", "table_name", F.lower("column_name").alias("__lc")).distinct()
+    readable = table_states(tables).where("fetch_error IS NULL").select("dataset", "table_name")
+    described = columns.select("dataset", "table_name", "column_name", strip_ws("description").alias("column_metadata"),
+                               F.lower("column_name").alias("__lc")).where("column_metadata <> ''").distinct()
+    return (described.join(readable, ["dataset", "table_name"], "left_semi")
+            .join(named, ["dataset", "table_name", "__lc"], "left_anti")
+            .select(F.col("dataset").alias("target_dataset_name"), "table_name", "column_name", "column_metadata"))

@@ -83,14 +83,14 @@ def transitions(audit: DataFrame) -> DataFrame:
 def time_to_promotion(audit: DataFrame, label: str = "preprod") -> DataFrame:
     """First preprod-only sighting and the first ``in both`` after it, per table.
 
-    Tables seen in both before that sighting never waited and are left out.
+    Tables seen in both at a run before that sighting never waited and are left out.
     """
     first = audit.where(F.col("status") == only_in(label)).groupBy(*TABLE).agg(
         F.min("run_time").alias("first_preprod"))
-    both = audit.where(F.col("status") == IN_BOTH).select(*TABLE, F.col("run_time").alias("__t"))
-    # Only a table whose first sighting in both comes later has waited.
-    promo = both.groupBy(*TABLE).agg(F.min("__t").alias("promoted")).join(first, TABLE).where(
-        F.col("promoted") > F.col("first_preprod"))
+    both = audit.where(F.col("status") == IN_BOTH).select(*TABLE, "run_time").join(first, TABLE)
+    promo = both.groupBy(*TABLE, "first_preprod").agg(
+        F.min("run_time").alias("__first"), F.min(F.when(F.col("run_time") > F.col("first_preprod"), F.col("run_time"))).alias("promoted"))
+    promo = promo.where("promoted IS NOT NULL AND __first >= first_preprod")
     days = (F.unix_micros("promoted") - F.unix_micros("first_preprod")) / 86_400_000_000
     return promo.select(*TABLE, "first_preprod", "promoted", days.alias("days"))
 
@@ -112,3 +112,32 @@ def stale_preprod(audit: DataFrame, min_days: float = 30.0, label: str = "prepro
     cur = streaks.join(F.broadcast(last), F.col("__end") == F.col("__last"))
     days = (F.unix_micros("__last_time") - F.unix_micros("since")) / 86_400_000_000
     return cur.select(*TABLE, "since", days.alias("days")).where(F.col("days") >= min_days)
+
+
+def written_while_absent(log: DataFrame, audit: DataFrame, label: str = "prod") -> DataFrame:
+    """Job-log rows stamped while, by the audit, their table was not in environment ``label``.
+
+    ``audit_run`` is the latest run at or before the log row's time, and
+    ``seen`` how that run saw the table: only in the other environment (its
+    status), or ``absent``. Rows from before the first run are left out, and so
+    are those of tables that no run names.
+
+    Runs are looked up by day: each run is listed under every day from its own
+    to that of the next one, so a log row meets only the few runs of its day.
+    """
+    runs = audit.select("run_time").distinct().withColumn("next_run", F.lead("run_time").over(Window.orderBy("run_time")))
+    last = log.agg(F.max("timestamp").alias("last_entry"))
+    ends = F.greatest("run_time", F.coalesce("next_run", "last_entry"))
+    by_day = runs.crossJoin(F.broadcast(last)).select(
+        F.col("run_time").alias("audit_run"), "next_run",
+        F.explode(F.sequence(F.to_date("run_time"), F.to_date(ends))).alias("day"))
+    current = (F.col("timestamp") >= F.col("audit_run")) & (F.col("next_run").isNull() | (F.col("timestamp") < F.col("next_run")))
+    placed = log.withColumn("day", F.to_date("timestamp")).join(by_day, "day").where(current)
+    there = F.max(F.col("status").isin(IN_BOTH, only_in(label)))
+    seen = audit.groupBy(*TABLE, F.col("run_time").alias("audit_run")).agg(there.alias("there"), F.max("status").alias("seen"))
+    known = audit.select(F.col("dataset").alias("target_dataset"), "table_name").distinct()
+    rows = placed.join(known, ["target_dataset", "table_name"], "left_semi").join(
+        seen.withColumnRenamed("dataset", "target_dataset"), ["target_dataset", "table_name", "audit_run"], "left")
+    return rows.where("there IS NULL OR NOT there").select(
+        "job_run_id", "timestamp", "status", "target_dataset", "table_name", "column_name", "audit_run",
+        F.coalesce("seen", F.lit(ABSENT)).alias("seen"))

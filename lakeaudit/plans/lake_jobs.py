@@ -23,10 +23,9 @@ from pyspark.sql import functions as F
 
 from lakeaudit.functions.text import blank_to_empty
 from lakeaudit.operators import descriptions as d
-from lakeaudit.operators import envaudit, inventory, joblog, profiling, records, schemas
+from lakeaudit.operators import changes, envaudit, inventory, joblog, profiling, records, rekeyed, schemas, uniqueness
 from lakeaudit.operators.suggestions import suggest_descriptions
-from lakeaudit.plans import compare, environments, sync
-from lakeaudit.plans.lake_compare import compare_stored_rows, listed_pairs
+from lakeaudit.plans import compare, environments, lake_compare, sync
 from lakeaudit.session import new_work_dir
 from lakeaudit.sources import catalog as cat
 from lakeaudit.sources.lake import Lake, read_table as _read_table
@@ -568,9 +567,9 @@ def description_suggestion(spark: SparkSession, root: str) -> DataFrame:
 def lake_wide_record_diff(spark: SparkSession, root: str) -> DataFrame:
     """Record differences of every table listed in both environments, each on its default key."""
     lake = _lake(spark, root)
-    listed = listed_pairs(_tables(lake, PREPROD), _tables(lake, PROD),
-                          _columns(lake, PREPROD), _columns(lake, PROD))
-    return compare_stored_rows(lake.lake_rows, listed, PREPROD, PROD)
+    listed = lake_compare.listed_pairs(_tables(lake, PREPROD), _tables(lake, PROD),
+                                       _columns(lake, PREPROD), _columns(lake, PROD))
+    return lake_compare.compare_stored_rows(lake.lake_rows, listed, PREPROD, PROD)
 
 
 def column_type_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -592,3 +591,55 @@ def sync_run_gaps(spark: SparkSession, root: str) -> DataFrame:
 def description_history(spark: SparkSession, root: str) -> DataFrame:
     """Every logged description update of every column, with the text it replaced."""
     return joblog.description_history(_lake(spark, root).sync_log)
+
+
+# ---------------------------------------------------------------- deployments and drift
+
+
+def deployment_validation(spark: SparkSession, root: str) -> DataFrame:
+    """One verdict per listed table: do preprod and prod hold the same table, columns and rows?"""
+    lake = _lake(spark, root)
+    return lake_compare.deployment_verdicts(lake.lake_tables, _columns(lake, PREPROD), _columns(lake, PROD),
+                                            lake.lake_rows, *LABELS)
+
+
+def renamed_table_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """One-sided tables of preprod and prod that share stored rows."""
+    return lake_compare.renamed_tables(inventory_diff(spark, root), _lake(spark, root).lake_rows, *LABELS)
+
+
+def renamed_columns(spark: SparkSession, root: str) -> DataFrame:
+    """One-sided columns of each table that share values across the environments."""
+    return lake_compare.renamed_columns(schema_diff(spark, root), _lake(spark, root).lake_rows, *LABELS)
+
+
+def key_candidate_profile_lake(spark: SparkSession, root: str) -> DataFrame:
+    """Uniqueness and pair counts of every table pair's default key."""
+    keys = detect_join_keys(spark, root).where("key_rank = 1").select(
+        "dataset", "table_name", F.col("column_name").alias("key_column"))
+    return lake_compare.stored_key_profile(_lake(spark, root).lake_rows, keys, *LABELS)
+
+
+def preprod_orders_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The rows inserted into and deleted from a refreshed copy of ``preprod_orders``.
+
+    The copy is written, and checked to equal ``prod_orders``.
+    """
+    return changes.refresh_copy(*_orders(spark, root), new_work_dir(spark, "preprod_orders_refresh"))
+
+
+def rekeyed_records(spark: SparkSession, root: str) -> DataFrame:
+    """One-sided orders of either copy that are the same order under another key."""
+    pairs = rekeyed.rekeyed_records(*_orders(spark, root), "order_key")
+    return pairs.select("order_key_a", "order_key_b", "customer_key", "updated_at", "changed_column")
+
+
+def composite_key_discovery(spark: SparkSession, root: str) -> DataFrame:
+    """The smallest column sets that identify the rows of ``lineitem``."""
+    return uniqueness.smallest_keys(_lake(spark, root).lineitem)
+
+
+def sync_while_absent(spark: SparkSession, root: str) -> DataFrame:
+    """Job-log rows written while their table was not in prod."""
+    lake = _lake(spark, root)
+    return envaudit.written_while_absent(lake.sync_log, lake.env_audit, PROD)

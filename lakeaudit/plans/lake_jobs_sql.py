@@ -544,3 +544,108 @@ SELECT target_dataset, table_name, column_key,
        lag(column_metadata) OVER w AS previous_text
 FROM u WINDOW w AS (PARTITION BY target_dataset, table_name, column_key
                     ORDER BY timestamp, job_run_id, column_metadata)"""
+
+# ------------------------------------------------------------------ deployments and drift
+
+# The members of a stored record in order of their names, as text.
+_CANONICAL = "(SELECT string_agg(key || ':' || CAST(value AS VARCHAR), ',' ORDER BY key) FROM json_each(record))"
+
+DEPLOYMENT_VALIDATION = f"""
+WITH sd AS ({SCHEMA_DIFF}),
+t AS (SELECT dataset, table_name, bool_or(env = 'preprod') AS in_a, bool_or(env = 'prod') AS in_b,
+             bool_or(fetch_error IS NOT NULL) AS unreadable FROM lake_tables GROUP BY ALL),
+r AS (SELECT env, dataset, table_name, {_CANONICAL} AS record FROM lake_rows),
+n AS (SELECT dataset, table_name, record, count(*) FILTER (WHERE env = 'preprod') AS a,
+             count(*) FILTER (WHERE env = 'prod') AS b FROM r GROUP BY ALL)
+SELECT dataset, table_name,
+       CASE WHEN NOT in_b THEN 'only in preprod' WHEN NOT in_a THEN 'only in prod' WHEN unreadable THEN 'unreadable'
+            WHEN (dataset, table_name) IN (SELECT (dataset, table_name) FROM sd) THEN 'schema differs'
+            WHEN (dataset, table_name) IN (SELECT (dataset, table_name) FROM n WHERE a <> b) THEN 'data differs'
+            ELSE 'same' END AS verdict
+FROM t"""
+
+RENAMED_TABLE_PAIRS = f"""
+WITH {_INVENTORY_DIFF_BODY},
+c AS (SELECT DISTINCT r.env, r.dataset, r.table_name, r.record
+      FROM lake_rows r JOIN inv i ON r.dataset = i.dataset AND r.table_name = i.table_name AND i.status = 'only in ' || r.env),
+n AS (SELECT env, dataset, table_name, count(*) AS n FROM c GROUP BY ALL),
+p AS (SELECT a.dataset AS preprod_dataset, a.table_name AS preprod_table, b.dataset AS prod_dataset,
+             b.table_name AS prod_table, count(*) AS shared_records
+      FROM c a JOIN c b ON a.env = 'preprod' AND b.env = 'prod' AND a.record = b.record GROUP BY ALL)
+SELECT p.*, shared_records / (a.n + b.n - shared_records) AS similarity
+FROM p JOIN n a ON a.env = 'preprod' AND a.dataset = preprod_dataset AND a.table_name = preprod_table
+JOIN n b ON b.env = 'prod' AND b.dataset = prod_dataset AND b.table_name = prod_table"""
+
+RENAMED_COLUMNS = f"""
+WITH sd AS ({SCHEMA_DIFF}),
+v AS (SELECT DISTINCT r.env, r.dataset, r.table_name, m.key AS column_name, CAST(m.value AS VARCHAR) AS value
+      FROM lake_rows r, json_each(r.record) m WHERE CAST(m.value AS VARCHAR) <> 'null'),
+c AS (SELECT v.* FROM v JOIN sd USING (dataset, table_name, column_name)
+      WHERE change = CASE env WHEN 'preprod' THEN 'only_in_a' ELSE 'only_in_b' END),
+n AS (SELECT env, dataset, table_name, column_name, count(*) AS n FROM c GROUP BY ALL),
+p AS (SELECT a.dataset, a.table_name, a.column_name AS preprod_column, b.column_name AS prod_column, count(*) AS shared_values
+      FROM c a JOIN c b ON a.env = 'preprod' AND b.env = 'prod' AND a.dataset = b.dataset
+                       AND a.table_name = b.table_name AND a.value = b.value GROUP BY ALL)
+SELECT p.*, shared_values / (a.n + b.n - shared_values) AS similarity
+FROM p JOIN n a ON a.env = 'preprod' AND a.dataset = p.dataset AND a.table_name = p.table_name AND a.column_name = preprod_column
+JOIN n b ON b.env = 'prod' AND b.dataset = p.dataset AND b.table_name = p.table_name AND b.column_name = prod_column"""
+
+KEY_CANDIDATE_PROFILE_LAKE = f"""
+WITH k AS (SELECT dataset, table_name, column_name AS key_column FROM ({DETECT_JOIN_KEYS}) WHERE key_rank = 1),
+r AS (SELECT k.*, r.env, (SELECT CAST(value AS VARCHAR) FROM json_each(r.record)
+                          WHERE key = key_column AND CAST(value AS VARCHAR) <> 'null') AS v
+      FROM k JOIN lake_rows r USING (dataset, table_name)),
+g AS (SELECT dataset, table_name, v, count(*) FILTER (WHERE env = 'preprod') AS a,
+             count(*) FILTER (WHERE env = 'prod') AS b FROM r GROUP BY ALL),
+p AS (SELECT dataset, table_name, sum(a) AS rows_a, sum(b) AS rows_b,
+             sum(a) FILTER (WHERE v IS NULL) AS nulls_a, sum(b) FILTER (WHERE v IS NULL) AS nulls_b,
+             count(v) FILTER (WHERE a > 0) AS distinct_a, count(v) FILTER (WHERE b > 0) AS distinct_b,
+             count(v) FILTER (WHERE a > 1) AS repeated_a, count(v) FILTER (WHERE b > 1) AS repeated_b,
+             max(greatest(a, b)) FILTER (WHERE v IS NOT NULL) AS max_per_key,
+             sum(a * b) FILTER (WHERE v IS NOT NULL) AS pairs
+      FROM g GROUP BY ALL)
+SELECT k.*, CAST(coalesce(COLUMNS(p.* EXCLUDE (dataset, table_name)), 0) AS BIGINT)
+FROM k LEFT JOIN p USING (dataset, table_name)"""
+
+PREPROD_ORDERS_REFRESH = """
+WITH u AS (SELECT * REPLACE (CASE WHEN discount = 0 THEN 0.0 ELSE discount END AS discount), 1 AS n FROM prod_orders
+           UNION ALL
+           SELECT * REPLACE (CASE WHEN discount = 0 THEN 0.0 ELSE discount END AS discount), -1 AS n FROM preprod_orders),
+g AS (SELECT * EXCLUDE (n), sum(n) AS n FROM u GROUP BY ALL)
+SELECT CASE WHEN n > 0 THEN 'insert' ELSE 'delete' END AS action, abs(n) AS copies, * EXCLUDE (n) FROM g WHERE n <> 0"""
+
+
+def _rekeyed(columns: list[str]) -> str:
+    def struct(kept: list[str]) -> str:
+        return "ROW(" + ", ".join(kept) + ")"
+
+    parts = ["""r0 AS MATERIALIZED (
+  SELECT row_number() OVER () AS id, * FROM (
+    SELECT 'a' AS side, * FROM preprod_orders p WHERE NOT EXISTS (SELECT 1 FROM prod_orders q WHERE q.order_key = p.order_key)
+    UNION ALL
+    SELECT 'b' AS side, * FROM prod_orders q WHERE NOT EXISTS (SELECT 1 FROM preprod_orders p WHERE p.order_key = q.order_key)))"""]
+    for i, column in enumerate([None, *columns]):
+        order = "order_key NULLS FIRST" + (f", {column} NULLS FIRST" if column else "")
+        same = struct([c for c in columns if c != column])
+        parts.append(f"""s{i} AS MATERIALIZED (SELECT *, {same} AS same, row_number() OVER (PARTITION BY side, {same} ORDER BY {order}) AS place FROM r{i}),
+m{i} AS MATERIALIZED (
+  SELECT a.id AS a, b.id AS b, a.order_key AS order_key_a, b.order_key AS order_key_b, a.customer_key, a.updated_at,
+         {f"'{column}'" if column else 'CAST(NULL AS VARCHAR)'} AS changed_column
+  FROM s{i} a JOIN s{i} b ON a.side = 'a' AND b.side = 'b' AND a.same = b.same AND a.place = b.place),
+r{i + 1} AS MATERIALIZED (SELECT * FROM r{i} WHERE id NOT IN (SELECT a FROM m{i} UNION ALL SELECT b FROM m{i}))""")
+    return "WITH " + ",\n".join(parts) + "\n" + " UNION ALL ".join(
+        f"SELECT * EXCLUDE (a, b) FROM m{i}" for i in range(len(columns) + 1))
+
+
+REKEYED_RECORDS = _rekeyed(_ORDER_COLUMNS)
+
+SYNC_WHILE_ABSENT = """
+WITH l AS (SELECT *, (SELECT max(run_time) FROM env_audit e WHERE e.run_time <= s.timestamp) AS audit_run FROM sync_log s)
+SELECT job_run_id, timestamp, status, target_dataset, table_name, column_name, audit_run,
+       CASE WHEN EXISTS (SELECT 1 FROM env_audit e WHERE e.dataset = target_dataset AND e.table_name = l.table_name
+                                                     AND e.run_time = audit_run) THEN 'only in preprod' ELSE 'absent' END AS seen
+FROM l
+WHERE audit_run IS NOT NULL
+  AND EXISTS (SELECT 1 FROM env_audit e WHERE e.dataset = target_dataset AND e.table_name = l.table_name)
+  AND NOT EXISTS (SELECT 1 FROM env_audit e WHERE e.dataset = target_dataset AND e.table_name = l.table_name
+                  AND e.run_time = audit_run AND e.status IN ('in both', 'only in prod'))"""

@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from lakeaudit.functions.runs import run_id_for
 from lakeaudit.operators import descriptions as d
 from lakeaudit.operators.records import expand_counts
-from lakeaudit.sources.catalog import live_listings, quoted_name
+from lakeaudit.sources.catalog import live_listings, quoted_name, session_column_listing
 from lakeaudit.sources.sinks import AppendOnlyTable
 
 JOB_LOG_SCHEMA = T.StructType([
@@ -171,6 +171,33 @@ def sync_live_catalog(spark: SparkSession, dictionary: DataFrame, work_dir: str,
                              SessionCatalogWriter(spark, catalog), work_dir, run_time, job_log)
 
 
+def with_live_comments(run: SyncRun, catalog: str | None = None) -> DataFrame:
+    """The outcomes of a live sync with ``live_comment``: what the column's comment is now.
+
+    The comments are read back from the tables, so a write that did not take
+    effect shows. Entries without a column, and columns without a comment,
+    have NULL. The tables read are those that some entry found a column in.
+    """
+    spark = run.outcomes_n.sparkSession
+    found = run.outcomes_n.where("resolved_column IS NOT NULL").select("dataset", "table_name").distinct()
+    columns, _ = session_column_listing(spark, [tuple(r) for r in found.toLocalIterator()], catalog=catalog)
+    live = columns.select("dataset", "table_name", F.col("column_name").alias("resolved_column"),
+                          F.nullif("description", F.lit("")).alias("live_comment"))
+    rows = run.outcomes_n.join(live, ["dataset", "table_name", "resolved_column"], "left")
+    return expand_counts(rows.select(*OUTCOME_COLUMNS, "live_comment", "__n"), "__n")
+
+
+def backfill_dictionary(dictionary: AppendOnlyTable, tables: DataFrame, columns: DataFrame, batch_id: str) -> DataFrame:
+    """Append an entry for each described column that the dictionary does not cover.
+
+    Returns the added rows. The next backfill finds them covered and adds
+    nothing, and the next sync leaves their columns unchanged. Repeating a
+    batch adds nothing twice.
+    """
+    dictionary.append(d.missing_entries(dictionary.read(), tables, columns), batch_id)
+    return dictionary.read(batch_id)
+
+
 def sync_until_stable(spark: SparkSession, dictionary: DataFrame, tables: DataFrame,
                       catalog: DataFrame, work_dir: str, run_time: datetime) -> list[SyncRun]:
     """Repeat the sync, each round on the catalog the last one left, until a

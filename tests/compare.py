@@ -13,7 +13,7 @@ import duckdb
 
 TABLES = ["lake_tables", "lake_columns", "column_dictionary", "sync_log", "env_audit",
           "preprod_orders", "prod_orders", "preprod_customers", "prod_customers",
-          "orders", "lineitem"]
+          "orders", "lineitem", "lake_rows"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
@@ -42,7 +42,7 @@ def norm(v):
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple((k, norm(x)) for k, x in v.items())
+        return tuple(norm(x) for x in v.values())  # a struct, which Spark returns as a tuple
     if hasattr(v, "asDict"):
         return tuple((k, norm(x)) for k, x in v.asDict().items())
     if isinstance(v, bool):

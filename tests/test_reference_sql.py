@@ -26,7 +26,8 @@ CHECKED = [
     "inconsistent_descriptions", "description_drift_between_envs",
     "job_log_stream_run_summary", "job_log_stream_hourly", "env_audit_stream_latest",
     "record_diff_incremental", "column_type_conflicts", "table_drift_scorecard", "sync_run_gaps",
-    "description_history",
+    "description_history", "deployment_validation", "renamed_table_pairs", "renamed_columns",
+    "key_candidate_profile_lake", "preprod_orders_refresh", "rekeyed_records", "sync_while_absent",
 ]
 
 
