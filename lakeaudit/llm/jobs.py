@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeaudit.llm import license_scan, mixing, quality, secret_scan, sentencepiece_codec, toxicity, url_filter
+from lakeaudit.llm import decontamination, license_scan, mixing, quality, secret_scan, sentencepiece_codec, toxicity, url_filter, whitening
 from lakeaudit.llm.embedding_dedup import near_duplicate_vectors
 from lakeaudit.llm.minhash_dedup import near_duplicates
+from lakeaudit.llm.periodic_runs import periodic_runs
 from lakeaudit.sources.lake import Lake
 
 URL_RULES = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"),
@@ -119,3 +120,61 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
         F.array_join(F.array_sort(base), ",").alias("base_labels"),
         F.array_join(F.array_sort(F.array_union(base, own)), ",").alias("labels"),
         F.greatest(F.coalesce(sure, F.lit(0.0)), F.when(F.size("places") > 0, 0.7).otherwise(0.0)).alias("score"), "licenses")
+
+
+def whitened_embeddings(spark: SparkSession, root: str, components: int = 16) -> DataFrame:
+    """Every embedding on the largest components of all of them, with unit variance on each.
+
+    Coordinates are rounded down to 64ths, so that the statistics are exact.
+    ``deviation`` is the squared distance from the mean, times ``n`` squared.
+    Rows with a null or non-finite coordinate are left out. One row for each
+    embedding and component.
+    """
+    bad = F.exists("embedding", lambda c: c.isNull() | F.isnan(c) | (F.abs(c) == float("inf")))
+    x = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64) + 1_000_000)
+    rows = Lake(spark, root).table("embeddings").where(F.col("embedding").isNotNull() & ~bad).select("vec_id", x.alias("x"))
+    model = whitening.fit_whitening(rows, "x", components)
+    if model is None:
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, "
+                                         "explained double, identity_error double")
+    n = F.lit(model.n).cast("bigint")
+    from_mean = F.zip_with("x", F.lit(model.sums).cast("array<bigint>"), lambda c, s: (n * c - s) * (n * c - s))
+    deviation = F.aggregate(from_mean, F.lit(0).cast("bigint"), lambda total, c: total + c)
+    explained = F.lit([float(v / model.trace) for v in model.values]).cast("array<double>")
+    error = F.lit(whitening.identity_error(rows, "x", model))
+    placed = rows.select("vec_id", deviation.alias("deviation"), F.posexplode(whitening.whitened("x", model)).alias("i", "whitened"))
+    return placed.select("vec_id", (F.col("i") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+                         F.get(explained, F.col("i")).alias("explained"), error.alias("identity_error"))
+
+
+def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents hold ten consecutive words of a benchmark item, how many words, and of which items."""
+    lake = Lake(spark, root)
+    docs = lake.table("documents").select("doc_id", "text")
+    found = decontamination.find_contamination(docs, lake.table("benchmark"), length=10)
+    n_words = F.coalesce(F.regexp_count("text", F.lit(decontamination.WORD)), F.lit(0)).cast("bigint")
+    rows = decontamination.with_contamination(docs.withColumn("n_words", n_words), found)
+    n_hit = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    items = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return rows.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+                       F.sha2(items, 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each document: how many, the one that repeats most often, and digests.
+
+    The strongest run has the greatest length over period, and is the first of
+    equal ones; documents without a run have NULL there.
+    """
+    found = docs.select("doc_id", periodic_runs("text").alias("f")).select("doc_id", "f.*")
+
+    def stronger(best: Column, run: Column) -> Column:
+        more = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(best.isNull() | more, run).otherwise(best)
+
+    best = F.aggregate("runs", F.lit(None).cast("struct<start:bigint,length:bigint,period:bigint>"), stronger)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "best.*",
+        F.expr("best.length * 1000 div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
