@@ -67,7 +67,8 @@ def _suspects(docs: DataFrame, items: DataFrame, shortest: int) -> DataFrame:
     text = F.concat(F.ltrim(F.regexp_replace(_lowered("text"), BETWEEN, " ")), F.lit(" "))
     blocks = F.regexp_extract_all(text, F.lit(rf"\G(?:[^ ]++ ){{{size}}}"), F.lit(0))
     found = docs.select(*_document_key(), F.explode(blocks).alias("block")).select("doc_id", "content", F.xxhash64("block").alias("part"))
-    hit = found.join(F.broadcast(parts), "part", "left_semi").select("doc_id", "content").distinct()
+    # Written first, so that Spark knows its size before it decides whether to shuffle the texts.
+    hit = saved(found.join(F.broadcast(parts), "part", "left_semi").select("doc_id", "content").distinct(), "suspects")
     found = hit.select(F.col("doc_id").alias("__id"), F.col("content").alias("__content"))
     return docs.join(found, docs["doc_id"].eqNullSafe(found["__id"]) & (F.xxhash64(docs["text"]) == found["__content"]), "left_semi")
 
