@@ -1,4 +1,4 @@
-"""Digests of multisets that can be summed up in any order and in parts.
+"""Hashes of values, and digests of multisets that can be summed up in any order and in parts.
 
 Each value becomes a few large numbers taken from its SHA-256 digest. Their
 sums over a multiset do not depend on the order of the values, can be combined
@@ -10,13 +10,26 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lakeaudit.functions.equality import JSON_OPTIONS
+from lakeaudit.functions.equality import JSON_OPTIONS, comparable
 
 # 15 hexadecimal digits are 60 bits, which a bigint holds.
 _DIGITS, _PARTS = 15, 3
 
 
+def value_hash(column: str, dt: T.DataType, salt: int = 0) -> Column:
+    """A 64-bit hash of a column's value that equal values share, as record comparison has it.
+
+    Spark's own hash skips NULLs, so NULL, an empty array and one that holds
+    a NULL would be equal. Nested values are therefore hashed as text.
+    """
+    value = comparable(F.col(column), dt)
+    if isinstance(dt, (T.ArrayType, T.StructType, T.MapType)):
+        value = F.to_json(F.struct(value.alias("v")), JSON_OPTIONS)
+    return F.xxhash64(F.lit(salt), value)
+
+
 def digest(*values: Column | str) -> Column:
     """One 32-byte digest of several values, NULLs and the places of the values included."""
     named = [(F.col(v) if isinstance(v, str) else v).alias(f"v{i}") for i, v in enumerate(values)]

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeaudit.functions.digests import value_hash
 from lakeaudit.functions.equality import comparable
 from lakeaudit.operators.records import mismatched_keys
 
@@ -86,37 +87,27 @@ def mismatch_by_column(a: DataFrame, b: DataFrame, key: str,
     """Per column, how many partnered pairs differ in it.
 
     Keys without a mismatch are dropped first, by the record diff's per-key
-    counts. Each other row is unpivoted into one (key, column, value) cell
-    per column; the value sits in that column's own field of a wide
-    struct, so types never mix. The cells of both sides are counted, joined
-    once (full outer) on (key, column, value), and summed per (key, column):
-    differing pairs = ``n_a * n_b - sum over values of n_a(v) * n_b(v)``.
-    The work is linear in the rows, never in the pairs, and a key with many
-    distinct values is spread over many tasks.
+    counts. Each other row is unpivoted into one cell per column, holding the
+    key, the column's number and a 128-bit hash of the value. Equal cells of
+    both sides are counted together and summed per (key, column): differing
+    pairs = ``n_a * n_b - sum over values of n_a(v) * n_b(v)``. The work is
+    linear in the rows, never in the pairs, and a key with many distinct
+    values is spread over many tasks.
     """
     columns = columns or [c for c in a.columns if c != key]
     differing = mismatched_keys(a.select(key, *columns), b.select(key, *columns), key)
-    a, b = (side.join(differing, key, "left_semi") for side in (a, b))
-    types = {f.name: f.dataType for f in a.schema.fields}
-    values = {c: comparable(F.col(c), types[c]) for c in columns}
-    vtypes = dict(zip(columns, [f.dataType for f in a.select(*values.values()).schema.fields]))
-
-    def cells(df: DataFrame, side: str) -> DataFrame:
-        entries = []
-        for i, c in enumerate(columns):
-            fields = [(values[x] if x == c else F.lit(None).cast(vtypes[x])).alias(x) for x in columns]
-            entries.append(F.struct(F.lit(i).alias("i"), F.struct(*fields).alias("v")))
-        exploded = df.select(
-            F.col(key).alias(f"__k{side}"), F.explode(F.array(*entries)).alias("__e"))
-        return (exploded.groupBy(f"__k{side}", F.col("__e.i").alias(f"__i{side}"),
-                                 F.col("__e.v").alias(f"__v{side}"))
-                .agg(F.count(F.lit(1)).alias(f"__n{side}")))
-
-    j = cells(a, "a").join(cells(b, "b"), (F.col("__ka") == F.col("__kb")) & (F.col("__ia") == F.col("__ib"))
-                           & (F.col("__va") == F.col("__vb")), "full")
-    na, nb = F.coalesce(F.col("__na"), F.lit(0)), F.coalesce(F.col("__nb"), F.lit(0))
-    per_key = j.groupBy(F.coalesce("__ka", "__kb").alias("__k"), F.coalesce("__ia", "__ib").alias("__i")).agg(
-        (F.sum(na) * F.sum(nb) - F.sum(na * nb)).alias("__differ"))
+
+    def cells(df: DataFrame, in_a: bool) -> DataFrame:
+        types = {f.name: f.dataType for f in df.schema.fields}
+        entries = [F.struct(F.lit(i).alias("__i"), value_hash(c, types[c]).alias("__v"), value_hash(c, types[c], 1).alias("__w"))
+                   for i, c in enumerate(columns)]
+        return df.join(differing, key, "left_semi").select(
+            F.col(key).alias("__k"), F.lit(in_a).alias("__in_a"), F.explode(F.array(*entries)).alias("__e")).select("__k", "__in_a", "__e.*")
+
+    counts = cells(a, True).union(cells(b, False)).groupBy("__k", "__i", "__v", "__w").agg(
+        F.count_if("__in_a").alias("__na"), F.count_if(~F.col("__in_a")).alias("__nb"))
+    per_key = counts.groupBy("__k", "__i").agg(
+        (F.sum("__na") * F.sum("__nb") - F.sum(F.col("__na") * F.col("__nb"))).alias("__differ"))
     per_col = per_key.groupBy("__i").agg(F.sum("__differ").alias("__n"))
     names = a.sparkSession.createDataFrame(list(enumerate(columns)), "__i int, column_name string")
     return names.join(per_col, "__i", "left").select(

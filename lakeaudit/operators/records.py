@@ -92,31 +92,12 @@ class _Diff:
         self.always_differ = sig is None or sig.always_differ
         row_a, row_b = (sig.a, sig.b) if sig else (None, None)
         self.va = _versions(a, self.keys, row_a, "a")
-        if a is b:
-            # Comparing a table with itself: B's versions are A's, renamed, so
-            # Spark computes and shuffles them once and reuses the exchange.
-            self.vb = self.va.select(*[F.col(c).alias("__b" + c[3:]) for c in self.va.columns])
-        else:
-            self.vb = _versions(b, self.keys, row_b, "b")
+        self.vb = None if a is b else _versions(b, self.keys, row_b, "b")
 
     def per_key(self) -> DataFrame:
         """(key columns, only_in_a, only_in_b, mismatched, and the paired
         rows of each side as ``__pa``/``__pb``) for every key."""
-        n = len(self.keys)
-        cond = None
-        for i in range(n):
-            c = F.col(f"__a{i}") == F.col(f"__b{i}")
-            cond = c if cond is None else cond & c
-        if not self.always_differ:
-            cond = cond & (F.col("__arow") == F.col("__brow"))
-        j = self.va.join(self.vb, cond, "full")
-        key_cols = [F.coalesce(F.col(f"__a{i}"), F.col(f"__b{i}")).alias(k)
-                    for i, k in enumerate(self.keys)]
-        an = F.coalesce(F.col("__an"), F.lit(0))
-        bn = F.coalesce(F.col("__bn"), F.lit(0))
-        equal = F.lit(0) if self.always_differ else an * bn
-        per_key = j.groupBy(*key_cols).agg(F.sum(an).alias("__na"), F.sum(bn).alias("__nb"),
-                                           F.sum(equal).alias("__eq"))
+        per_key = self._own_counts() if self.vb is None else self._joined_counts()
         lonely = F.lit(False)
         for k in self.keys:
             lonely = lonely | F.col(k).isNull()
@@ -130,6 +111,29 @@ class _Diff:
             F.when(paired, na).otherwise(F.lit(0)).cast("bigint").alias("__pa"),
             F.when(paired, nb).otherwise(F.lit(0)).cast("bigint").alias("__pb"))
 
+    def _own_counts(self) -> DataFrame:
+        """The counts of a table compared with itself, which needs no join: a
+        row equals its own copies, so equal pairs are squares of copy counts."""
+        n = F.col("__an")
+        equal = F.lit(0) if self.always_differ else n * n
+        return self.va.groupBy(*[F.col(f"__a{i}").alias(k) for i, k in enumerate(self.keys)]).agg(
+            F.sum(n).alias("__na"), F.sum(n).alias("__nb"), F.sum(equal).alias("__eq"))
+
+    def _joined_counts(self) -> DataFrame:
+        cond = None
+        for i in range(len(self.keys)):
+            c = F.col(f"__a{i}") == F.col(f"__b{i}")
+            cond = c if cond is None else cond & c
+        if not self.always_differ:
+            cond = cond & (F.col("__arow") == F.col("__brow"))
+        j = self.va.join(self.vb, cond, "full")
+        key_cols = [F.coalesce(F.col(f"__a{i}"), F.col(f"__b{i}")).alias(k)
+                    for i, k in enumerate(self.keys)]
+        an = F.coalesce(F.col("__an"), F.lit(0))
+        bn = F.coalesce(F.col("__bn"), F.lit(0))
+        equal = F.lit(0) if self.always_differ else an * bn
+        return j.groupBy(*key_cols).agg(F.sum(an).alias("__na"), F.sum(bn).alias("__nb"), F.sum(equal).alias("__eq"))
+
     def listing(self, kinds: tuple[str, ...] = DIFF_TYPES) -> DataFrame:
         """One row per difference: ``diff_type`` and the key columns."""
         pk = self.per_key().drop("__pa", "__pb")

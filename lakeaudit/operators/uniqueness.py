@@ -7,6 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeaudit.functions.digests import value_hash
 from lakeaudit.functions.equality import comparable
 
 # Relative standard error of the distinct counts, and how far below the number
@@ -17,26 +18,28 @@ _ERROR, _SURELY_FEWER = 0.02, 0.8
 _BATCH, _COUNTEREXAMPLES = 128, 1000
 
 
+def _hash(column: str) -> str:
+    return f"hash of {column}"
+
+
 def _estimates(rows: DataFrame, sets: list[tuple[str, ...]]) -> list[int]:
     out = []
     for i in range(0, len(sets), _BATCH):
-        counts = [F.approx_count_distinct(F.xxhash64(*s), _ERROR).alias(f"n{j}") for j, s in enumerate(sets[i:i + _BATCH])]
+        counts = [F.approx_count_distinct(F.xxhash64(*[F.col(f"`{_hash(c)}`") for c in s]), _ERROR).alias(f"n{j}") for j, s in enumerate(sets[i:i + _BATCH])]
         out += list(rows.agg(*counts).first())
     return out
 
 
-def _shared_columns(rows: DataFrame, columns: tuple[str, ...]) -> list[set[str]]:
+def _shared_columns(rows: DataFrame, columns: tuple[str, ...], others: list[str]) -> list[set[str]]:
     """Column sets in which different rows agree, among rows that agree in ``columns``.
 
     Empty if ``columns`` is unique. Each set is a counterexample for all of
     its subsets. Other columns are compared by 64-bit hashes.
     """
-    others = [c for c in rows.columns if c not in columns]
     if not others:
         return []
-    hashed = rows.select(*columns, *[F.xxhash64(c).alias(f"h{i}") for i, c in enumerate(others)])
-    groups = hashed.groupBy(*columns).agg(
-        F.array(*[F.min(f"h{i}") == F.max(f"h{i}") for i in range(len(others))]).alias("agree"))
+    hashes = [F.col(f"`{_hash(c)}`") for c in others]
+    groups = rows.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(F.array(*[F.min(h) == F.max(h) for h in hashes]).alias("agree"))
     clashes = groups.where(F.exists("agree", lambda x: ~x)).select("agree").distinct().limit(_COUNTEREXAMPLES)
     return [{*columns, *(c for c, same in zip(others, r.agree) if same)} for r in clashes.toLocalIterator()]
 
@@ -56,17 +59,19 @@ def smallest_keys(table: DataFrame) -> DataFrame:
     agree in further columns, which rules out other sets without a check.
     """
     types = {f.name: f.dataType for f in table.schema.fields}
-    rows = table.select(*[comparable(F.col(c), types[c]).alias(c) for c in table.columns])
+    names = table.columns
+    rows = table.select(*[comparable(F.col(f"`{c}`"), types[c]).alias(c) for c in names],
+                        *[value_hash(f"`{c}`", types[c]).alias(_hash(c)) for c in names])
     found: list[tuple[str, ...]] = []
     if not table.isEmpty():
-        different = _estimates(rows, [tuple(rows.columns)])[0]
+        different = _estimates(rows, [tuple(names)])[0]
         shared: list[set[str]] = []
-        for size in range(1, len(rows.columns) + 1):
-            open_sets = [s for s in combinations(rows.columns, size) if not any(c.issuperset(s) for c in shared)]
+        for size in range(1, len(names) + 1):
+            open_sets = [s for s in combinations(names, size) if not any(c.issuperset(s) for c in shared)]
             likely = sorted((n, s) for n, s in zip(_estimates(rows, open_sets), open_sets) if n >= _SURELY_FEWER * different)
             for _, columns in likely:
                 if not any(c.issuperset(columns) for c in shared):
-                    clashes = _shared_columns(rows, columns)
+                    clashes = _shared_columns(rows, columns, [c for c in names if c not in columns])
                     shared += clashes
                     if not clashes:
                         found.append(columns)
@@ -76,5 +81,5 @@ def smallest_keys(table: DataFrame) -> DataFrame:
         [(",".join(s), len(s), i) for i, s in enumerate(found)], "key_columns string, n_columns int, i int")
     if not found:
         return keys.select("key_columns", "n_columns", F.lit(0).cast("bigint").alias("null_rows"))
-    nulls = table.agg(F.array(*[F.count_if(F.array_contains(F.array(*[F.col(c).isNull() for c in s]), True)) for s in found]).alias("nulls"))
+    nulls = table.agg(F.array(*[F.count_if(F.array_contains(F.array(*[F.col(f"`{c}`").isNull() for c in s]), True)) for s in found]).alias("nulls"))
     return keys.crossJoin(F.broadcast(nulls)).select("key_columns", "n_columns", F.get("nulls", F.col("i")).alias("null_rows"))

@@ -532,12 +532,15 @@ def env_audit_stream_latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def record_diff_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """The orders record diff kept current while rows of the orders copies stream in."""
+    """The orders record diff kept current while rows of ``prod_orders`` stream in.
+
+    ``preprod_orders`` is read once; only the stream's rows have state.
+    """
     work = new_work_dir(spark, "record_diff_incremental")
-    a, b = (_stream_of(spark, root, name) for name in ORDERS_PAIR)
-    st.run_to_table(st.record_versions_stream(a, b, "order_key"), ["key", "row"],
-                    f"{work}/table", f"{work}/checkpoint")
-    return st.record_diff_of(st.read_latest(spark, f"{work}/table", ["key", "row"]))
+    a, b = st.record_versions(_lake(spark, root).preprod_orders, _stream_of(spark, root, "prod_orders"), "order_key")
+    a.write.parquet(f"{work}/static")
+    st.run_to_table(b, ["key", "row"], f"{work}/table", f"{work}/checkpoint")
+    return st.record_diff_of(spark.read.parquet(f"{work}/static"), st.read_latest(spark, f"{work}/table", ["key", "row"]))
 
 
 # ---------------------------------------------------------------- open-ended jobs

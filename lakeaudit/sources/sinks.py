@@ -64,7 +64,6 @@ class AppendOnlyTable:
         cast to the table's schema. What an interrupted attempt left behind
         stays unread, and this one gets a folder of its own.
         """
-        self.create_if_absent()
         if self.committed(batch_id):
             return False
         out = rows.select(*[rows[f.name].cast(f.dataType).alias(f.name) for f in self.schema.fields])

@@ -151,32 +151,33 @@ def latest_status_stream(audit: DataFrame) -> DataFrame:
                       "first_run", F.col("__last.run_time").alias("last_run"))
 
 
-def record_versions_stream(a: DataFrame, b: DataFrame, key: str, compare: str = "row") -> DataFrame:
-    """How often each side has each distinct row: ``(key, row, n_a, n_b)``.
+def record_versions(a: DataFrame, b: DataFrame, key: str, compare: str = "row") -> tuple[DataFrame, DataFrame]:
+    """How often each side has each distinct row: ``(key, row, n)`` for A and for B.
 
-    ``a`` and ``b`` are streams of the two tables. ``row`` is a SHA-256 digest
-    of the compared values, so the state holds two counts and a digest per
-    distinct row. Each row is read once, and a key with many rows is spread
-    over many tasks. :func:`record_diff_of` turns the counts into differences.
+    Either table may be a stream. ``row`` is a SHA-256 digest of the compared
+    values, so a stream's state holds a count and a digest per distinct row,
+    and a key with many rows is spread over many tasks.
     """
     sig = row_signatures(a, b, compare)
     if sig.always_differ:
         raise ValueError("a streamed record diff needs two tables with the same columns")
 
-    def side(rows: DataFrame, values: Column, in_a: bool) -> DataFrame:
+    def versions(rows: DataFrame, values: Column) -> DataFrame:
         digest = F.sha2(F.to_json(F.struct(values.alias("row")), JSON_OPTIONS), 256)
-        return rows.select(F.col(key).alias("key"), digest.alias("row"), F.lit(in_a).alias("in_a"))
+        return rows.select(F.col(key).alias("key"), digest.alias("row")).groupBy("key", "row").agg(F.count(F.lit(1)).alias("n"))
 
-    return side(a, sig.a, True).union(side(b, sig.b, False)).groupBy("key", "row").agg(
-        F.count_if("in_a").alias("n_a"), F.count_if(~F.col("in_a")).alias("n_b"))
+    return versions(a, sig.a), versions(b, sig.b)
 
 
-def record_diff_of(versions: DataFrame) -> DataFrame:
-    """``(diff_type, n)`` from the current rows of :func:`record_versions_stream`.
+def record_diff_of(versions_a: DataFrame, versions_b: DataFrame) -> DataFrame:
+    """``(diff_type, n)`` from the current :func:`record_versions` of both sides.
 
     A row counts as found on one side only until its key arrives on the
     other. A NULL key never matches.
     """
+    zero = F.lit(0).cast("bigint")
+    versions = versions_a.select("key", "row", F.col("n").alias("n_a"), zero.alias("n_b")).union(
+        versions_b.select("key", "row", zero, "n")).groupBy("key", "row").agg(F.sum("n_a").alias("n_a"), F.sum("n_b").alias("n_b"))
     n_a, n_b = F.col("n_a"), F.col("n_b")
     keys = versions.groupBy("key").agg(F.sum("n_a").alias("n_a"), F.sum("n_b").alias("n_b"),
                                        F.sum(n_a * n_b).alias("equal"))

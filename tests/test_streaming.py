@@ -96,20 +96,18 @@ def test_incremental_record_diff_equals_batch(spark, request, lake, work_dir):
     b = spark.read.parquet(os.path.join(root, "prod_orders.parquet"))
 
     def build(stream):
-        return st.record_versions_stream(
-            st.read_table_stream(spark, root, "preprod_orders", a.schema), stream, "order_key")
+        return st.record_versions(a, stream, "order_key")[1]
 
-    got = st.record_diff_of(_run_twice(spark, b, work_dir, "prod_orders", build, ["key", "row"]))
+    static = st.record_versions(a, b, "order_key")[0]
+    got = st.record_diff_of(static, _run_twice(spark, b, work_dir, "prod_orders", build, ["key", "row"]))
     assert_same_rows(rows_of_spark(got), rows_of_spark(records.record_diff_counts(a, b, ["order_key"])))
 
 
 def test_record_diff_from_counts_by_hand(spark):
-    versions = spark.createDataFrame([
-        (1, "same", 2, 1),                    # both copies in A equal B's row
-        (2, "old", 1, 0), (2, "new", 0, 3),   # 1 row in A against 3 others in B
-        (3, "x", 2, 0), (4, "x", 0, 1),       # keys on one side only
-        (None, "x", 1, 1),                    # a NULL key matches nothing, not even itself
-    ], "key int, row string, n_a long, n_b long")
-    got = {r.diff_type: r.n for r in st.record_diff_of(versions).collect()}
+    versions = "key int, row string, n long"
+    a = spark.createDataFrame([(1, "same", 2), (2, "old", 1), (3, "x", 2), (None, "x", 1)], versions)
+    # Key 1 has equal rows only, key 2 others; keys 3 and 4 are on one side, and a NULL key matches nothing.
+    b = spark.createDataFrame([(1, "same", 1), (2, "new", 3), (4, "x", 1), (None, "x", 1)], versions)
+    got = {r.diff_type: r.n for r in st.record_diff_of(a, b).collect()}
     assert got == {"only_in_a": 3, "only_in_b": 2, "mismatched": 3}
-    assert {r.n for r in st.record_diff_of(versions.limit(0)).collect()} == {0}
+    assert {r.n for r in st.record_diff_of(a.limit(0), b.limit(0)).collect()} == {0}
