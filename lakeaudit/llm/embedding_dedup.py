@@ -19,6 +19,10 @@ GRID = 2
 # Vectors on either side that one task compares, and rows compared at a time.
 GROUP, ROWS = 16_384, 256
 
+# What a row of a grid cell is: a vector of that cell, its copy to compare the
+# cell with itself, or a vector of another cell within reach.
+OWN, COPY, NEAR = 0, 1, 2
+
 
 @functools.lru_cache(maxsize=8)
 def _rotation(dimensions: int) -> np.ndarray:
@@ -49,8 +53,9 @@ def _cells(vectors: DataFrame, least: float, parts: int) -> DataFrame:
                     reach = budget ** 0.5
                     at = turned[block][:GRID]
                     ranges = [range(int((x - reach) // (2 * reach)), int((x + reach) // (2 * reach)) + 1) for x in at]
-                    cells.append((part, str([int(x // (2 * reach)) for x in at]),
-                                  [str(list(c)) for c in itertools.product(*ranges)]))
+                    home = str([int(x // (2 * reach)) for x in at])
+                    # Of two cells within reach, only one gets the other's vectors.
+                    cells.append((part, home, [c for c in (str(list(c)) for c in itertools.product(*ranges)) if c < home]))
                 rows.append((key, vector, len(vector), cells))
             yield pd.DataFrame(rows, columns=["vec_id", "unit", "dimensions", "cells"])
 
@@ -59,32 +64,69 @@ def _cells(vectors: DataFrame, least: float, parts: int) -> DataFrame:
                                       "cells array<struct<part:int,home:string,near:array<string>>>")
 
 
+class _Side:
+    """Vectors of one side of a comparison, in order of a coordinate that the grid does not divide."""
+
+    def __init__(self, rows: pd.DataFrame, block: slice):
+        unit = np.stack(rows["unit"].to_list())
+        turn = _rotation(unit.shape[1])
+        # Summed row by row, a vector has exactly the same value on either side.
+        along = (unit * turn[:, min(block.start + GRID, block.stop - 1)]).sum(1)
+        order = np.lexsort([rows["vec_id"], along])
+        self.unit, self.along, self.ids = unit[order], along[order], rows["vec_id"].to_numpy()[order]
+        self.turned = self.unit @ turn
+        part = self.turned[:, block].astype(np.float32)
+        size, one = (part * part).sum(1)[:, None], np.ones((len(part), 1), np.float32)
+        # One product of these gives the squared distances within the block.
+        self.left, self.right = np.hstack([-2 * part, size, one]), np.hstack([part, one, size])
+
+
+def _links(own: _Side, near: _Side, same_cell: bool, subspaces: list[tuple[slice, float]], least: float) -> Iterator[tuple]:
+    """``(rows, columns, found)`` for parts of both sides: which of their pairs are linked and found here first.
+
+    Vectors of one cell are on both sides; each pair of them is looked at once.
+    """
+    block, budget = subspaces[-1]
+    reach = budget ** 0.5 + 1e-9
+
+    def close(rows: np.ndarray, columns: np.ndarray, block: slice, budget: float) -> np.ndarray:
+        x, y = own.turned[rows, block], near.turned[columns, block]
+        return (x * x).sum(1)[:, None] + (y * y).sum(1) - 2 * x @ y.T <= budget
+
+    for start in range(0, len(own.ids), ROWS):
+        stop = min(start + ROWS, len(own.ids))
+        first = np.searchsorted(near.along, own.along[start] - (0 if same_cell else reach))
+        last = np.searchsorted(near.along, own.along[stop - 1] + reach, "right")
+        # Single precision finds a few pairs too many, which are checked below.
+        found = own.left[start:stop] @ near.right[first:last].T <= np.float32(budget + 1e-5)
+        rows, columns = np.flatnonzero(found.any(1)), np.flatnonzero(found.any(0))
+        if not len(rows):
+            continue
+        found, rows, columns = found[np.ix_(rows, columns)], rows + start, columns + first
+        found &= (own.unit[rows] @ near.unit[columns].T >= least) & close(rows, columns, block, budget)
+        if same_cell:
+            x, y = own.along[rows][:, None], near.along[columns]
+            found &= (x < y) | ((x == y) & (own.ids[rows][:, None] < near.ids[columns]))
+        for earlier in subspaces[:-1]:
+            found &= ~close(rows, columns, *earlier)
+        if found.any():
+            yield rows, columns, found
+
+
 def _compare(group: pd.DataFrame, least: float, parts: int) -> pd.DataFrame:
-    """Count the links of the group's own vectors, and join linked vectors to a smallest id."""
-    own, near = group[~group["near"]], group[group["near"]]
+    """Count the links that the group finds, and join linked vectors to a smallest id."""
     links = [(np.empty(0, np.int64),) * 3]
-    if len(own) and len(near):
-        a, b = np.stack(own["unit"].to_list()), np.stack(near["unit"].to_list())
-        ids, labels = own["vec_id"].to_numpy(), near["vec_id"].to_numpy().copy()
-        near_ids, part = labels.copy(), int(group["part"].iloc[0])
-        subspaces, turn = _subspaces(a.shape[1], parts, least)[:part + 1], _rotation(a.shape[1])
-        turned_a, turned_b = a @ turn, b @ turn
-
-        def close(rows: np.ndarray | slice, columns: np.ndarray | slice, block: slice, budget: float) -> np.ndarray:
-            x, y = turned_a[rows, block], turned_b[columns, block]
-            return (x * x).sum(1)[:, None] + (y * y).sum(1) - 2 * x @ y.T <= budget
-
-        for start in range(0, len(a), ROWS):
-            found = close(slice(start, start + ROWS), slice(None), *subspaces[-1])
-            rows, columns = np.flatnonzero(found.any(1)), np.flatnonzero(found.any(0))
-            found, rows = found[np.ix_(rows, columns)], rows + start
-            found &= (a[rows] @ b[columns].T >= least) & (ids[rows][:, None] != near_ids[columns])
-            for earlier in subspaces[:-1]:
-                found &= ~close(rows, columns, *earlier)
-            if not found.any():
-                continue
+    part, dimensions = int(group["part"].iloc[0]), int(group["dimensions"].iloc[0])
+    subspaces = _subspaces(dimensions, parts, least)[:part + 1]
+    sides = {side: _Side(rows, subspaces[-1][0]) for side, rows in group.groupby("side")}
+    for side in (COPY, NEAR):
+        if OWN not in sides or side not in sides:
+            continue
+        own, near = sides[OWN], sides[side]
+        labels = near.ids.copy()
+        for rows, columns, found in _links(own, near, side == COPY, subspaces, least):
             before, most = labels[columns], np.iinfo(np.int64).max
-            after, low = before, ids[rows]
+            after, low = before, own.ids[rows]
             while True:
                 lower = np.minimum(low, np.where(found, after, most).min(1))
                 latest = np.minimum(after, np.where(found, lower[:, None], most).min(0))
@@ -93,9 +135,10 @@ def _compare(group: pd.DataFrame, least: float, parts: int) -> pd.DataFrame:
                 low, after = lower, latest
             labels[columns] = after
             moved = np.unique(np.stack([before, after])[:, before != after], axis=1)
-            links += [(ids[rows], low, found.sum(1)), (*moved, np.zeros(moved.shape[1], np.int64))]
+            links += [(own.ids[rows], low, found.sum(1)), (near.ids[columns], after, found.sum(0)),
+                      (*moved, np.zeros(moved.shape[1], np.int64))]
     columns = [np.concatenate(c) for c in zip(*links)]
-    return pd.DataFrame(dict(zip(["vec_id", "low", "n"], columns)))
+    return pd.DataFrame(dict(zip(["vec_id", "low", "n"], columns))).query("n > 0 or vec_id != low")
 
 
 def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, parts: int = 4) -> DataFrame:
@@ -119,13 +162,14 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.95, parts: int =
     valid = vectors.select("vec_id", "embedding").where("vec_id IS NOT NULL AND embedding IS NOT NULL").distinct()
     placed = saved(_cells(valid, least, parts), "vector-cells")
     rows = placed.select("vec_id", "unit", "dimensions", F.explode("cells").alias("c"))
-    own = rows.select("vec_id", "unit", "dimensions", "c.part", F.col("c.home").alias("cell"), F.lit(False).alias("near"))
-    near = rows.select("vec_id", "unit", "dimensions", "c.part", F.explode("c.near").alias("cell"), F.lit(True).alias("near"))
+    vector = ["vec_id", "unit", "dimensions", "c.part"]
+    own = rows.select(*vector, F.col("c.home").alias("cell"), F.lit(OWN).alias("side"))
+    near = own.withColumn("side", F.lit(COPY)).union(rows.select(*vector, F.explode("c.near"), F.lit(NEAR)))
     where = ["dimensions", "part", "cell"]
     # The grid covers the unit ball only, so the number of cells is bounded whatever the input.
-    crowds = own.select(*where, "near").union(near.select(*where, "near")).groupBy(*where).agg(
-        F.ceil(F.count_if(~F.col("near")) / GROUP).cast("int").alias("own_groups"),
-        F.ceil(F.count_if("near") / GROUP).cast("int").alias("near_groups")).where("own_groups > 0")
+    crowds = own.select(*where, "side").union(near.select(*where, "side")).groupBy(*where).agg(
+        F.ceil(F.count_if(F.col("side") == OWN) / GROUP).cast("int").alias("own_groups"),
+        F.ceil(F.count_if(F.col("side") != OWN) / GROUP).cast("int").alias("near_groups")).where("own_groups > 0")
 
     def dealt(side: DataFrame, mine: str, other: str) -> DataFrame:
         side = side.join(F.broadcast(crowds), where)
