@@ -18,8 +18,8 @@ FORMATS = {
 # Strings long enough for a key that aren't just letters of one case.
 CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[a-z]*[A-Z0-9+/_-])(?=[A-Z]*[a-z0-9+/_-])[A-Za-z0-9+/_-]{20,}")
 
-# Words and numbers with marks between them, as in paths and dated names.
-PLAIN = r"^[+/_-]*(([A-Za-z]+|[0-9]+)([+/_-]+|$))*$"
+# A letter beside a digit, as keys have it; paths and dated names have marks between them.
+MIXED = r"[A-Za-z][0-9]|[0-9][A-Za-z]"
 
 # The characters that the models tell apart; all others count as one more.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
@@ -89,7 +89,7 @@ def labelled_strings(docs: DataFrame, sample: int = 2000) -> DataFrame:
     """
     docs = bounded_sample(docs.select("doc_id", "text"), "doc_id", sample).select("doc_id", F.filter(
         F.regexp_extract_all("text", F.lit("[A-Za-z0-9+/_-]+"), F.lit(0)),
-        lambda w: (F.char_length(w) < 20) | w.rlike(PLAIN)).alias("words"))
+        lambda w: (F.char_length(w) < 20) | ~w.rlike(MIXED)).alias("words"))
     words = docs.select(F.explode("words").alias("string"), F.lit(False).alias("random"))
     runs = docs.where("size(words) > 3").select(F.explode(F.expr(
         "transform(sequence(1, size(words) - 3, 4), i -> slice(words, i, 4))")).alias("run"))

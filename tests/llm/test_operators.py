@@ -158,6 +158,13 @@ def test_secrets(spark):
     assert found[0]["clean"] == 'é [secret]" x' and found[4]["clean"] is None and found[1]["clean"] == "token=abc"
 
 
+def test_training_strings_include_very_long_paths(spark):
+    path = "/".join(["ab", "12"] * 20_000)
+    mixed = "a1" * 20
+    strings = secret_scan.labelled_strings(docs(spark, [path, mixed])).where("NOT random").select("string").collect()
+    assert {path} == {r["string"] for r in strings}
+
+
 def test_clean_names_with_digits_and_hyphens_are_no_secrets(spark):
     # Plain sentences to learn from; the names and the keys below are made up for this test.
     plain = ("the release notes of this project describe every change since last summer and where the images reports "
