@@ -303,3 +303,31 @@ def missing_entries(dictionary: DataFrame, tables: DataFrame, columns: DataFrame
     return (described.join(readable, ["dataset", "table_name"], "left_semi")
             .join(named, ["dataset", "table_name", "__lc"], "left_anti")
             .select(F.col("dataset").alias("target_dataset_name"), "table_name", "column_name", "column_metadata"))
+
+
+def consolidated_dictionary(dictionary: DataFrame, tables: DataFrame, columns: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The dictionary with one row per column, and the rows that this removes.
+
+    A column that entries resolve to keeps the winning text under the
+    catalog's spelling, so a sync leaves the same descriptions as before.
+    Entries of unreadable tables cannot be resolved yet; one for each name
+    (case ignored) stays as it is, the one that would win. Removed rows carry
+    the ``reason`` and how many ``copies`` of them there were.
+    """
+    plan = plan_distinct(dictionary_entries(dictionary), tables, columns)
+    names = [F.col("dataset").alias("target_dataset_name"), "table_name"]
+    won = plan.where(F.col("reason").isin("changed", "unchanged")).select(
+        *names, F.col("resolved_column").alias("column_name"), F.col("description").alias("column_metadata"))
+    blocked = plan.where(F.col("reason") == "table_unreadable").withColumn("entry", F.struct("description", "column_name"))
+    first = blocked.groupBy("dataset", "table_name", F.lower("column_name").alias("key")).agg(F.max("entry").alias("entry"))
+    kept = won.union(first.select(*names, "entry.column_name", "entry.description"))
+
+    winner = first.select(F.col("dataset").alias("d"), F.col("table_name").alias("t"), "entry")
+    same = F.col("dataset").eqNullSafe(F.col("d")) & F.col("table_name").eqNullSafe(F.col("t")) & (blocked["entry"] == winner["entry"])
+    spare = blocked.join(winner, same, "left").withColumn("__n", F.col("__n") - F.when(F.col("d").isNotNull(), 1).otherwise(0))
+    text = [F.col("description").alias("column_metadata"), "reason", F.col("__n").alias("copies")]
+    lost = plan.where(F.col("reason").isin("table_not_found", "column_not_found", "duplicate")).select(*names, "column_name", *text)
+    unused = dictionary.where("column_metadata IS NULL").groupBy(*dictionary.columns).agg(F.count(F.lit(1)).alias("copies")).select(
+        "target_dataset_name", "table_name", "column_name", "column_metadata", F.lit("missing_description"), "copies")
+    repeats = spare.where("__n > 0").select(*names, "column_name", F.col("description"), F.lit("duplicate"), "__n")
+    return kept, lost.union(repeats).union(unused)

@@ -7,11 +7,14 @@ late writes leave rows stamped hours after their run.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeaudit.functions.runs import run_start_from_id
 from lakeaudit.functions.text import blank_to_empty
+from lakeaudit.operators.descriptions import READ_ONLY_TABLE_TYPES, table_states
 
 LOG_COLUMNS = ["job_run_id", "timestamp", "status", "table_name", "column_name",
                "column_metadata", "target_dataset"]
@@ -135,3 +138,27 @@ def description_history(log: DataFrame) -> DataFrame:
     return updates.select(
         *COLUMN_GROUP, F.row_number().over(w).alias("change_no"), "job_run_id", "timestamp",
         F.col("column_metadata").alias("text"), F.lag("column_metadata").over(w).alias("previous_text"))
+
+
+def rollback_plan(log: DataFrame, tables: DataFrame, columns: DataFrame, cutoff: datetime) -> DataFrame:
+    """What it takes to undo every description update logged at or after ``cutoff``.
+
+    One row for each catalog column with such an update: its current text, the
+    text of its latest update before the cutoff, and ``status``: ``unmatched``
+    (no earlier text is logged), ``skipped`` (the texts are equal once
+    stripped), ``error`` (the table's columns cannot be written) or ``updated``.
+    """
+    late = F.col("timestamp") >= F.lit(cutoff)
+    updates = _keyed(log).where(F.col("status") == "updated").groupBy(*COLUMN_GROUP).agg(
+        F.max(late).alias("late"), F.max(F.when(~late, F.struct("timestamp", "job_run_id", "column_metadata"))).alias("earlier"))
+    updates = updates.where("late").select(F.col("target_dataset").alias("dataset"), "table_name", "column_key",
+                                           F.col("earlier.column_metadata").alias("restored_description"))
+    current = columns.select("dataset", "table_name", "column_name", F.lower("column_name").alias("column_key"),
+                             F.col("description").alias("current_description")).distinct()
+    kinds = table_states(tables).select("dataset", "table_name", "table_type")
+    restored = F.col("restored_description")
+    status = (F.when(restored.isNull(), "unmatched")
+              .when(blank_to_empty("current_description") == blank_to_empty(restored), "skipped")
+              .when(F.col("table_type").isin(*READ_ONLY_TABLE_TYPES), "error").otherwise("updated"))
+    return current.join(updates, ["dataset", "table_name", "column_key"]).join(kinds, ["dataset", "table_name"], "left").select(
+        "dataset", "table_name", "column_name", "current_description", "restored_description", status.alias("status"))

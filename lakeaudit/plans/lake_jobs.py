@@ -646,3 +646,22 @@ def sync_while_absent(spark: SparkSession, root: str) -> DataFrame:
     """Job-log rows written while their table was not in prod."""
     lake = _lake(spark, root)
     return envaudit.written_while_absent(lake.sync_log, lake.env_audit, PROD)
+
+
+ROLLBACK_CUTOFF = datetime(2026, 1, 1, tzinfo=timezone.utc)
+
+
+def description_rollback(spark: SparkSession, root: str) -> DataFrame:
+    """Every description update since the cutoff undone, in a new catalog snapshot, and logged."""
+    lake, work = _lake(spark, root), new_work_dir(spark, "description_rollback")
+    log = AppendOnlyTable(spark, f"{work}/sync_log", sync.JOB_LOG_SCHEMA)
+    return sync.roll_back(log, lake.sync_log, _tables(lake, PROD), _columns(lake, PROD), ROLLBACK_CUTOFF, work, RUN_TIME)
+
+
+def dictionary_consolidation(spark: SparkSession, root: str) -> DataFrame:
+    """The dictionary rewritten with one row per prod column; removed rows go to a table beside it."""
+    work = new_work_dir(spark, "dictionary_consolidation")
+    kept, removed = d.consolidated_dictionary(*_sync_inputs(spark, root))
+    kept.write.parquet(f"{work}/column_dictionary")
+    removed.write.parquet(f"{work}/removed")
+    return spark.read.parquet(f"{work}/column_dictionary")

@@ -649,3 +649,30 @@ WHERE audit_run IS NOT NULL
   AND EXISTS (SELECT 1 FROM env_audit e WHERE e.dataset = target_dataset AND e.table_name = l.table_name)
   AND NOT EXISTS (SELECT 1 FROM env_audit e WHERE e.dataset = target_dataset AND e.table_name = l.table_name
                   AND e.run_time = audit_run AND e.status IN ('in both', 'only in prod'))"""
+
+
+DESCRIPTION_ROLLBACK = f"""
+WITH u AS (SELECT *, lower(column_name) AS k, timestamp >= TIMESTAMPTZ '2026-01-01 00:00:00+00' AS late
+           FROM sync_log WHERE status = 'updated'),
+c AS (SELECT DISTINCT dataset, table_name, column_name, description FROM lake_columns WHERE env = 'prod'),
+r AS (SELECT dataset, table_name, column_name, description AS current_description,
+             (SELECT column_metadata FROM u WHERE NOT late AND u.target_dataset = c.dataset AND u.table_name = c.table_name
+              AND u.k = lower(c.column_name) ORDER BY timestamp DESC, job_run_id DESC, column_metadata DESC LIMIT 1) AS restored_description,
+             (SELECT max(table_type) FROM lake_tables t WHERE t.env = 'prod' AND t.dataset = c.dataset
+              AND t.table_name = c.table_name) AS table_type
+      FROM c WHERE EXISTS (SELECT 1 FROM u WHERE late AND u.target_dataset = c.dataset AND u.table_name = c.table_name
+                           AND u.k = lower(c.column_name)))
+SELECT dataset, table_name, column_name, current_description, restored_description,
+       CASE WHEN restored_description IS NULL THEN 'unmatched'
+            WHEN coalesce({_strip('current_description')}, '') = {_strip('restored_description')} THEN 'skipped'
+            WHEN table_type IN ('VIEW', 'MATERIALIZED_VIEW') THEN 'error' ELSE 'updated' END AS status
+FROM r"""
+
+DICTIONARY_CONSOLIDATION = f"""WITH {_PLAN_BODY}
+SELECT dataset AS target_dataset_name, table_name, resolved_column AS column_name, max(description) AS column_metadata
+FROM plan WHERE resolved_column IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT dataset, table_name, column_name, description FROM (
+  SELECT *, row_number() OVER (PARTITION BY dataset, table_name, lower(column_name)
+                               ORDER BY description DESC, column_name DESC) AS place
+  FROM plan WHERE reason = 'table_unreadable') WHERE place = 1"""

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 
 from lakeaudit.functions.runs import run_id_for
 from lakeaudit.operators import descriptions as d
+from lakeaudit.operators.joblog import rollback_plan
 from lakeaudit.operators.records import expand_counts
 from lakeaudit.sources.catalog import live_listings, quoted_name, session_column_listing
 from lakeaudit.sources.sinks import AppendOnlyTable
@@ -198,6 +199,24 @@ def backfill_dictionary(dictionary: AppendOnlyTable, tables: DataFrame, columns:
     return dictionary.read(batch_id)
 
 
+def roll_back(log: AppendOnlyTable, logged: DataFrame, tables: DataFrame, catalog: DataFrame, cutoff: datetime,
+              work_dir: str, run_time: datetime) -> DataFrame:
+    """Undo all description updates that ``logged`` has since ``cutoff``; returns the plan with its outcomes.
+
+    The restored texts are written into a new catalog snapshot (``catalog``
+    below ``work_dir``) and logged in one batch. A second rollback to the same
+    cutoff updates nothing.
+    """
+    rollback_plan(logged, tables, catalog, cutoff).write.parquet(f"{work_dir}/plan")
+    plan = catalog.sparkSession.read.parquet(f"{work_dir}/plan")
+    written = plan.where("status = 'updated'").select(
+        "dataset", "table_name", "column_name", F.col("column_name").alias("resolved_column"),
+        F.col("restored_description").alias("description"), "status")
+    d.merge_descriptions(catalog, written).write.parquet(f"{work_dir}/catalog")
+    append_job_log(log, written, run_time)
+    return plan
+
+
 def sync_until_stable(spark: SparkSession, dictionary: DataFrame, tables: DataFrame,
                       catalog: DataFrame, work_dir: str, run_time: datetime) -> list[SyncRun]:
     """Repeat the sync, each round on the catalog the last one left, until a

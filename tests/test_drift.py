@@ -9,8 +9,8 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from lakeaudit.operators import changes, overlap, rekeyed, uniqueness
-from lakeaudit.plans import lake_compare
+from lakeaudit.operators import changes, descriptions, overlap, rekeyed, uniqueness
+from lakeaudit.plans import lake_compare, lake_jobs
 
 ROWS = "env string, dataset string, table_name string, record string"
 
@@ -101,3 +101,18 @@ def test_rows_with_another_key_are_paired_once(spark):
     assert {(x.id_a, x.id_b, x.changed_column) for x in got.collect()} == {(None, 11, None), (2, 12, None), (4, 14, "amount")}
     back = rekeyed.rekeyed_records(b, a, "id")
     assert {(x.id_b, x.id_a, x.changed_column) for x in back.collect()} == {(None, 11, None), (2, 12, None), (4, 14, "amount")}
+
+
+def test_consolidation_accounts_for_every_row_and_keeps_what_a_sync_writes(spark, lake_tiny):
+    dictionary, tables, columns = lake_jobs._sync_inputs(spark, lake_tiny)
+    kept, removed = descriptions.consolidated_dictionary(dictionary, tables, columns)
+    assert kept.count() + removed.agg(F.sum("copies")).first()[0] == dictionary.count()
+
+    def plan(rows):
+        return descriptions.plan_distinct(descriptions.dictionary_entries(rows), tables, columns)
+
+    def written(rows):
+        return {tuple(r) for r in plan(rows).where("status = 'updated'").select("dataset", "table_name", "resolved_column", "description").collect()}
+    assert written(kept) == written(dictionary) != set()
+    assert plan(kept).where("status = 'unmatched' OR reason = 'duplicate'").isEmpty()
+    assert descriptions.consolidated_dictionary(kept, tables, columns)[1].isEmpty()

@@ -28,6 +28,7 @@ CHECKED = [
     "record_diff_incremental", "column_type_conflicts", "table_drift_scorecard", "sync_run_gaps",
     "description_history", "deployment_validation", "renamed_table_pairs", "renamed_columns",
     "key_candidate_profile_lake", "preprod_orders_refresh", "rekeyed_records", "sync_while_absent",
+    "description_rollback", "dictionary_consolidation",
 ]
 
 
