@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeaudit.functions.digests import digest, digest_sums
-from lakeaudit.functions.stored_json import canonical_json, json_members, member_text
+from lakeaudit.functions.stored_json import canonical_json, fits_type, json_members, member_text
 from lakeaudit.operators import records, schemas
 from lakeaudit.operators.inventory import IN_BOTH, inventory_diff, only_in
 from lakeaudit.operators.overlap import set_overlaps
@@ -150,3 +151,33 @@ def renamed_columns(schema_changes: DataFrame, rows: DataFrame, env_a: str, env_
     return pairs.select(
         "left_name.dataset", "left_name.table_name", F.col("left_name.column_name").alias(f"{env_a}_column"),
         F.col("right_name.column_name").alias(f"{env_b}_column"), F.col("shared").alias("shared_values"), "similarity")
+
+
+def rejected_values(rows: DataFrame, columns: DataFrame, env: str) -> DataFrame:
+    """What another environment's schema would reject of the rows stored in ``env``.
+
+    ``columns`` is that schema. One row for each table, column and ``problem``:
+    ``unknown_column`` (a stored member that the schema lacks), ``missing_value``
+    (a required column that is null or absent) or ``wrong_type``, with the
+    number of rows that have it. Tables without columns there are left out.
+
+    There is one check for each distinct data type of the schema; only the
+    list of types reaches the driver.
+    """
+    columns = columns.select(*TABLE, "column_name", "data_type", "mode").distinct()
+    repeated = F.col("c.mode") == "REPEATED"
+    wrong = F.lit(False)
+    for (name,) in columns.select("data_type").distinct().orderBy("data_type").toLocalIterator():
+        dt = T.DataType.fromDDL(name)
+        fits = F.when(repeated, fits_type(F.col("value"), T.ArrayType(dt))).otherwise(fits_type(F.col("value"), dt))
+        wrong = F.when(F.col("c.data_type") == name, ~fits).otherwise(wrong)
+    listed = columns.groupBy(*TABLE).agg(F.collect_list(F.struct("column_name", "data_type", "mode")).alias("columns"))
+    stored = rows.where(F.col("env") == env).join(listed, TABLE).select(*TABLE, "columns", json_members("record").alias("members"))
+    unknown = stored.select(*TABLE, F.explode(F.array_except(F.map_keys("members"), F.col("columns.column_name"))).alias("column_name"),
+                            F.lit("unknown_column").alias("problem"))
+    cells = stored.select(*TABLE, "members", F.explode("columns").alias("c")).withColumn(
+        "value", F.element_at("members", F.col("c.column_name")))
+    missing = (F.col("c.mode") == "REQUIRED") & member_text("value").isNull()
+    problem = F.when(missing, "missing_value").when(wrong, "wrong_type")
+    cells = cells.select(*TABLE, "c.column_name", problem.alias("problem")).where("problem IS NOT NULL")
+    return unknown.union(cells).groupBy(*TABLE, "column_name", "problem").agg(F.count(F.lit(1)).alias("n_rows"))

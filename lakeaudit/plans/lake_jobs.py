@@ -665,3 +665,9 @@ def dictionary_consolidation(spark: SparkSession, root: str) -> DataFrame:
     kept.write.parquet(f"{work}/column_dictionary")
     removed.write.parquet(f"{work}/removed")
     return spark.read.parquet(f"{work}/column_dictionary")
+
+
+def promotion_check(spark: SparkSession, root: str) -> DataFrame:
+    """Stored preprod rows that prod's schema would reject, by table, column and problem."""
+    lake = _lake(spark, root)
+    return lake_compare.rejected_values(lake.lake_rows, _columns(lake, PROD), PREPROD)

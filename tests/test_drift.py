@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeaudit.operators import changes, descriptions, overlap, rekeyed, uniqueness
 from lakeaudit.plans import lake_compare, lake_jobs
@@ -116,3 +119,55 @@ def test_consolidation_accounts_for_every_row_and_keeps_what_a_sync_writes(spark
     assert written(kept) == written(dictionary) != set()
     assert plan(kept).where("status = 'unmatched' OR reason = 'duplicate'").isEmpty()
     assert descriptions.consolidated_dictionary(kept, tables, columns)[1].isEmpty()
+
+
+def fits(value, dt):
+    if value is None:
+        return True
+    if isinstance(dt, T.ArrayType):
+        return isinstance(value, list) and all(fits(v, dt.elementType) for v in value)
+    if isinstance(dt, T.MapType):
+        return isinstance(value, dict) and all(fits(v, dt.valueType) for v in value.values())
+    if isinstance(dt, T.StructType):
+        return isinstance(value, dict) and all(fits(value.get(f.name), f.dataType) for f in dt.fields)
+    if isinstance(dt, T.BooleanType):
+        return isinstance(value, bool)
+    if isinstance(dt, T.NumericType):
+        return type(value) is int or (type(value) is float and not isinstance(dt, T.IntegralType))
+    pattern = {T.DateType: r"\d{4}-\d\d-\d\d", T.TimestampType: r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?Z"}.get(type(dt), "(?s).*")
+    return isinstance(value, str) and re.fullmatch(pattern, value) is not None
+
+
+@pytest.mark.parametrize("lake", ["lake_small", "lake_odd"])
+def test_rejected_values_match_a_check_of_every_record(spark, request, lake):
+    root = request.getfixturevalue(lake)
+    schema = {}
+    for c in spark.read.parquet(f"{root}/lake_columns.parquet").where("env = 'prod'").collect():
+        dt = T.DataType.fromDDL(c.data_type)
+        schema.setdefault((c.dataset, c.table_name), {})[c.column_name] = (T.ArrayType(dt) if c.mode == "REPEATED" else dt, c.mode)
+    expected = Counter()
+    for r in spark.read.parquet(f"{root}/lake_rows.parquet").where("env = 'preprod'").collect():
+        columns, record = schema.get((r.dataset, r.table_name)), json.loads(r.record)
+        if columns:
+            expected.update((r.dataset, r.table_name, name, "unknown_column") for name in set(record) - set(columns))
+            for name, (dt, mode) in columns.items():
+                if record.get(name) is None and mode == "REQUIRED":
+                    expected[r.dataset, r.table_name, name, "missing_value"] += 1
+                elif not fits(record.get(name), dt):
+                    expected[r.dataset, r.table_name, name, "wrong_type"] += 1
+    assert {tuple(x)[:4]: x.n_rows for x in lake_jobs.promotion_check(spark, root).collect()} == expected
+    assert {problem for *_, problem in expected} >= {"unknown_column", "wrong_type"}
+
+
+def test_second_rollback_updates_nothing(spark, lake_small, work_dir):
+    from lakeaudit.plans import sync
+    from lakeaudit.sources.sinks import AppendOnlyTable
+    _, tables, columns = lake_jobs._sync_inputs(spark, lake_small)
+    logged = spark.read.parquet(f"{lake_small}/sync_log.parquet")
+    log = AppendOnlyTable(spark, f"{work_dir}/log", sync.JOB_LOG_SCHEMA)
+    counts = []
+    for name in ("first", "second"):
+        plan = sync.roll_back(log, logged, tables, columns, lake_jobs.ROLLBACK_CUTOFF, f"{work_dir}/{name}", lake_jobs.RUN_TIME)
+        counts.append(plan.where("status = 'updated'").count())
+        columns = spark.read.parquet(f"{work_dir}/{name}/catalog")
+    assert counts[0] == log.read().count() > 0 and counts[1] == 0
