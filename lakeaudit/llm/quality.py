@@ -57,6 +57,8 @@ class Neighbours:
 
     def score(self, counts: np.ndarray, nearest: int) -> np.ndarray:
         """The mean label of each document's nearest neighbours, weighted by cosine."""
+        if not len(self.labels):
+            return np.full(len(counts), 0.5)
         cosines = self.place(counts) @ self.vectors.T
         nearest = min(nearest, cosines.shape[1])
         best = np.argpartition(-cosines, nearest - 1, axis=1)[:, :nearest]
@@ -69,7 +71,8 @@ def train_neighbours(labelled: DataFrame, documents: int = 4096, dimensions: int
     """Latent-semantic vectors of at most ``documents`` rows of ``labelled`` (doc_id, text, label).
 
     Terms are weighted by rarity, and the sample's singular vectors span the
-    space. Rows without a label are left out; there must be at least one.
+    space. Rows without a label are left out. Without any labelled row, every
+    document's score is 0.5.
     """
     @F.pandas_udf("array<double>")
     def counted(texts: pd.Series) -> pd.Series:
@@ -78,7 +81,7 @@ def train_neighbours(labelled: DataFrame, documents: int = 4096, dimensions: int
     sample = bounded_sample(labelled.where("label IS NOT NULL"), "doc_id", documents).select(
         "doc_id", counted(F.coalesce("text", F.lit(""))).alias("terms"), F.col("label").cast("double")).toPandas()
     if sample.empty:
-        raise ValueError("there is no labelled document to learn from")
+        return Neighbours(np.zeros(TERMS), np.eye(TERMS), np.empty((0, TERMS)), np.empty(0))
     sample = sample.sort_values("doc_id")
     counts, labels = np.stack(sample["terms"].to_list()), sample["label"].to_numpy()
     weights = np.log((len(counts) + 1) / ((counts > 0).sum(0) + 0.5))

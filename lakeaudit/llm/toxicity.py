@@ -77,14 +77,15 @@ def train_chain(labelled: DataFrame, categories: list[str], documents: int = 20_
     documents of it or more, and there at least twice as often as elsewhere.
     Each category's model also sees the probabilities of the categories
     before it. For training, these come from models fitted without the
-    document in question, as they will for documents never seen.
+    document in question, as they will for documents never seen. Without any
+    labelled document, the chain gives every text a chance of nearly 0.
     """
     sample = bounded_sample(labelled.dropna(subset=categories), "doc_id", documents)
     words = F.array_distinct(F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
     sample = saved(sample.select("doc_id", words.alias("words"), *categories), "labelled")
     total = sample.agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in categories]).first()
     if not total["n"]:
-        raise ValueError("there is no labelled document to learn from")
+        return Chain(categories, {}, [Link(np.zeros(0), np.zeros(i), -30.0) for i in range(len(categories))])
 
     def lift(category: str) -> Column:
         inside, n = F.col(category), total[category] or 0

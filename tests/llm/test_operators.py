@@ -309,3 +309,12 @@ def test_unigram_model_with_byte_fallback_is_rebuilt_exactly():
     codec.tokenizer = Codec(original.serialized_model_proto()).tokenizer
     with pytest.raises(ValueError, match="differs"):
         codec.encode(["abc"])
+
+
+def test_classifiers_without_labels(spark):
+    texts = docs(spark, ["some words", "", None])
+    unlabelled = texts.withColumns({"label": F.lit(None).cast("int"), "toxic": F.lit(None).cast("int")})
+    score = quality.quality_score("text", texts, quality.train_neighbours(unlabelled))
+    assert [r[0] for r in texts.select(score).collect()] == [0.5] * 3
+    found = toxicity.toxicity_scores(texts, toxicity.train_chain(toxicity.abuse_labels(unlabelled), ["insult", "toxic"])).collect()
+    assert len(found) == 3 and all(max(r["insult_chance"], r["toxic_chance"]) < 1e-9 for r in found)
