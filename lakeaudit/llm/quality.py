@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -20,24 +22,35 @@ KINDS[:128] = SYMBOL
 for _characters, _kind in ((b" \t", SPACE), (b"abcdefghijklmnopqrstuvwxyz", LOWER), (b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", UPPER),
                            (b"0123456789", DIGIT), (b"\n\r", LINE_END), (b".,;:?!'\"()-", PUNCTUATION)):
     KINDS[list(_characters)] = _kind
-TERMS = 8 ** 3 + 2
 
+# ASCII letters in lower case, digits as they are, and a space for other ASCII characters.
+FOLDED = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
 
-def term_counts(text: str | None) -> np.ndarray:
-    """How often each term occurs in a text.
+# Terms: hashed words first, then runs of three kinds of character and two kinds of repetition.
+WORDS = 2 ** 13
+STYLES = 8 ** 3 + 2
+TERMS = WORDS + STYLES
 
-    Terms are runs of three kinds of character, which show how a text is
-    written in any language, and two kinds of repetition: a word that follows
-    itself, and any word that came before.
+
+def text_terms(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """The terms of a text, ascending, and the root of each one's share.
+
+    Words tell what a text says. They are hashed, so that every word of every
+    language counts. Runs of three kinds of character tell how it is written,
+    and so do a word that follows itself and any word that came before. Words
+    and style each have shares of their own, which add up to 1.
     """
     data = (text or "").encode("utf-8", "replace")
-    kinds, words = KINDS[np.frombuffer(data, np.uint8)], data.split()
-    counts = np.zeros(TERMS)
+    kinds, words, style = KINDS[np.frombuffer(data, np.uint8)], data.split(), np.zeros(STYLES)
     if len(kinds) > 2:
-        counts[:-2] = np.bincount(kinds[:-2] * 64 + kinds[1:-1] * 8 + kinds[2:], minlength=TERMS - 2)
-    counts[-2] = sum(map(eq, words, words[1:]))
-    counts[-1] = len(words) - len(set(words))
-    return counts
+        style[:-2] = np.bincount(kinds[:-2] * 64 + kinds[1:-1] * 8 + kinds[2:], minlength=STYLES - 2)
+    style[-2] = sum(map(eq, words, words[1:]))
+    style[-1] = len(words) - len(set(words))
+    found = Counter(data.translate(FOLDED).split())
+    said = np.bincount([crc32(w) % WORDS for w in found], list(found.values()), WORDS) if found else np.zeros(WORDS)
+    shares = np.concatenate([said / max(said.sum(), 1), style / max(style.sum(), 1)])
+    terms = np.flatnonzero(shares)
+    return terms, np.sqrt(shares[terms])
 
 
 @dataclass
@@ -49,17 +62,16 @@ class Neighbours:
     vectors: np.ndarray
     labels: np.ndarray
 
-    def place(self, counts: np.ndarray) -> np.ndarray:
-        """Unit vectors of documents; zero for those without a weighted term."""
-        share = np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1)) * self.weights
-        vectors = share @ self.axes
+    def place(self, documents: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Unit vectors of documents, given by their terms; zero for those without a weighted term."""
+        vectors = np.stack([(shares * self.weights[terms]) @ self.axes[terms] for terms, shares in documents])
         return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)).astype(np.float32)
 
-    def score(self, counts: np.ndarray, nearest: int) -> np.ndarray:
-        """The mean label of each document's nearest neighbours, weighted by cosine."""
+    def score(self, texts: Iterable[str | None], nearest: int) -> np.ndarray:
+        """The mean label of each text's nearest neighbours, weighted by cosine."""
+        cosines = self.place(map(text_terms, texts)) @ self.vectors.T
         if not len(self.labels):
-            return np.full(len(counts), 0.5)
-        cosines = self.place(counts) @ self.vectors.T
+            return np.full(len(cosines), 0.5)
         nearest = min(nearest, cosines.shape[1])
         best = np.argpartition(-cosines, nearest - 1, axis=1)[:, :nearest]
         # Half a vote for the overall rate decides where no neighbour is near.
@@ -67,28 +79,45 @@ class Neighbours:
         return ((votes * self.labels[best]).sum(1) + 0.5 * self.labels.mean()) / (votes.sum(1) + 0.5)
 
 
+def leading_axes(rows: np.ndarray, dimensions: int, rounds: int = 6) -> np.ndarray:
+    """About the first ``dimensions`` right singular vectors of ``rows``, as columns.
+
+    A random subspace is multiplied by the rows back and forth, which turns
+    it towards the largest singular vectors. The draw is always the same.
+    """
+    width = min(dimensions + 16, *rows.shape)
+    basis = np.random.default_rng(0).normal(size=(rows.shape[1], width)).astype(rows.dtype)
+    for _ in range(rounds):
+        basis = np.linalg.qr(rows.T @ np.linalg.qr(rows @ basis)[0])[0]
+    turn = np.linalg.svd(rows @ basis, full_matrices=False)[2]
+    return basis @ turn[:dimensions].T
+
+
 def train_neighbours(labelled: DataFrame, documents: int = 4096, dimensions: int = 48) -> Neighbours:
     """Latent-semantic vectors of at most ``documents`` rows of ``labelled`` (doc_id, text, label).
 
-    Terms are weighted by rarity, and the sample's singular vectors span the
-    space. Rows without a label are left out. Without any labelled row, every
+    Terms are weighted by rarity, words and style each with the same weight in
+    all, and the sample's singular vectors span the space. Rows without a label are left out. Without any labelled row, every
     document's score is 0.5.
     """
-    @F.pandas_udf("array<double>")
-    def counted(texts: pd.Series) -> pd.Series:
-        return texts.map(term_counts)
+    @F.pandas_udf("terms array<int>, shares array<double>")
+    def listed(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([text_terms(t) for t in texts], columns=["terms", "shares"])
 
     sample = bounded_sample(labelled.where("label IS NOT NULL"), "doc_id", documents).select(
-        "doc_id", counted(F.coalesce("text", F.lit(""))).alias("terms"), F.col("label").cast("double")).toPandas()
+        "doc_id", listed(F.coalesce("text", F.lit(""))).alias("t"), F.col("label").cast("double")).select(
+        "doc_id", "t.*", "label").toPandas()
     if sample.empty:
-        return Neighbours(np.zeros(TERMS), np.eye(TERMS), np.empty((0, TERMS)), np.empty(0))
+        return Neighbours(np.zeros(TERMS), np.zeros((TERMS, 1)), np.empty((0, 1)), np.empty(0))
     sample = sample.sort_values("doc_id")
-    counts, labels = np.stack(sample["terms"].to_list()), sample["label"].to_numpy()
-    weights = np.log((len(counts) + 1) / ((counts > 0).sum(0) + 0.5))
-    model = Neighbours(weights, np.eye(TERMS), np.empty(0), labels)
-    share = np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1)) * weights
-    model.axes = np.linalg.svd(share, full_matrices=False)[2][:dimensions].T
-    model.vectors = model.place(counts)
+    shares = np.zeros((len(sample), TERMS), np.float32)
+    for row, terms, values in zip(shares, sample["terms"], sample["shares"]):
+        row[terms] = values
+    weights = np.log((len(shares) + 1) / ((shares > 0).sum(0) + 0.5)).astype(np.float32)
+    for part in (slice(WORDS), slice(WORDS, TERMS)):
+        weights[part] /= max(np.linalg.norm(shares[:, part] * weights[part]) / np.sqrt(len(shares)), 1e-6)
+    model = Neighbours(weights, leading_axes(shares * weights, dimensions), np.empty(0), sample["label"].to_numpy())
+    model.vectors = model.place(zip(sample["terms"], sample["shares"]))
     return model
 
 
@@ -104,8 +133,7 @@ def quality_score(text: str, docs: DataFrame, model: Neighbours, nearest: int =
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            blocks = [batch.iloc[i:i + 1024] for i in range(0, len(batch), 1024)]
-            scores = [shared.value.score(np.stack([term_counts(t) for t in block]), nearest) for block in blocks]
+            scores = [shared.value.score(batch.iloc[i:i + 1024], nearest) for i in range(0, len(batch), 1024)]
             yield pd.Series(np.concatenate(scores) if scores else np.empty(0))
 
     return score(text)

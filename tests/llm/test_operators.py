@@ -272,6 +272,15 @@ def test_quality_and_toxicity_on_held_out_rows(spark):
     assert all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_quality_tells_words_apart_in_texts_of_one_style(spark):
+    # Invented texts of five-letter words; only which words they hold differs.
+    good, bad = (["".join(random.Random(f"{kind}{i}").choices(ascii_lowercase, k=5)) for i in range(60)] for kind in ("good", "bad"))
+    rows = docs(spark, [" ".join(random.Random(i).choices(good if i % 2 else bad, k=80)) for i in range(200)])
+    model = quality.train_neighbours(rows.where("doc_id < 100").select("doc_id", "text", (F.col("doc_id") % 2).alias("label")))
+    got = rows.where("doc_id >= 100").select("doc_id", quality.quality_score("text", rows, model).alias("score")).collect()
+    assert len(got) == 100 and all((r["score"] > 0.5) == (r["doc_id"] % 2 == 1) for r in got)
+
+
 def test_encoding_is_exact(spark):
     from lakeaudit.llm import jobs, sentencepiece_codec
     from sentencepiece import SentencePieceProcessor
