@@ -5,8 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Endings under which several owners register names of their own.
-SHARED_ENDINGS = ["co.uk", "org.uk", "ac.uk", "com.au", "co.jp", "com.br", "co.nz", "github.io", "blogspot.com"]
+from lakeaudit.llm.tables import saved
+
+# Names that countries put before their own ending, to register names under, as in co.uk.
+CATEGORIES = ["ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "govt", "gv", "id", "ltd", "me", "mil", "ne", "net", "nhs",
+              "nom", "or", "org", "plc", "sch", "school", "web"]
+
+# Services that give each customer a name of their own.
+HOSTING = ["appspot.com", "azurewebsites.net", "blogspot.com", "cloudfront.net", "firebaseapp.com", "github.io", "gitlab.io",
+           "herokuapp.com", "neocities.org", "netlify.app", "pages.dev", "readthedocs.io", "substack.com", "tumblr.com",
+           "vercel.app", "web.app", "weebly.com", "wixsite.com", "wordpress.com", "workers.dev"]
 
 
 def _ascii_lower(text: Column) -> Column:
@@ -35,11 +43,17 @@ def matching_rule(host: str, path: str, rules: list[tuple[str, str]]) -> Column:
 
 
 def _owner(host: str) -> tuple[Column, Column]:
-    """The registered domain of a host and the suffix under which it is registered."""
-    last = F.substring_index(host, ".", -2)
-    suffix = F.when(last.isin(SHARED_ENDINGS), last).otherwise(F.substring_index(host, ".", -1))
-    labels = F.when(last.isin(SHARED_ENDINGS), F.substring_index(host, ".", -3)).otherwise(last)
-    return labels, suffix
+    """The registered domain of a host and the suffix under which it is registered.
+
+    A user name, a port and a closing dot count for nothing. Numeric addresses
+    are domains of their own, and all have an empty suffix.
+    """
+    name = F.regexp_replace(F.regexp_replace(host, r"(?s)^.*@", ""), r"\.?(:[0-9]*)?$", "")
+    last = F.substring_index(name, ".", -2)
+    shared = last.isin(HOSTING) | last.rlike(rf"^({'|'.join(CATEGORIES)})\.[a-z]{{2}}$")
+    numeric = name.rlike(r"^([0-9]+(\.[0-9]+){3}|\[.*\])$")
+    return (F.when(numeric, name).when(shared, F.substring_index(name, ".", -3)).otherwise(last),
+            F.when(numeric, "").when(shared, last).otherwise(F.substring_index(name, ".", -1)))
 
 
 def _shrunk(groups: DataFrame, level: str, parent: str) -> DataFrame:
@@ -73,8 +87,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     """
     domain, suffix = _owner("host")
     counts = [F.sum("bad").alias("bad"), F.sum("pages").alias("pages")]
-    hosts = (outcomes.groupBy("host").agg(F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"), F.count("bad").alias("pages"))
-             .withColumn("domain", domain).withColumn("suffix", suffix))
+    hosts = saved(outcomes.groupBy("host").agg(F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"), F.count("bad").alias("pages"))
+                  .withColumn("domain", domain).withColumn("suffix", suffix), "hosts")
     domains = hosts.groupBy("domain", "suffix").agg(*counts)
     suffixes = domains.groupBy("suffix").agg(*counts)
     # One bad and one good page more keep the overall rate inside 0 and 1.
