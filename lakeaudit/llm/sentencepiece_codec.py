@@ -7,10 +7,12 @@ import re
 from array import array
 from collections.abc import Iterator
 from itertools import chain
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 from tokenizers import Tokenizer, models, normalizers
 
@@ -35,15 +37,16 @@ class Codec:
     The tokenizers library does the encoding. Unless a piece of the model
     reaches from one word into the next, words are encoded apart, each
     different word once, as texts repeat most of theirs. SentencePiece encodes
-    each new word as well, and a difference is an error.
+    each new word as well, and its ids count where the two differ. Words and
+    their ids are remembered up to ``memory`` bytes.
     """
 
-    def __init__(self, model: bytes, remembered: int = 500_000):
+    def __init__(self, model: bytes, memory: int = 200_000_000):
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         pieces, trainer, self.rules = list(proto.pieces), proto.trainer_spec, proto.normalizer_spec
         if trainer.treat_whitespace_as_suffix or not self.rules.escape_whitespaces:
             raise ValueError("only models that mark white space before a word are supported")
-        unknown = next(i for i, p in enumerate(pieces) if p.type == UNKNOWN)
+        self.unknown = unknown = next(i for i, p in enumerate(pieces) if p.type == UNKNOWN)
         if trainer.model_type == UNIGRAM:
             core = models.Unigram([(p.piece, p.score) for p in pieces], unknown, byte_fallback=trainer.byte_fallback)
         elif trainer.model_type == BPE:
@@ -63,7 +66,7 @@ class Codec:
         plain.normalizer_spec.add_dummy_prefix = plain.normalizer_spec.remove_extra_whitespaces = False
         self.original = SentencePieceProcessor(model_proto=plain.SerializeToString())
         self.known: dict[str, bytes] = {}
-        self.remembered = remembered
+        self.memory = memory
 
     def normalise(self, text: str) -> str:
         if self.characters:
@@ -72,22 +75,29 @@ class Codec:
             text = re.sub(" {2,}", " ", text.strip(" "))
         return (MARK if text and self.rules.add_dummy_prefix else "") + text.replace(" ", MARK)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text. The library spreads the new words over its threads."""
+    def encode(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
+        """The ids of each text, and whether both libraries agree on all its words.
+
+        The tokenizers library spreads the new words over its threads.
+        """
         words = [WORD.findall(t) if self.by_word else [t] for t in map(self.normalise, texts)]
         new = list(set(chain.from_iterable(words)).difference(self.known))
         found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-        for word, ids, expected in zip(new, found, self.original.encode(new)):
-            if ids != expected:
-                raise ValueError(f"the rebuilt tokenizer differs from SentencePiece on {word[:80]!r}")
-        fresh = {word: array("i", ids).tobytes() for word, ids in zip(new, found)}
-        if len(self.known) < self.remembered:
-            self.known.update(fresh)
-            fresh = self.known
+        expected = self.original.encode(new)
+        fresh = {word: array("i", ids).tobytes() for word, ids in zip(new, expected)}
+        different = {word for word, ids, right in zip(new, found, expected) if ids != right}
+        size = sum(getsizeof(word) + getsizeof(ids) for word, ids in fresh.items())
+        if size <= self.memory:
+            self.memory -= size
+            # Words on which the libraries differ are looked up anew each time, to be counted.
+            self.known.update((word, ids) for word, ids in fresh.items() if word not in different)
         known = self.known.get
-        return [np.frombuffer(b"".join([known(w) or fresh[w] for w in text]), dtype=np.int32) for text in words]
+        ids = [np.frombuffer(b"".join([known(w) or fresh[w] for w in text]), dtype=np.int32) for text in words]
+        return ids, [different.isdisjoint(text) for text in words] if different else [True] * len(texts)
 
     def decode(self, ids: np.ndarray) -> str:
+        """The text of some ids; numbers that the model does not have count as its unknown piece."""
+        ids = np.where((ids >= 0) & (ids < len(self.surfaces)), ids, self.unknown)
         text = b"".join(map(self.surfaces.__getitem__, ids.tolist())).decode("utf-8", errors="replace")
         return text[1:] if self.rules.add_dummy_prefix and text.startswith(" ") else text
 
@@ -98,32 +108,54 @@ def _loaded(model: bytes) -> tuple[Codec, SentencePieceProcessor]:
 
 
 def encode_documents(docs: DataFrame, model: bytes, checked: int = 2, rows: int = 256) -> DataFrame:
-    """``(doc_id, ids, n_tokens, exact)`` for every row of ``docs`` (doc_id, text).
+    """``(doc_id, ids, n_tokens, exact, parity)`` for every row of ``docs`` (doc_id, text).
 
-    ``ids`` are the model's piece ids for the whole text, and ``exact`` tells
-    whether decoding them gives the very same text. A null text has null in
-    all three, an empty one no ids. Repeated rows are encoded each.
+    ``ids`` are the model's piece ids for the whole text, ``exact`` tells
+    whether decoding them gives the very same text, and ``parity`` whether the
+    rebuilt tokenizer found the ids that SentencePiece finds. Where it did not,
+    ``ids`` are those of SentencePiece. A null text has null in all four, an
+    empty one no ids. Repeated rows are encoded each.
 
     Texts are encoded and handed back ``rows`` at a time, which bounds the
     memory in use. SentencePiece itself also encodes each new word, and the
-    first ``checked`` texts of every batch as a whole, or all texts if the model
-    changes characters or white space. The task fails if an id differs.
+    first ``checked`` of these texts as a whole, or all of them if the model
+    changes characters or white space.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec, original = _loaded(model)
-        changes = codec.characters or codec.rules.remove_extra_whitespaces
-        for batch in batches:
-            for text in batch.column("text").slice(0, len(batch) if changes else checked).drop_null().to_pylist():
-                if original.encode(text) != codec.encode([text])[0].tolist():
-                    raise ValueError(f"the rebuilt tokenizer differs from SentencePiece on {text[:80]!r}")
-            for part in (batch.slice(start, rows) for start in range(0, len(batch), rows)):
-                texts = part.column("text").to_pylist()
-                found = codec.encode([t or "" for t in texts])
-                known = [None if t is None else (ids, len(ids), codec.decode(ids) == t) for t, ids in zip(texts, found)]
-                ids, sizes, exact = zip(*[k or (None, None, None) for k in known])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(sizes, pa.int32()),
-                     pa.array(exact, pa.bool_())], names=["doc_id", "ids", "n_tokens", "exact"])
+        compared = rows if codec.characters or codec.rules.remove_extra_whitespaces else checked
+        for part in (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows)):
+            texts = part.column("text").to_pylist()
+            found, parity = codec.encode([t or "" for t in texts])
+            for i, text in enumerate(texts[:compared]):
+                expected = original.encode(text or "")
+                if expected != found[i].tolist():
+                    found[i], parity[i] = np.array(expected, np.int32), False
+            known = [None if t is None else (ids, len(ids), codec.decode(ids) == t, same)
+                     for t, ids, same in zip(texts, found, parity)]
+            ids, sizes, exact, parity = zip(*[k or (None,) * 4 for k in known])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array(sizes, pa.int32()),
+                 pa.array(exact, pa.bool_()), pa.array(parity, pa.bool_())],
+                names=["doc_id", "ids", "n_tokens", "exact", "parity"])
 
     kind = dict(docs.dtypes)["doc_id"]
-    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, ids array<int>, n_tokens int, exact boolean")
+    return docs.select("doc_id", "text").mapInArrow(
+        encode, f"doc_id {kind}, ids array<int>, n_tokens int, exact boolean, parity boolean")
+
+
+def decode_documents(encoded: DataFrame, model: bytes, rows: int = 256) -> DataFrame:
+    """``(doc_id, text)`` for every row of ``encoded`` (doc_id, ids).
+
+    Null ids give a null text, and no ids an empty one. A null within the ids,
+    or a number that the model does not have, stands for its unknown piece.
+    """
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec, _ = _loaded(model)
+        for part in (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows)):
+            lists = (ids.values for ids in part.column("ids"))
+            texts = [None if ids is None else codec.decode(ids.fill_null(-1).to_numpy(zero_copy_only=False)) for ids in lists]
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(texts, pa.string())], names=["doc_id", "text"])
+
+    kind = dict(encoded.dtypes)["doc_id"]
+    return encoded.select("doc_id", F.col("ids").cast("array<int>").alias("ids")).mapInArrow(decode, f"doc_id {kind}, text string")

@@ -131,6 +131,15 @@ def test_url_rules_and_reputation(spark):
     assert got[10]["verdict"] == "block" and got[60]["verdict"] == "allow"
 
 
+def test_hosts_are_grouped_by_who_registered_them(spark):
+    owners = {"a.gov.uk": ("a.gov.uk", "gov.uk"), "x.b.co.in": ("b.co.in", "co.in"), "10.0.0.1": ("10.0.0.1", ""),
+              "10.0.0.1:80": ("10.0.0.1", ""), "[::1]:80": ("[::1]", ""), "shop.example.com:8080": ("example.com", "com"),
+              "me@example.com.": ("example.com", "com"), "x.me.github.io": ("me.github.io", "github.io"), "com": ("com", "com"), "": ("", "")}
+    domain, suffix = url_filter._owner("host")
+    rows = spark.createDataFrame([(h,) for h in owners], "host string").select("host", domain.alias("d"), suffix.alias("s")).collect()
+    assert {r["host"]: (r["d"], r["s"]) for r in rows} == owners
+
+
 def test_mix_meets_targets(spark):
     sizes = [random.Random(i).randint(1, 60) for i in range(900)]
     rows = docs(spark, ["w " * n for n in sizes] + [None, ""], ["a", "b", None, "c"])
@@ -291,7 +300,13 @@ def test_encoding_is_exact(spark):
     got = sentencepiece_codec.encode_documents(docs(spark, texts), model).orderBy("doc_id").collect()
     original = SentencePieceProcessor(model_proto=model)
     assert [r["ids"] for r in got] == [None if t is None else original.encode(t) for t in texts]
-    assert [r["exact"] for r in got] == [None if t is None else True for t in texts]
+    assert [r["exact"] for r in got] == [r["parity"] for r in got] == [None if t is None else True for t in texts]
+    encoded = sentencepiece_codec.encode_documents(docs(spark, texts), model)
+    assert [r["text"] for r in sentencepiece_codec.decode_documents(encoded, model).orderBy("doc_id").collect()] == texts
+    odd = spark.createDataFrame([(1, [None, 10**6, -5]), (2, [])], "doc_id bigint, ids array<int>")
+    unknown = original.decode([original.unk_id()])
+    assert {r["doc_id"]: r["text"].strip() for r in sentencepiece_codec.decode_documents(odd, model).collect()} == {
+        1: "  ".join([unknown.strip()] * 3), 2: ""}
 
 
 def test_unigram_model_with_byte_fallback_is_rebuilt_exactly():
@@ -308,16 +323,29 @@ def test_unigram_model_with_byte_fallback_is_rebuilt_exactly():
         model.pieces.add(piece=piece, score=score, type=kind)
     codec, original = Codec(model.SerializeToString()), SentencePieceProcessor(model_proto=model.SerializeToString())
     texts = ["abc", "abc  cab a", "", " é日b", "bcbc\nabcabc", "😀"]
-    found = codec.encode(texts)
-    assert [ids.tolist() for ids in found] == [original.encode(t) for t in texts]
+    found, agreed = codec.encode(texts)
+    assert all(agreed) and [ids.tolist() for ids in found] == [original.encode(t) for t in texts]
     assert [codec.decode(ids) for ids in found] == texts
 
-    # Other scores give other ids, which decode to the same text.
+    # Other scores give other ids, which decode to the same text. SentencePiece's ids count, also the second time.
     model.pieces[-1].score = 0
     codec = Codec(model.SerializeToString())
     codec.tokenizer = Codec(original.serialized_model_proto()).tokenizer
-    with pytest.raises(ValueError, match="differs"):
-        codec.encode(["abc"])
+    expected = SentencePieceProcessor(model_proto=model.SerializeToString()).encode("abc a")
+    for _ in range(2):
+        (ids, _), agreed = codec.encode(["abc a", "a"])
+        assert ids.tolist() == expected and agreed == [False, True]
+
+
+def test_codec_remembers_words_within_its_memory():
+    from lakeaudit.llm.sentencepiece_codec import Codec
+    from lakeaudit.llm import jobs
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    codec = Codec(jobs.sentencepiece_model(), memory=10_000)
+    texts = ["one two", "日本" * 5000, "three"]
+    found = [codec.encode([t])[0][0].tolist() for t in texts * 2]
+    assert found[:3] == found[3:] and len(codec.known) == 3 and 0 < codec.memory < 10_000
 
 
 def test_classifiers_without_labels(spark):
