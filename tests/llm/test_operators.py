@@ -267,6 +267,30 @@ def test_standard_file_headers_name_their_license(spark):
     assert "2.0" in got[0][0]["text"] and "2.1" in got[1][0]["text"]
 
 
+def test_license_texts_and_short_names(spark):
+    bsd = "Copyright X. All rights reserved.\nRedistribution and use in source and binary forms, with or without\nmodification, are permitted " \
+          "provided that the following conditions are met:\n1. Redistributions of source code must retain the notice.\n"
+    fee = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+    texts = {
+        bsd: {"bsd-2-clause"}, bsd + "3. Neither the name of X": {"bsd-3-clause"},
+        bsd + "3. All advertising materials mentioning features\n4. Neither the name of X": {"bsd-4-clause"},
+        "Copyright 2020 X. All rights reserved.": set(), fee + ".": {"0bsd"}, fee + ", provided that the above": {"isc"},
+        "licensed under GPLv3": {"gpl"}, "released under BSD license": {"bsd"}, "License: Apache 2.0": {"apache"},
+        "MIT/GPL-2.0": {"mit", "gpl"}, "under the BSD 3-Clause License": {"bsd-3-clause"}, "LGPL-2.1+": {"lgpl"}, "MIT licensed": {"mit"},
+        "studied at MIT and wrote about apache helicopters": set()}
+    got = {r["doc_id"]: {x["label"] for x in r["licenses"]} for r in license_scan.scan_licenses(docs(spark, list(texts))).collect()}
+    assert {t: got.get(i, set()) for i, t in enumerate(texts)} == texts
+
+
+def test_a_text_with_very_many_notices(spark):
+    n = 20_000
+    rows = docs(spark, ["under the MIT License; " * n])
+    found = license_scan.scan_licenses(rows).select(F.size("licenses"), F.expr("licenses[19999].start")).first()
+    assert tuple(found) == (n, 23 * (n - 1))
+    places = rows.select(license_scan.phrase_places("text", ["mit license"]).alias("p")).select(F.size("p"), F.expr("p[19999].word")).first()
+    assert tuple(places) == (n, 4 * (n - 1) + 2)
+
+
 def test_quality_and_toxicity_on_held_out_rows(spark):
     # Invented texts: shouting is bad quality, "scum" stands for abuse.
     texts = [" ".join(words(i, 80)).upper() + "!!" if i % 4 == 0 else " ".join(words(i, 80) + ["scum"] * (i % 4 == 1)) for i in range(160)]
