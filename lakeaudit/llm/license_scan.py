@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -168,7 +169,9 @@ def signature_rules() -> list[tuple[int, str, str, str, float]]:
 
 
 def _any_word(words: set[str]) -> str:
-    return r"(?<!\w)(" + "|".join(sorted(words, key=lambda w: (-len(w), w))) + ")(?![a-z])"
+    # Words with the same first letter share a branch, so that most places are tried against few.
+    rests = [(c, sorted((w[1:] for w in words if w[0] == c), key=lambda w: (-len(w), w))) for c in sorted({w[0] for w in words})]
+    return r"(?<!\w)(" + "|".join(f"{c}(?:{'|'.join(rest)})" for c, rest in rests) + ")(?![a-z])"
 
 
 def hints() -> str:
@@ -187,7 +190,9 @@ def phrase_places(text: str, phrases: list[str]) -> Column:
         before = F.transform(F.split(text, pattern, -1), lambda gap: F.regexp_count(gap, F.lit(WORD)))
         # The words before a match: those of all gaps up to it, and the earlier matches.
         found = F.transform(F.slice(sums_before(before), 2, F.size(before)), lambda n, i: n + i * len(words))
-        return F.when(F.col(text).rlike(pattern), F.transform(found, lambda at: F.struct(
+        # Plain search for the words spares most texts the pattern.
+        likely = reduce(Column.__and__, [F.lower(text).contains(word) for word in sorted(words, key=len, reverse=True)])
+        return F.when(likely & F.col(text).rlike(pattern), F.transform(found, lambda at: F.struct(
             at.alias("word"), F.lit(phrase).alias("phrase")))).otherwise(F.array().cast("array<struct<word:int,phrase:string>>"))
 
     return F.concat(*map(places, phrases))
