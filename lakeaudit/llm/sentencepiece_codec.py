@@ -85,12 +85,12 @@ class Codec:
         found = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         expected = self.original.encode(new)
         fresh = {word: array("i", ids).tobytes() for word, ids in zip(new, expected)}
-        different = {word for word, ids, right in zip(new, found, expected) if ids != right}
-        size = sum(getsizeof(word) + getsizeof(ids) for word, ids in fresh.items())
+        different = set() if found == expected else {w for w, ids, right in zip(new, found, expected) if ids != right}
+        size = sum(map(getsizeof, fresh)) + sum(map(getsizeof, fresh.values()))
         if size <= self.memory:
             self.memory -= size
             # Words on which the libraries differ are looked up anew each time, to be counted.
-            self.known.update((word, ids) for word, ids in fresh.items() if word not in different)
+            self.known.update({w: fresh[w] for w in fresh.keys() - different} if different else fresh)
         known = self.known.get
         ids = [np.frombuffer(b"".join([known(w) or fresh[w] for w in text]), dtype=np.int32) for text in words]
         return ids, [different.isdisjoint(text) for text in words] if different else [True] * len(texts)
