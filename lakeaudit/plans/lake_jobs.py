@@ -504,7 +504,7 @@ def env_audit_stale_preprod(spark: SparkSession, root: str) -> DataFrame:
 
 def _stream_of(spark: SparkSession, root: str, name: str) -> DataFrame:
     schema = _lake(spark, root).table(name).schema
-    return st.read_table_stream(spark, root, name, schema, files_per_trigger=1)
+    return st.read_table_stream(spark, root, name, schema)
 
 
 def job_log_stream_run_summary(spark: SparkSession, root: str) -> DataFrame:

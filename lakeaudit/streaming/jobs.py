@@ -28,17 +28,26 @@ from lakeaudit.sources.sinks import AppendOnlyTable
 ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
                     "RocksDBStateStoreProvider")
 
+# Bytes of files in a micro-batch: enough to keep a cluster busy, few enough for its memory.
+BATCH_BYTES = 256 * 1024 * 1024
+
 
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema: T.StructType,
-                      files_per_trigger: int | None = None) -> DataFrame:
+                      files_per_trigger: int | None = None, bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
     """Stream table ``name`` of a lake root, oldest files first.
 
     The table is one Parquet file or a folder of them. Streams need a folder
     or a pattern, so the path is written as a pattern that only fits it.
+
+    Each micro-batch takes files up to ``bytes_per_trigger``, at least one.
+    Every batch has to store the state anew, so a table of many small files
+    is not read one by one, unless ``files_per_trigger`` says so.
     """
     reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_trigger)
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 

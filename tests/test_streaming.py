@@ -111,3 +111,13 @@ def test_record_diff_from_counts_by_hand(spark):
     got = {r.diff_type: r.n for r in st.record_diff_of(a, b).collect()}
     assert got == {"only_in_a": 3, "only_in_b": 2, "mismatched": 3}
     assert {r.n for r in st.record_diff_of(a.limit(0), b.limit(0)).collect()} == {0}
+
+
+def test_small_files_share_a_batch(spark, lake_tiny, work_dir):
+    log = spark.read.parquet(os.path.join(lake_tiny, "sync_log.parquet"))
+    log.repartition(6).write.parquet(os.path.join(work_dir, "sync_log.parquet"))
+    for limit, batches in ((st.BATCH_BYTES, 1), (1, 6)):
+        stream = st.read_table_stream(spark, work_dir, "sync_log", log.schema, bytes_per_trigger=limit)
+        table = os.path.join(work_dir, f"table-{limit}")
+        st.run_to_table(st.hourly_stream(stream), ["window_start", "status"], table, f"{table}-progress")
+        assert len(AppendOnlyTable(spark, table).batches()) == batches
