@@ -16,6 +16,9 @@ can grow past memory.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,8 +54,24 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, schema: T.Str
     return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Start a stream with the RocksDB state store and a few state partitions per core.
+
+    Each partition commits its state after every batch and reports to the
+    driver, and no adaptive execution merges small ones. A stream keeps the
+    settings it was started with; a restarted one has those of its checkpoint.
+    """
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(8, 2 * spark.sparkContext.defaultParallelism))
+    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER, "spark.sql.shuffle.partitions": str(partitions)}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -99,12 +118,12 @@ def run_to_table(result: DataFrame, keys: list[str], table_path: str, checkpoint
         if (batch_id + 1) % snapshot_every == 0:
             table.append(_latest(table.read(*current_batches(table)), keys), f"snapshot-{batch_id:012d}")
 
-    _use_rocksdb(spark)
     writer = result.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     if name:
         writer = writer.queryName(name)
-    q = writer.start()
+    with _state_settings(spark):
+        q = writer.start()
     if not every:
         q.awaitTermination()
     return q
@@ -119,20 +138,20 @@ def read_latest(spark: SparkSession, table_path: str, keys: list[str]) -> DataFr
     return _latest(table.read(*current_batches(table)), keys).drop("batch_id")
 
 
-def distinct_rows(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """Exact repeats dropped, whenever they arrive.
+def distinct_rows(rows: DataFrame, columns: list[str], kept: list[str]) -> DataFrame:
+    """The ``kept`` columns of rows that differ in ``columns``: exact repeats are dropped, whenever they arrive.
 
     The deduplication state is keyed by a SHA-256 digest of the row's JSON
     text (NULL fields and microseconds kept), so it holds 32 bytes per
     distinct row instead of the row itself.
     """
     digest = F.sha2(F.to_json(F.struct(*columns), JSON_OPTIONS), 256)
-    return rows.select(*columns).withColumn("__digest", digest).dropDuplicates(["__digest"]).drop("__digest")
+    return rows.select(*kept, digest.alias("__digest")).dropDuplicates(["__digest"]).drop("__digest")
 
 
 def run_summary_stream(log: DataFrame) -> DataFrame:
     """Per-run outcome counts over distinct log rows, however late they come."""
-    rows = distinct_rows(log, LOG_COLUMNS)
+    rows = distinct_rows(log, LOG_COLUMNS, ["job_run_id", "status", "timestamp"])
     return rows.groupBy("job_run_id").agg(
         *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in STATUSES],
         F.count(F.lit(1)).alias("total"),
@@ -141,7 +160,7 @@ def run_summary_stream(log: DataFrame) -> DataFrame:
 
 def hourly_stream(log: DataFrame) -> DataFrame:
     """Distinct log rows counted per UTC hour of their timestamp and status."""
-    rows = distinct_rows(log, LOG_COLUMNS)
+    rows = distinct_rows(log, LOG_COLUMNS, ["timestamp", "status"])
     hourly = rows.groupBy(F.window("timestamp", "1 hour").alias("w"), "status").agg(
         F.count(F.lit(1)).alias("n"))
     return hourly.select(F.col("w.start").alias("window_start"), "status", "n")

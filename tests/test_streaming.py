@@ -121,3 +121,17 @@ def test_small_files_share_a_batch(spark, lake_tiny, work_dir):
         table = os.path.join(work_dir, f"table-{limit}")
         st.run_to_table(st.hourly_stream(stream), ["window_start", "status"], table, f"{table}-progress")
         assert len(AppendOnlyTable(spark, table).batches()) == batches
+
+
+def test_state_has_a_few_partitions_per_core(spark, lake_tiny, work_dir):
+    log = spark.read.parquet(os.path.join(lake_tiny, "sync_log.parquet"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        stream = st.run_summary_stream(st.read_table_stream(spark, lake_tiny, "sync_log", log.schema))
+        q = st.run_to_table(stream, ["job_run_id"], os.path.join(work_dir, "table"), os.path.join(work_dir, "progress"))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    states = q.lastProgress["stateOperators"]
+    assert len(states) == 2 and {s["numShufflePartitions"] for s in states} == {2 * spark.sparkContext.defaultParallelism}
