@@ -17,6 +17,9 @@ _ERROR, _SURELY_FEWER = 0.02, 0.8
 # Column sets estimated in one pass, and counterexamples read from one check.
 _BATCH, _COUNTEREXAMPLES = 128, 1000
 
+# A set is first tried on one in so many of its groups.
+_FIRST = 64
+
 
 def _hash(column: str) -> str:
     return f"hash of {column}"
@@ -44,6 +47,30 @@ def _shared_columns(rows: DataFrame, columns: tuple[str, ...], others: list[str]
     return [{*columns, *(c for c, same in zip(others, r.agree) if same)} for r in clashes.toLocalIterator()]
 
 
+def _counterexamples(rows: DataFrame, columns: tuple[str, ...], others: list[str]) -> list[set[str]]:
+    """:func:`_shared_columns` of all rows, with little to shuffle.
+
+    Most sets that are not unique already fail on a small part of their
+    groups. For the others, all rows are grouped by one hash of the set and
+    compared by one of the rest; only rows of groups that differ are looked at
+    in full.
+    """
+    if not others:
+        return []
+    group = F.xxhash64(*[F.col(f"`{_hash(c)}`") for c in columns])
+    clashes = _shared_columns(rows.where(F.pmod(group, F.lit(_FIRST)) == 0), columns, others)
+    if clashes:
+        return clashes
+    rest = F.xxhash64(*[F.col(f"`{_hash(c)}`") for c in others])
+    differ = rows.select(group.alias("group"), rest.alias("rest")).groupBy("group").agg(F.min("rest").alias("least"), F.max("rest").alias("most"))
+    suspects = [r.group for r in differ.where("least <> most").select("group").limit(_COUNTEREXAMPLES).collect()]
+    if not suspects:
+        return []
+    clashes = _shared_columns(rows.where(group.isin(suspects)), columns, others)
+    # Different values may share a hash. Should all suspects be such, there may be more groups to look at.
+    return clashes if clashes or len(suspects) < _COUNTEREXAMPLES else _shared_columns(rows, columns, others)
+
+
 def smallest_keys(table: DataFrame) -> DataFrame:
     """Every unique column set of the smallest size that has one.
 
@@ -55,7 +82,7 @@ def smallest_keys(table: DataFrame) -> DataFrame:
 
     Sets are tried by size. One pass of distinct-count sketches rules out
     those with far too few values; each other set is confirmed by grouping
-    the table by it. A set that fails yields groups of different rows that
+    the table by it, in hashes. A set that fails yields groups of different rows that
     agree in further columns, which rules out other sets without a check.
     """
     types = {f.name: f.dataType for f in table.schema.fields}
@@ -71,7 +98,7 @@ def smallest_keys(table: DataFrame) -> DataFrame:
             likely = sorted((n, s) for n, s in zip(_estimates(rows, open_sets), open_sets) if n >= _SURELY_FEWER * different)
             for _, columns in likely:
                 if not any(c.issuperset(columns) for c in shared):
-                    clashes = _shared_columns(rows, columns, [c for c in names if c not in columns])
+                    clashes = _counterexamples(rows, columns, [c for c in names if c not in columns])
                     shared += clashes
                     if not clashes:
                         found.append(columns)

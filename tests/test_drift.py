@@ -94,6 +94,16 @@ def test_smallest_keys_match_brute_force(spark):
     assert uniqueness.smallest_keys(empty).count() == 0
 
 
+def test_key_search_compares_few_rows_in_full(spark, monkeypatch):
+    in_full, shared = [], uniqueness._shared_columns
+    monkeypatch.setattr(uniqueness, "_shared_columns", lambda rows, *sets: in_full.append(rows.count()) or shared(rows, *sets))
+    # Only one value of "a" belongs to two different rows, "b" and "c" repeat.
+    rows = [(i, i % 7, i % 11) for i in range(2000)] + [(1500, 6, 6)]
+    got = uniqueness.smallest_keys(spark.createDataFrame(rows, "a int, b int, c int")).collect()
+    assert {r.key_columns for r in got} == {"a,b", "a,c"}
+    assert in_full and max(in_full) < 200
+
+
 def test_rows_with_another_key_are_paired_once(spark):
     columns = "id int, name string, amount double, tags array<string>"
     a = spark.createDataFrame([(1, "kept", 1.0, None), (2, "moved", 2.0, ["x"]), (None, "moved", 2.0, ["x"]), (3, "moved", 2.0, ["x"]),
