@@ -23,6 +23,9 @@ WORD = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+")
 UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, BYTE = 1, 2, 3, 4, 6
 
+# Bytes that a dictionary takes for an entry at most, besides key and value, also while it grows.
+ENTRY = 150
+
 
 def _merges(pieces: list) -> list[tuple[str, str]]:
     """The merge rules behind a BPE model's pieces, best first: every split into two known pieces."""
@@ -41,7 +44,7 @@ class Codec:
     their ids are remembered up to ``memory`` bytes.
     """
 
-    def __init__(self, model: bytes, memory: int = 200_000_000):
+    def __init__(self, model: bytes, memory: int = 100_000_000):
         proto = sentencepiece_model_pb2.ModelProto.FromString(model)
         pieces, trainer, self.rules = list(proto.pieces), proto.trainer_spec, proto.normalizer_spec
         if trainer.treat_whitespace_as_suffix or not self.rules.escape_whitespaces:
@@ -86,7 +89,7 @@ class Codec:
         expected = self.original.encode(new)
         fresh = {word: array("i", ids).tobytes() for word, ids in zip(new, expected)}
         different = set() if found == expected else {w for w, ids, right in zip(new, found, expected) if ids != right}
-        size = sum(map(getsizeof, fresh)) + sum(map(getsizeof, fresh.values()))
+        size = sum(map(getsizeof, fresh)) + sum(map(getsizeof, fresh.values())) + ENTRY * len(fresh)
         if size <= self.memory:
             self.memory -= size
             # Words on which the libraries differ are looked up anew each time, to be counted.

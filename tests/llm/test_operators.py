@@ -379,3 +379,22 @@ def test_classifiers_without_labels(spark):
     assert [r[0] for r in texts.select(score).collect()] == [0.5] * 3
     found = toxicity.toxicity_scores(texts, toxicity.train_chain(toxicity.abuse_labels(unlabelled), ["insult", "toxic"])).collect()
     assert len(found) == 3 and all(max(r["insult_chance"], r["toxic_chance"]) < 1e-9 for r in found)
+
+
+def test_remembered_words_stay_within_their_memory():
+    import tracemalloc
+
+    from lakeaudit.llm import jobs
+    from lakeaudit.llm.sentencepiece_codec import Codec
+
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    codec = Codec(jobs.sentencepiece_model(), memory=3_000_000)
+    tracemalloc.start()
+    try:
+        for start in range(0, 40_000, 1000):
+            codec.encode([" ".join(f"w{i}" for i in range(start, start + 1000))])
+        assert 5000 < len(codec.known) < 40_000
+        assert tracemalloc.get_traced_memory()[0] < 3_300_000
+    finally:
+        tracemalloc.stop()
