@@ -4,9 +4,9 @@ Each job reads a table as a file stream and keeps its state in Spark's
 state store (checkpointed under the job's checkpoint folder). After every
 micro-batch the rows whose result changed are appended to a result table,
 tagged with the batch id, as one idempotent batch; the current result is
-the latest row of every key (:func:`read_latest`). Every few batches that
-result is itself appended as a snapshot, and readers start from the newest
-one, so reading doesn't slow down as batches add up. A stopped job restarts
+the latest row of every key (:func:`read_latest`). Every few batches are
+joined in a snapshot, and snapshots in larger ones, which readers use instead,
+so reading doesn't slow down as batches add up. A stopped job restarts
 from its checkpoint: committed batches are not read again, and a replayed
 batch whose rows were already appended is not appended twice, so rows are
 neither lost nor counted twice. No watermark is set, because late rows must still count; the state
@@ -86,14 +86,19 @@ def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col("__v")[c].alias(c) for c in values], "batch_id")
 
 
+def _span(name: str) -> tuple[int, int]:
+    """The last and the first batch that a batch or snapshot holds; a snapshot without a first one holds all up to its last."""
+    kind, last, *first = name.split("-")
+    return int(last), int(first[0]) if first else 0 if kind == "snapshot" else int(last)
+
+
 def current_batches(table: AppendOnlyTable) -> list[str]:
-    """The newest snapshot and the batches after it: all that readers need."""
-    names = table.batches()
-    snapshots = [n for n in names if n.startswith("snapshot-")]
-    if not snapshots:
-        return names
-    covered = snapshots[-1].removeprefix("snapshot-")
-    return [snapshots[-1], *(n for n in names if n.startswith("batch-") and n.removeprefix("batch-") > covered)]
+    """The largest snapshots and the batches after them: all that readers need."""
+    names: list[str] = []
+    for name in sorted(table.batches(), key=lambda n: (-_span(n)[0], _span(n)[1])):
+        if not names or _span(name)[0] < _span(names[-1])[1]:
+            names.append(name)
+    return names[::-1]
 
 
 def run_to_table(result: DataFrame, keys: list[str], table_path: str, checkpoint: str,
@@ -106,17 +111,26 @@ def run_to_table(result: DataFrame, keys: list[str], table_path: str, checkpoint
     the call returns when done; with ``every`` (such as ``"5 minutes"``)
     the query keeps running on that interval and is returned running.
 
-    After every ``snapshot_every`` batches the current rows of all keys are
-    appended as a snapshot. A replayed batch writes neither twice.
+    Every ``snapshot_every`` batches (2 at least) are joined in a snapshot that
+    has the latest row of each of their keys, and as many snapshots in a larger
+    one. So a row is written a few times only, however many batches there are.
+    A replayed batch writes neither twice.
     """
+    if snapshot_every < 2:
+        raise ValueError("a snapshot joins at least 2 batches")
     spark = result.sparkSession
     schema = T.StructType(result.schema.fields + [T.StructField("batch_id", T.LongType())])
     table = AppendOnlyTable(spark, table_path, schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), f"batch-{batch_id:012d}")
-        if (batch_id + 1) % snapshot_every == 0:
-            table.append(_latest(table.read(*current_batches(table)), keys), f"snapshot-{batch_id:012d}")
+        size = 1
+        while (batch_id + 1) % (size * snapshot_every) == 0:
+            size *= snapshot_every
+        if size > 1:
+            names = [n for n in current_batches(table) if _span(n)[0] > batch_id - size]
+            first = min(_span(n)[1] for n in names)
+            table.append(_latest(table.read(*names), keys), f"snapshot-{batch_id:012d}-{first:012d}")
 
     writer = result.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

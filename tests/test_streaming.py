@@ -135,3 +135,18 @@ def test_state_has_a_few_partitions_per_core(spark, lake_tiny, work_dir):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     states = q.lastProgress["stateOperators"]
     assert len(states) == 2 and {s["numShufflePartitions"] for s in states} == {2 * spark.sparkContext.defaultParallelism}
+
+
+def test_snapshots_do_not_write_all_rows_again(spark, work_dir):
+    for i in range(6):
+        spark.range(i * 10, i * 10 + 10, numPartitions=1).write.parquet(os.path.join(work_dir, "parts", str(i)))
+    staged, table = os.path.join(work_dir, "staged"), os.path.join(work_dir, "table")
+    os.makedirs(staged)
+    _stage([os.path.join(work_dir, "parts", str(i)) for i in range(6)], staged, "ids", 6)
+    stream = st.read_table_stream(spark, staged, "*-ids", spark.range(1).schema, files_per_trigger=1)
+    st.run_to_table(stream.groupBy("id").count(), ["id"], table, os.path.join(work_dir, "progress"), snapshot_every=2)
+    stored = AppendOnlyTable(spark, table)
+    rows = {n: stored.read(n).count() for n in stored.batches() if n.startswith("snapshot-")}
+    assert list(rows.values()) == [20, 40, 20]
+    assert st.current_batches(stored) == list(rows)[1:]
+    assert {tuple(r) for r in st.read_latest(spark, table, ["id"]).collect()} == {(i, 1) for i in range(60)}
