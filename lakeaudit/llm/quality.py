@@ -79,17 +79,51 @@ class Neighbours:
         return ((votes * self.labels[best]).sum(1) + 0.5 * self.labels.mean()) / (votes.sum(1) + 0.5)
 
 
-def leading_axes(rows: np.ndarray, dimensions: int, rounds: int = 6) -> np.ndarray:
+@dataclass
+class TermMatrix:
+    """Documents as rows of weighted shares of all terms.
+
+    Most shares are zero, so the rows are stored without them and filled in
+    for one block of documents at a time.
+    """
+
+    documents: list[tuple[np.ndarray, np.ndarray]]
+    weights: np.ndarray
+
+    def blocks(self, rows: int = 1024) -> Iterator[np.ndarray]:
+        for i in range(0, len(self.documents), rows):
+            part = self.documents[i:i + rows]
+            block = np.zeros((len(part), TERMS), np.float32)
+            for row, (terms, shares) in zip(block, part):
+                row[terms] = shares.astype(np.float32) * self.weights[terms]
+            yield block
+
+    def norm(self, part: slice) -> float:
+        """The root of the sum of squares in the columns ``part``."""
+        return sum(float(np.linalg.norm(block[:, part])) ** 2 for block in self.blocks()) ** 0.5
+
+    def times(self, columns: np.ndarray) -> np.ndarray:
+        return np.concatenate([block @ columns for block in self.blocks()])
+
+    def transposed_times(self, columns: np.ndarray) -> np.ndarray:
+        total, start = 0, 0
+        for block in self.blocks():
+            total = total + block.T @ columns[start:start + len(block)]
+            start += len(block)
+        return total
+
+
+def leading_axes(rows: TermMatrix, dimensions: int, rounds: int = 6) -> np.ndarray:
     """About the first ``dimensions`` right singular vectors of ``rows``, as columns.
 
     A random subspace is multiplied by the rows back and forth, which turns
     it towards the largest singular vectors. The draw is always the same.
     """
-    width = min(dimensions + 16, *rows.shape)
-    basis = np.random.default_rng(0).normal(size=(rows.shape[1], width)).astype(rows.dtype)
+    width = min(dimensions + 16, len(rows.documents), TERMS)
+    basis = np.random.default_rng(0).normal(size=(TERMS, width)).astype(np.float32)
     for _ in range(rounds):
-        basis = np.linalg.qr(rows.T @ np.linalg.qr(rows @ basis)[0])[0]
-    turn = np.linalg.svd(rows @ basis, full_matrices=False)[2]
+        basis = np.linalg.qr(rows.transposed_times(np.linalg.qr(rows.times(basis))[0]))[0]
+    turn = np.linalg.svd(rows.times(basis), full_matrices=False)[2]
     return basis @ turn[:dimensions].T
 
 
@@ -104,20 +138,21 @@ def train_neighbours(labelled: DataFrame, documents: int = 4096, dimensions: int
     def listed(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([text_terms(t) for t in texts], columns=["terms", "shares"])
 
+    # Arrow keeps the terms as arrays; as Python numbers they would take many times the memory.
     sample = bounded_sample(labelled.where("label IS NOT NULL"), "doc_id", documents).select(
         "doc_id", listed(F.coalesce("text", F.lit(""))).alias("t"), F.col("label").cast("double")).select(
-        "doc_id", "t.*", "label").toPandas()
+        "doc_id", "t.*", "label").toArrow().to_pandas()
     if sample.empty:
         return Neighbours(np.zeros(TERMS), np.zeros((TERMS, 1)), np.empty((0, 1)), np.empty(0))
     sample = sample.sort_values("doc_id")
-    shares = np.zeros((len(sample), TERMS), np.float32)
-    for row, terms, values in zip(shares, sample["terms"], sample["shares"]):
-        row[terms] = values
-    weights = np.log((len(shares) + 1) / ((shares > 0).sum(0) + 0.5)).astype(np.float32)
+    rows = list(zip(sample["terms"], sample["shares"]))
+    found_in = np.bincount(np.concatenate(sample["terms"].to_list()), minlength=TERMS)
+    weights = np.log((len(rows) + 1) / (found_in + 0.5)).astype(np.float32)
+    matrix = TermMatrix(rows, weights)
     for part in (slice(WORDS), slice(WORDS, TERMS)):
-        weights[part] /= max(np.linalg.norm(shares[:, part] * weights[part]) / np.sqrt(len(shares)), 1e-6)
-    model = Neighbours(weights, leading_axes(shares * weights, dimensions), np.empty(0), sample["label"].to_numpy())
-    model.vectors = model.place(zip(sample["terms"], sample["shares"]))
+        weights[part] /= max(matrix.norm(part) / np.sqrt(len(rows)), 1e-6)
+    model = Neighbours(weights, leading_axes(matrix, dimensions), np.empty(0), sample["label"].to_numpy())
+    model.vectors = model.place(rows)
     return model
 
 

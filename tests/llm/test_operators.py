@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from string import ascii_lowercase
 
 import numpy as np
@@ -305,6 +306,29 @@ def test_quality_and_toxicity_on_held_out_rows(spark):
     assert all(0 <= r["score"] <= 1 for r in got)
 
 
+def test_quality_training_never_holds_all_terms_of_all_documents(spark):
+    rows = spark.range(4096).select(F.col("id").alias("doc_id"), F.concat_ws(" ", F.lit("text"), "id").alias("text"), (F.col("id") % 2).alias("label"))
+    tracemalloc.start()
+    try:
+        model = quality.train_neighbours(rows)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(model.labels) == 4096
+    assert peak < 4096 * quality.TERMS * 4
+
+
+def test_term_matrix_multiplies_all_its_blocks():
+    weights = np.random.default_rng(3).random(quality.TERMS).astype(np.float32)
+    rows = quality.TermMatrix([quality.text_terms(" ".join(words(i, 5))) for i in range(1500)], weights)
+    whole = np.concatenate(list(rows.blocks(2000)))
+    left, right = np.eye(quality.TERMS, 3, dtype=np.float32) + 1, np.eye(1500, 3, dtype=np.float32) + 1
+    assert whole.shape == (1500, quality.TERMS)
+    assert np.allclose(rows.times(left), whole @ left, atol=1e-3)
+    assert np.allclose(rows.transposed_times(right), whole.T @ right, atol=1e-3)
+    assert math.isclose(rows.norm(slice(9, 8500)), np.linalg.norm(whole[:, 9:8500]), rel_tol=1e-4)
+
+
 def test_quality_tells_words_apart_in_texts_of_one_style(spark):
     # Invented texts of five-letter words; only which words they hold differs.
     good, bad = (["".join(random.Random(f"{kind}{i}").choices(ascii_lowercase, k=5)) for i in range(60)] for kind in ("good", "bad"))
